@@ -117,6 +117,65 @@ def fit_ridge(train: DataFrame, scaler: Scaler, target: str = MODEL_TARGET, alph
     return Ridge(float(b), [float(x) for x in w])
 
 
+@dataclass
+class Fit:
+    scaler: Scaler
+    ridge: Ridge
+    n_rows: int
+    n_train: int
+    n_test: int
+
+
+def fit_split(
+    rows: DataFrame,
+    features: list[str] = MODEL_FEATURES,
+    target: str = MODEL_TARGET,
+    alpha: float = 1.0,
+    test_col: str = "is_test",
+) -> Fit:
+    """Scaler and ridge fitted on the training rows of ``rows`` in one aggregation pass.
+
+    Means, population deviations and co-moments come from Spark's numerically
+    stable streaming aggregates. On standardised features the ridge system is
+    ``(n * corr-like Gram + alpha I) w = n * cov(z, y)`` and the intercept is the
+    training mean of the target, since standardised features have mean 0.
+    """
+    k = len(features)
+    train = ~F.col(test_col)
+
+    def tr(c):
+        return F.when(train, F.col(c))
+
+    aggs = [
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(train).alias("n_train"),
+        F.count_if(F.col(test_col)).alias("n_test"),
+        F.avg(tr(target)).alias("ybar"),
+    ]
+    aggs += [F.avg(tr(c)).alias(f"m{j}") for j, c in enumerate(features)]
+    aggs += [F.stddev_pop(tr(c)).alias(f"s{j}") for j, c in enumerate(features)]
+    aggs += [F.covar_pop(tr(c), tr(target)).alias(f"cy{j}") for j, c in enumerate(features)]
+    aggs += [
+        F.covar_pop(tr(features[i]), tr(features[j])).alias(f"c{i}_{j}") for i in range(k) for j in range(i + 1, k)
+    ]
+    r = rows.agg(*aggs).first()
+    n = int(r["n_train"])
+    if n == 0:
+        raise TooFewRows("no training rows")
+    means = [float(r[f"m{j}"]) for j in range(k)]
+    raw_sd = [float(r[f"s{j}"] or 0.0) for j in range(k)]
+    scales = [sd if sd != 0.0 else 1.0 for sd in raw_sd]
+    gram = np.zeros((k, k))
+    for i in range(k):
+        gram[i, i] = n * raw_sd[i] ** 2 / scales[i] ** 2
+        for j in range(i + 1, k):
+            gram[i, j] = gram[j, i] = n * float(r[f"c{i}_{j}"] or 0.0) / (scales[i] * scales[j])
+    rhs = np.array([n * float(r[f"cy{j}"] or 0.0) / scales[j] for j in range(k)])
+    w = np.linalg.solve(gram + alpha * np.eye(k), rhs)
+    scaler = Scaler(list(features), means, scales)
+    return Fit(scaler, Ridge(float(r["ybar"]), [float(x) for x in w]), int(r["n_rows"]), n, int(r["n_test"]))
+
+
 def ridge_table(spark, scaler: Scaler, ridge: Ridge) -> DataFrame:
     rows = [(f, scaler.means[i], scaler.scales[i], ridge.weights[i]) for i, f in enumerate(scaler.features)]
     rows.append(("intercept", None, None, ridge.intercept))

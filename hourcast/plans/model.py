@@ -46,37 +46,41 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(split: DataFrame):
-    train = split.where(~F.col("is_test"))
-    scaler = mdl.fit_scaler(train)
-    return train, scaler, mdl.fit_ridge(train, scaler)
+    fit = mdl.fit_split(split)
+    return fit.n_train, fit.scaler, fit.ridge
 
 
 def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge weights on standardised features, plus the intercept row."""
-    split = mdl.split_train_test(_training(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    _, scaler, ridge = _fit(split)
+    _, scaler, ridge = _fit(mdl.split_train_test(_training(spark, data_dir)))
     return mdl.ridge_table(spark, scaler, ridge)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout MAE, RMSE, R^2 and row counts of the fitted ridge model."""
     split = mdl.split_train_test(_training(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    train, scaler, ridge = _fit(split)
-    return mdl.regression_metrics(split.where(F.col("is_test")), scaler, ridge, train.count())
+    n_train, scaler, ridge = _fit(split)
+    return mdl.regression_metrics(split.where(F.col("is_test")), scaler, ridge, n_train)
 
 
 def train_model_from(feature_rows: DataFrame, name: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Train, evaluate and describe one pooled model as a one-row model table.
 
-    The training set is persisted once and reused by the split, scaler, fit and
-    metrics; the model is never refitted on test rows.
+    The training set is persisted once; one aggregation fits the scaler and the
+    ridge weights on its training rows, and one more scores the test rows. The
+    model is never refitted on test rows.
     """
     spark = feature_rows.sparkSession
-    split = mdl.split_train_test(training_rows(feature_rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    complete = feature_rows.join(
+        features.forward_label(feature_rows).select("crypto", "ts_utc", MODEL_TARGET), ["crypto", "ts_utc"]
+    ).dropna(subset=[*MODEL_FEATURES, MODEL_TARGET])
+    split = mdl.split_train_test(complete.select("crypto", "ts_utc", *MODEL_FEATURES, MODEL_TARGET))
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train, scaler, ridge = _fit(split)
-        n_train = train.count()
-        metrics = mdl.regression_metrics(split.where(F.col("is_test")), scaler, ridge, n_train).first()
+        fit = mdl.fit_split(split)
+        if fit.n_rows < mdl.MIN_TRAINING_ROWS:
+            raise mdl.TooFewRows(f"training set has {fit.n_rows} rows, at least {mdl.MIN_TRAINING_ROWS} are needed")
+        metrics = mdl.regression_metrics(split.where(F.col("is_test")), fit.scaler, fit.ridge, fit.n_train).first()
     finally:
         split.unpersist()
     saved_at = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
@@ -84,10 +88,10 @@ def train_model_from(feature_rows: DataFrame, name: str, run_ts: dt.datetime | N
         name,
         MODEL_TARGET,
         list(MODEL_FEATURES),
-        scaler.means,
-        scaler.scales,
-        ridge.weights,
-        ridge.intercept,
+        fit.scaler.means,
+        fit.scaler.scales,
+        fit.ridge.weights,
+        fit.ridge.intercept,
         (metrics["mae"], metrics["rmse"], metrics["r2"], int(metrics["n_train"]), int(metrics["n_test"])),
         saved_at,
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from hourcast.plans.common import assets, tables
 from hourcast.plans.store import Store, run_store
 from hourcast.schemas import INGESTED_NEWS
 from hourcast.sources.feeds import parse_feeds as parse_documents
-from hourcast.sources.feeds import parsed_documents
+from hourcast.sources.feeds import entries_of, parsed_documents
 from hourcast.sources.sinks import append_log, append_run_record, write_snapshot
 
 NEWS_CAP = 50
@@ -64,16 +65,27 @@ def ingest_news_job(
     store: Store,
     cap: int = NEWS_CAP,
 ) -> DataFrame:
-    """Append new rows to the news history, overwrite news latest, and log seen, kept and rejected counts."""
+    """Append new rows to the news history, overwrite news latest, and log seen, kept and rejected counts.
+
+    Documents are parsed once; the capped entries and the new ones are
+    persisted because the rows and the run statistics both read them.
+    """
     started = time.time()
-    rows = ingest_news_rows(payloads, stored_news, rules, lexicon, cap).select(*INGESTED_COLUMNS)
-    write_snapshot(rows, store.news_latest)
-    latest = spark.read.parquet(store.news_latest)
-    append_log(latest, store.news_history, INGESTED_COLUMNS)
-    stats = ingest_stats(payloads, stored_news, cap).agg(
-        F.sum("seen").alias("seen"), F.sum("kept").alias("kept"), F.count_if("rejected").alias("rejected")
-    ).first()
-    kept = latest.count()
+    docs = parsed_documents(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    entries = news.normalize_entries(news.cap_per_source(entries_of(docs), cap)).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = news.new_links(entries, news.stored_links(stored_news)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = ingest_rows(fresh, rules, lexicon).select(*INGESTED_COLUMNS)
+        write_snapshot(rows, store.news_latest)
+        latest = spark.read.parquet(store.news_latest)
+        append_log(latest, store.news_history, INGESTED_COLUMNS)
+        stats = _stats(docs, entries, fresh).agg(
+            F.sum("seen").alias("seen"), F.sum("kept").alias("kept"), F.count_if("rejected").alias("rejected")
+        ).first()
+    finally:
+        for df in (fresh, entries, docs):
+            df.unpersist()
+    kept = int(stats["kept"] or 0)
     append_run_record(
         spark,
         store.run_log,
@@ -89,13 +101,10 @@ def ingest_news_job(
     return latest
 
 
-def ingest_stats(payloads: DataFrame, stored_news: DataFrame, cap: int = NEWS_CAP) -> DataFrame:
-    """Per document: rejected, entries seen after the cap, entries kept as new."""
-    docs = parsed_documents(payloads).select("seq", "source", "rejected")
-    capped = capped_entries(payloads, cap)
+def _stats(docs: DataFrame, capped: DataFrame, fresh: DataFrame) -> DataFrame:
     seen = capped.groupBy("seq").agg(F.count(F.lit(1)).alias("seen"))
-    kept = news.new_links(capped, news.stored_links(stored_news)).groupBy("seq").agg(F.count(F.lit(1)).alias("kept"))
-    return docs.join(seen, "seq", "left").join(kept, "seq", "left").select(
+    kept = fresh.groupBy("seq").agg(F.count(F.lit(1)).alias("kept"))
+    return docs.select("seq", "source", "rejected").join(seen, "seq", "left").join(kept, "seq", "left").select(
         "seq",
         "source",
         "rejected",
@@ -104,6 +113,13 @@ def ingest_stats(payloads: DataFrame, stored_news: DataFrame, cap: int = NEWS_CA
     )
 
 
+def ingest_stats(payloads: DataFrame, stored_news: DataFrame, cap: int = NEWS_CAP) -> DataFrame:
+    """Per document: rejected, entries seen after the cap, entries kept as new."""
+    docs = parsed_documents(payloads)
+    capped = news.normalize_entries(news.cap_per_source(entries_of(docs), cap))
+    return _stats(docs, capped, news.new_links(capped, news.stored_links(stored_news)))
+
+
 # ------------------------------------------------------------ entry points
 
 

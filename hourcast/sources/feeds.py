@@ -77,13 +77,10 @@ def parsed_documents(payloads: DataFrame) -> DataFrame:
     )
 
 
-def parse_feeds(payloads: DataFrame) -> DataFrame:
-    """One row per feed entry: seq, source, fetched_at_utc, pos, title, link, summary.
-
-    Entries are numbered from 0 in document order; a missing element gives ''.
-    """
-    docs = parsed_documents(payloads).where(~F.col("rejected"))
-    entries = docs.select("seq", "source", "fetched_at_utc", F.posexplode("_items").alias("pos", "_e"))
+def entries_of(docs: DataFrame) -> DataFrame:
+    """Entry rows of :func:`parsed_documents` output (rejected documents give none)."""
+    kept = docs.where(~F.col("rejected"))
+    entries = kept.select("seq", "source", "fetched_at_utc", F.posexplode("_items").alias("pos", "_e"))
     return entries.select(
         "seq",
         "source",
@@ -95,6 +92,14 @@ def parse_feeds(payloads: DataFrame) -> DataFrame:
     )
 
 
+def parse_feeds(payloads: DataFrame) -> DataFrame:
+    """One row per feed entry: seq, source, fetched_at_utc, pos, title, link, summary.
+
+    Entries are numbered from 0 in document order; a missing element gives ''.
+    """
+    return entries_of(parsed_documents(payloads))
+
+
 def rejected_per_source(payloads: DataFrame) -> DataFrame:
     """Per feed source: documents seen and documents rejected."""
     docs = parsed_documents(payloads)

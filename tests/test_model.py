@@ -85,3 +85,16 @@ def test_trained_model_row(spark, sf001):
     m = train_model_from(feature_table(tables(spark, sf001)), "hourly_ridge_coldstart_v1").first()
     assert m["features"] == MODEL_FEATURES and m["target"] == MODEL_TARGET and len(m["weights"]) == 5
     assert m["test_metrics"]["n_train"] + m["test_metrics"]["n_test"] == training_rows(feature_table(tables(spark, sf001))).count()
+
+
+def test_one_pass_fit_equals_two_pass_fit(spark, sf001):
+    rows = mdl.split_train_test(training_rows(feature_table(tables(spark, sf001))))
+    fit = mdl.fit_split(rows)
+    train = rows.where(~F.col("is_test"))
+    scaler = mdl.fit_scaler(train)
+    ridge = mdl.fit_ridge(train, scaler)
+    assert np.allclose(fit.scaler.means, scaler.means, rtol=1e-12)
+    assert np.allclose(fit.scaler.scales, scaler.scales, rtol=1e-9)
+    assert np.allclose(fit.ridge.weights, ridge.weights, rtol=1e-6, atol=1e-12)
+    assert close(fit.ridge.intercept, ridge.intercept, 1e-9)
+    assert fit.n_train == train.count() and fit.n_train + fit.n_test == fit.n_rows

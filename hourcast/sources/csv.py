@@ -50,6 +50,8 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", True)
         .option("emptyValue", _EMPTY)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .option("inferSchema", False)
         .csv(path)

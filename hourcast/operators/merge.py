@@ -65,14 +65,18 @@ def _doubles_nan_to_null(df: DataFrame) -> DataFrame:
     )
 
 
-def upsert_market(rows: DataFrame) -> DataFrame:
+def upsert_market(rows: DataFrame, columns: Sequence[str] = MARKET_COLUMNS) -> DataFrame:
     """Market history: one row per (ts_utc, crypto), the whole row with the greatest seq.
 
     Symbols are cleaned first, NaN measures become null, and a later row with a
     null price replaces an earlier good one of the same hour and asset.
+    ``columns`` narrows the carried row to what a caller needs (the keys and seq
+    are always kept), which prunes the scan and shrinks the shuffle; the winning
+    row is the same either way.
     """
-    rows = _doubles_nan_to_null(rows.select(*MARKET_COLUMNS)).withColumn("crypto", clean_symbol("crypto"))
-    return keep_last(rows, ["ts_utc", "crypto"]).select(*MARKET_COLUMNS)
+    keep = [c for c in MARKET_COLUMNS if c in set(columns) | {"seq", "ts_utc", "crypto"}]
+    rows = _doubles_nan_to_null(rows.select(*keep)).withColumn("crypto", clean_symbol("crypto"))
+    return keep_last(rows, ["ts_utc", "crypto"]).select(*keep)
 
 
 def upsert_predictions(rows: DataFrame) -> DataFrame:

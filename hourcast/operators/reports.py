@@ -31,27 +31,27 @@ def _tone_parts(rows: DataFrame) -> list:
 
 
 def _combined_tone(rows: DataFrame, assets: DataFrame) -> DataFrame:
-    """Per listed asset, the tone sums of its own rows plus those of the ALL rows."""
+    """Per listed asset, the tone sums of its own rows plus those of the ALL rows.
+
+    The ALL aggregate is one row; its values enter as scalar subqueries, which
+    Spark evaluates once, so no join with it is needed.
+    """
     parts = ["_rows", "_n", "_sum", "_pos", "_neu", "_neg"]
     own = rows.where(F.col("crypto") != "ALL").groupBy("crypto").agg(*_tone_parts(rows))
     shared = rows.where(F.col("crypto") == "ALL").agg(*_tone_parts(rows))
-    shared = shared.select(F.lit(1).alias("_k"), *[F.col(p).alias(f"{p}_all") for p in parts])
-    listed = assets.select("crypto", F.lit(1).alias("_k"))
-    joined = listed.join(own, "crypto", "left").join(F.broadcast(shared), "_k", "left")
-    return joined.select(
-        "crypto",
-        *[
-            (
-                F.coalesce(F.col(p), F.lit(0)) + F.coalesce(F.col(f"{p}_all"), F.lit(0))
-            ).alias(p)
-            if p != "_sum"
-            else F.when(
-                F.col("_sum").isNotNull() | F.col("_sum_all").isNotNull(),
-                F.coalesce(F.col("_sum"), F.lit(0.0)) + F.coalesce(F.col("_sum_all"), F.lit(0.0)),
-            ).alias(p)
-            for p in parts
-        ],
-    )
+    joined = assets.select("crypto").join(own, "crypto", "left")
+    out = []
+    for p in parts:
+        other = shared.select(p).scalar()
+        if p == "_sum":
+            total = F.when(
+                F.col(p).isNotNull() | other.isNotNull(),
+                F.coalesce(F.col(p), F.lit(0.0)) + F.coalesce(other, F.lit(0.0)),
+            )
+        else:
+            total = F.coalesce(F.col(p), F.lit(0)) + F.coalesce(other, F.lit(0))
+        out.append(total.alias(p))
+    return joined.select("crypto", *out)
 
 
 def _summary(tone: DataFrame, denominator: str, count_name: str) -> DataFrame:

@@ -18,13 +18,22 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def history(t: Tables) -> DataFrame:
-    """The merged market history (one row per hour and asset, latest landing wins)."""
-    return merge.upsert_market(t.market_rows)
+BAR_INPUTS = ["seq", "ts_utc", "crypto", "price_usd", "mktcap_usd", "volume_24h_usd"]
+PRICE_INPUTS = ["seq", "ts_utc", "crypto", "price_usd"]
+
+
+def history(t: Tables, columns=None) -> DataFrame:
+    """The merged market history (one row per hour and asset, latest landing wins).
+
+    ``columns`` limits the carried columns for callers that need only some.
+    """
+    if columns is None:
+        return merge.upsert_market(t.market_rows)
+    return merge.upsert_market(t.market_rows, columns)
 
 
 def bars(t: Tables) -> DataFrame:
-    return market.hourly_bars(history(t))
+    return market.hourly_bars(history(t, BAR_INPUTS))
 
 
 def feature_table(t: Tables) -> DataFrame:
@@ -36,8 +45,10 @@ def predictions(t: Tables) -> DataFrame:
 
 
 def joined_actuals(t: Tables) -> DataFrame:
-    return evaluation.join_actuals(predictions(t), market.realized_returns(history(t)))
+    return evaluation.join_actuals(predictions(t), market.realized_returns(history(t, PRICE_INPUTS)))
 
 
 def assets(t: Tables) -> DataFrame:
-    return market.list_assets(history(t))
+    """Listed assets. The merge keeps every (hour, asset) key, so the distinct clean
+    symbols of the landed rows are those of the history; no merge is needed."""
+    return market.list_assets(t.market_rows)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions import direction_label, signal_strength
 from hourcast.operators import evaluation, market, merge, reports
-from hourcast.plans.common import assets, feature_table, history, joined_actuals, predictions, tables
+from hourcast.plans.common import PRICE_INPUTS, assets, feature_table, history, joined_actuals, predictions, tables
 from hourcast.plans.store import run_store
 from hourcast.schemas import FORECAST_KEYS
 
@@ -66,16 +66,17 @@ def asset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     from hourcast.plans.features import latest_features_from, quote_snapshot
 
     t = tables(spark, data_dir)
-    hist = history(t)
-    listed = market.list_assets(hist).select("crypto")
-    snap = market.market_snapshot(hist).select("crypto", "last_ts", "last_price", "last_return", "recent_vol")
+    listed = assets(t).select("crypto")
+    snap = market.market_snapshot(history(t, PRICE_INPUTS)).select(
+        "crypto", "last_ts", "last_price", "last_return", "recent_vol"
+    )
     fc = newest_forecast(predictions(t)).select(
         "crypto", F.col("ts_utc").alias("forecast_ts"), "yhat", "model_name"
     )
     feats = latest_features_from(feature_table(t), quote_snapshot(t.quote_payloads, t.symbols)).select(
         "crypto", "ma_6", "vol_6"
     )
-    tone = reports.sentiment_summary(t.news_log, market.list_assets(hist)).select(
+    tone = reports.sentiment_summary(t.news_log, assets(t)).select(
         "crypto", "n_scored", "mean_sentiment", "sentiment_index", "bucket"
     )
     out = listed.join(snap, "crypto", "left").join(fc, "crypto", "left").join(feats, "crypto", "left").join(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions import iso_utc_text, utc_hour
 from hourcast.operators import market
-from hourcast.plans.common import bars, history, tables
+from hourcast.plans.common import PRICE_INPUTS, assets, bars, history, tables
 
 
 def normalize_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def latest_per_asset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted tradable symbols of the market history."""
-    return market.list_assets(history(tables(spark, data_dir)))
+    return assets(tables(spark, data_dir))
 
 
 def trailing_window(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
@@ -47,17 +47,17 @@ def trailing_window(spark: SparkSession, data_dir: str, hours: int = 72) -> Data
 
 def history_coverage(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Per asset coverage of the history and of the trailing window."""
-    return market.history_coverage(history(tables(spark, data_dir)), hours)
+    return market.history_coverage(history(tables(spark, data_dir), ["seq", "ts_utc", "crypto"]), hours)
 
 
 def market_snapshot(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Per asset: last price and time, last return and recent volatility in the window."""
-    return market.market_snapshot(history(tables(spark, data_dir)), hours)
+    return market.market_snapshot(history(tables(spark, data_dir), PRICE_INPUTS), hours)
 
 
 def realized_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history row's return to the next row of its asset."""
-    return market.realized_returns(history(tables(spark, data_dir)))
+    return market.realized_returns(history(tables(spark, data_dir), PRICE_INPUTS))
 
 
 def utc_hour_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,3 +79,26 @@ def test_stream_news_emits_each_link_once(spark, sf001, scratch):
     last = spark.read.parquet(store.news_history).agg(F.max("batch_id")).first()[0]
     jobs.news_batch(parts[2], last - 1, store, t.news_log, t.keyword_rules, t.lexicon)
     assert _same(spark.read.parquet(store.news_history).select(*cols), batch.select(*cols))
+
+
+def test_stream_forecasts_equal_scoring_the_last_feature_rows(spark, sf001, scratch):
+    from hourcast.operators import features as feat
+    from hourcast.operators import model as mdl
+    from hourcast.sources.models import load_model
+
+    t = Tables(spark, sf001)
+    rows = t.market_rows
+    landing = f"{scratch}/landing"
+    for p in _parts(rows, 3):
+        _land(p, landing)
+    model = load_model(t.model_store, "ridge_hourly_v1")
+    store = Store(f"{scratch}/store")
+    got = jobs.stream_forecasts_job(spark, landing, model, store, f"{scratch}/ckpt", max_files=1)
+    features = feat.feature_history(market.hourly_bars(merge.upsert_market(rows)))
+    last = features.groupBy("crypto").agg(F.max("ts_utc").alias("ts_utc")).join(features, ["crypto", "ts_utc"])
+    want = mdl.score_model(last, model).select("ts_utc", "crypto", "yhat", "yhat_type", "model_name")
+    a = {r["crypto"]: r for r in got.collect()}
+    b = {r["crypto"]: r for r in want.collect()}
+    assert set(a) == set(b)
+    for k in a:
+        assert a[k]["ts_utc"] == b[k]["ts_utc"] and abs(a[k]["yhat"] - b[k]["yhat"]) <= 1e-9 * (1 + abs(b[k]["yhat"]))

@@ -70,15 +70,17 @@ def stored_links(news: DataFrame) -> DataFrame:
 def new_links(entries: DataFrame, known: DataFrame) -> DataFrame:
     """Entries whose link is not known and first in (seq, pos) order; '' links always pass.
 
-    The known-link check is a left anti join (shuffled on link at scale); the
-    first-of-each-link choice is a partially aggregated min_by. The empty link
-    never enters either, so it cannot become a hot key.
+    Being stored is a property of the link, so the first entry per link is
+    chosen before the known-link check: the min_by combines map-side, and the
+    anti join then shuffles one row per distinct link, however often a link
+    repeats. The empty link never enters either step, so it cannot become a
+    hot key.
     """
     cols = entries.columns
     linked = entries.where(F.col("link") != "")
-    fresh = linked.join(known.select("link"), "link", "left_anti")
-    first = keep_first(fresh, ["link"], F.struct("seq", "pos")).select(*cols)
-    return first.unionByName(entries.where(F.col("link") == "").select(*cols))
+    first = keep_first(linked, ["link"], F.struct("seq", "pos")).select(*cols)
+    fresh = first.join(known.select("link"), "link", "left_anti").select(*cols)
+    return fresh.unionByName(entries.where(F.col("link") == "").select(*cols))
 
 
 def clean_news(news: DataFrame) -> DataFrame:

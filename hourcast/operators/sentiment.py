@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.sources.tables import collect_small
+from hourcast.sources.tables import require_small
 
 MAX_LEXICON_ROWS = 1_000_000
 
@@ -77,70 +77,99 @@ def score_texts(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataF
     """Tone of ``text_col`` per key: keys plus ``sentiment`` in [-1, 1].
 
     A text with no lexicon word scores 0; a null or blank text scores null.
+    One pass: tokens with their context are exploded (texts without tokens keep
+    one empty row), left-joined to the broadcast lexicon and summed per key.
     """
-    collect_small(lexicon.select("token"), MAX_LEXICON_ROWS, "lexicon")
-    words = F.filter(F.split(F.trim(F.col(text_col)), r"\s+"), lambda t: t != "")
+    require_small(lexicon, MAX_LEXICON_ROWS, "lexicon")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    words = F.filter(F.split(F.trim(text), r"\s+"), lambda t: t != "")
     prepared = texts.select(
         *keys,
-        F.col(text_col).alias("_text"),
         F.transform(words, _strip_edges).alias("_w"),
+        (F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))).alias("_ex"),
+        (F.length(text) - F.length(F.replace(text, F.lit("?"), F.lit("")))).alias("_q"),
+        (F.trim(text) == "").alias("_blank"),
     )
     n_shout = F.size(F.filter("_w", _is_shouting))
     prepared = prepared.withColumns(
-        {
-            "_lw": F.transform("_w", F.lower),
-            "_cap_diff": (n_shout > 0) & (n_shout < F.size("_w")),
-        }
-    ).withColumn("_but", F.array_position("_lw", "but"))
-
-    def ctx(w, i):
-        prev = [F.when(i - k >= 0, F.try_element_at(F.col("_lw"), i + 1 - k)) for k in (1, 2, 3)]
-        return F.struct(
-            (i + 1).alias("n"),
-            F.lower(w).alias("token"),
-            _is_shouting(w).alias("shout"),
-            prev[0].alias("p1"),
-            prev[1].alias("p2"),
-            prev[2].alias("p3"),
-        )
-
-    tokens = prepared.select(*keys, "_cap_diff", "_but", F.inline(F.transform("_w", ctx)))
-    lex = F.broadcast(lexicon.select(F.lower("token").alias("token"), F.col("valence").cast("double")))
-    hits = tokens.join(lex, "token")
+        {"_lw": F.transform("_w", F.lower), "_cap_diff": (n_shout > 0) & (n_shout < F.size("_w"))}
+    )
 
-    v = F.col("valence")
-    sign = F.when(v < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-    v = v + F.when(F.col("shout") & F.col("_cap_diff"), sign * rules.caps).otherwise(0.0)
+    # The k-th previous token of every position, as arrays aligned with the
+    # tokens; building them with slice keeps the per-text work linear.
+    def shifted(k):
+        pad = F.array_repeat(F.lit(None).cast("string"), k)
+        return F.slice(F.concat(pad, F.col("_lw")), 1, F.size("_lw"))
+
+    prepared = prepared.select(
+        *keys, "_ex", "_q", "_blank", "_cap_diff", "_w",
+        F.array_position("_lw", "but").alias("_but"),
+        F.arrays_zip(
+            F.col("_w").alias("w"),
+            F.col("_lw").alias("token"),
+            shifted(1).alias("p1"),
+            shifted(2).alias("p2"),
+            shifted(3).alias("p3"),
+        ).alias("_z"),
+    )
+    tokens = prepared.select(
+        *keys, "_cap_diff", "_but", "_ex", "_q", "_blank", F.posexplode_outer("_z").alias("_i", "_t")
+    ).select(
+        *keys,
+        "_cap_diff",
+        "_but",
+        "_ex",
+        "_q",
+        "_blank",
+        (F.col("_i") + 1).alias("n"),
+        F.col("_t.token").alias("token"),
+        F.col("_t.w").alias("w"),
+        F.col("_t.p1").alias("p1"),
+        F.col("_t.p2").alias("p2"),
+        F.col("_t.p3").alias("p3"),
+    )
+    lex = F.broadcast(lexicon.select(F.lower("token").alias("token"), F.col("valence").cast("double").alias("_val")))
+    hits = tokens.join(lex, "token", "left")
+
+    # valence = (base + capitals + degree words) * negations * contrast; each
+    # part is its own term, so the expression stays linear in size.
+    base = F.col("_val")
+    sign = F.when(base < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+    caps = F.when(F.col("_cap_diff") & _is_shouting(F.col("w")), sign * rules.caps).otherwise(F.lit(0.0))
     up, down = rules.boosters_up, rules.boosters_down
+    boosts = F.lit(0.0)
     for k, damp in ((1, 1.0), (2, 0.95), (3, 0.9)):
         p = F.col(f"p{k}")
-        boost = F.when(p.isin(up), F.lit(rules.booster)).when(p.isin(down), F.lit(-rules.booster)).otherwise(0.0)
-        v = v + boost * damp * sign
+        step = F.when(p.isin(up), F.lit(rules.booster)).when(p.isin(down), F.lit(-rules.booster)).otherwise(F.lit(0.0))
+        boosts = boosts + step * damp
+    negation = F.lit(1.0)
     for k in (1, 2, 3):
         p = F.col(f"p{k}")
-        neg = p.isin(rules.negations) | p.contains("n't")
-        v = F.when(neg, v * rules.negation).otherwise(v)
-    v = (
-        F.when((F.col("_but") > 0) & (F.col("n") < F.col("_but")), v * rules.before_but)
-        .when((F.col("_but") > 0) & (F.col("n") > F.col("_but")), v * rules.after_but)
-        .otherwise(v)
+        negation = negation * F.when(p.isin(rules.negations) | p.contains("n't"), F.lit(rules.negation)).otherwise(
+            F.lit(1.0)
+        )
+    but = F.col("_but")
+    contrast = (
+        F.when((but > 0) & (F.col("n") < but), F.lit(rules.before_but))
+        .when((but > 0) & (F.col("n") > but), F.lit(rules.after_but))
+        .otherwise(F.lit(1.0))
+    )
+    # Only lexicon words carry valence; the rest of the tokens skip the rules.
+    v = F.when(base.isNotNull(), (base + caps + boosts * sign) * negation * contrast)
+    sums = hits.groupBy(*keys).agg(
+        F.coalesce(F.sum(v), F.lit(0.0)).alias("_sum"),
+        F.max("_ex").alias("_ex"),
+        F.max("_q").alias("_q"),
+        F.max(F.col("_blank").cast("int")).alias("_blank"),
     )
-    sums = hits.groupBy(*keys).agg(F.sum(v).alias("_sum"))
-
-    text = F.coalesce(F.col("_text"), F.lit(""))
-    n_excl = F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))
-    n_q = F.length(text) - F.length(F.replace(text, F.lit("?"), F.lit("")))
-    base = prepared.select(*keys, "_text", n_excl.alias("_ex"), n_q.alias("_q"))
-    scored = base.join(sums, keys, "left")
-    s = F.coalesce(F.col("_sum"), F.lit(0.0))
+    s = F.col("_sum")
     amp = F.least(F.col("_ex"), F.lit(rules.max_exclamations)) * rules.exclamation + F.when(
         F.col("_q") > 1,
         F.when(F.col("_q") <= 3, F.col("_q") * rules.question).otherwise(F.lit(rules.max_question_boost)),
     ).otherwise(0.0)
     s = F.when(s > 0, s + amp).when(s < 0, s - amp).otherwise(s)
     compound = F.greatest(F.least(s / F.sqrt(s * s + rules.alpha), F.lit(1.0)), F.lit(-1.0))
-    blank = F.trim(F.coalesce(F.col("_text"), F.lit(""))) == ""
-    return scored.select(*keys, F.when(~blank, F.round(compound, 4)).alias("sentiment"))
+    return sums.select(*keys, F.when(F.col("_blank") == 0, F.round(compound, 4)).alias("sentiment"))
 
 
 def score_sentiment(entries: DataFrame, lexicon: DataFrame, rules: ToneRules = ToneRules()) -> DataFrame:

@@ -162,6 +162,14 @@ def predict_latest_job(
     Empty features record a failed run and leave stored forecasts untouched.
     """
     model = load_model(models, model_name)
+    latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _predict(spark, latest, model, store, model_name)
+    finally:
+        latest.unpersist()
+
+
+def _predict(spark: SparkSession, latest: DataFrame, model, store: Store, model_name: str) -> DataFrame:
     if latest.isEmpty():
         append_run_record(spark, store.run_log, "predict", False, message="no features to score",
                           model_name=model_name, target=model["target"])

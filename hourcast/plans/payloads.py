@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions import clean_symbol
 from hourcast.operators import market, merge
 from hourcast.plans.common import tables
-from hourcast.plans.features import quote_snapshot
 from hourcast.plans.store import Store, run_store
 from hourcast.schemas import MARKET, MARKET_COLUMNS
 from hourcast.sources import payloads as pl
@@ -57,9 +57,8 @@ def backfill_history_job(spark: SparkSession, payloads: DataFrame, symbols: Data
     """Replace the market history with the backfill and write the newest row per asset as latest."""
     from hourcast.functions import utc_date
 
-    rows = backfill_rows(payloads, symbols)
-    seq = pl.newest_usable_charts(payloads, symbols).select("crypto", F.col("seq"))
-    stored = rows.join(seq, "crypto").select(*MARKET_COLUMNS)
+    series = backfill_series(payloads, symbols).where(F.col("price_usd").isNotNull())
+    stored = series.select(*MARKET_COLUMNS)
     stored.withColumn("date", utc_date("ts_utc")).write.mode("overwrite").partitionBy("date").parquet(
         store.market_history
     )
@@ -88,9 +87,11 @@ def ingest_quotes_job(spark: SparkSession, payloads: DataFrame, symbols: DataFra
     Only the dates the new rows touch are rewritten; replaying a batch changes nothing.
     """
     new_rows = pl.decode_quotes(payloads, symbols).withColumn("crypto", clean_symbol("crypto"))
-    snapshot = quote_snapshot(payloads, symbols).withColumn("crypto", clean_symbol("crypto"))
-    write_snapshot(snapshot.select(*MARKET_COLUMNS), store.market_latest)
+    new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    newest = new_rows.agg(F.max("seq").alias("seq"))
+    write_snapshot(new_rows.join(newest, "seq").select(*MARKET_COLUMNS), store.market_latest)
     upsert_partitioned(new_rows, store.market_history, ["ts_utc", "crypto"])
+    new_rows.unpersist()
     history = spark.read.parquet(store.market_history).select(*MARKET_COLUMNS)
     failed = pl.quote_fetch_stats(payloads).agg(F.sum("failed")).first()[0] or 0
     append_run_record(

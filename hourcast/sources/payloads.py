@@ -137,13 +137,15 @@ def chart_hourly_series(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
     """Hourly series of each asset's newest usable chart: the last point by position per hour.
 
     Hours whose winning point has a null price are kept (they feed the
-    forward-filled percent changes and are dropped afterwards).
+    forward-filled percent changes and are dropped afterwards). ``seq`` is the
+    landing number of the payload the hour came from.
     """
     pts = _points(newest_usable_charts(payloads, symbols).withColumnRenamed("crypto", "_sym"), True, ("_sym",))
     hourly = pts.groupBy("_sym", utc_hour("ts").alias("ts_utc")).agg(
-        F.max_by(F.struct("price", "mktcap", "volume", "source", "fetched_at_utc"), "pos").alias("_p")
+        F.max_by(F.struct("price", "mktcap", "volume", "source", "fetched_at_utc", "seq"), "pos").alias("_p")
     )
     return hourly.select(
+        F.col("_p.seq").alias("seq"),
         F.col("_sym").alias("crypto"),
         "ts_utc",
         F.col("_p.price").alias("price_usd"),

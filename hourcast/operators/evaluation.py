@@ -59,15 +59,18 @@ def evaluate_forecasts(joined: DataFrame, hours: int = 72) -> DataFrame:
     return forecast_errors(forecast_window(joined, hours)).select(*EVAL_COLUMNS)
 
 
-def track_record(joined: DataFrame, hours: int = 72) -> DataFrame:
-    """Per asset in the window: rows, evaluated rows, hit rate and mean absolute error."""
+def track_record(joined: DataFrame, hours: int = 72, by: tuple[str, ...] = ("crypto",)) -> DataFrame:
+    """Per asset (or per ``by`` group) in the window: rows, evaluated rows, hit rate and MAE.
+
+    The window is always anchored per asset; ``by`` only changes the grouping.
+    """
     window = forecast_window(joined, hours)
     err = F.abs(F.col("yhat") - F.col("actual_1h_ahead"))
     hit = ((F.col("yhat") > 0) & (F.col("actual_1h_ahead") > 0)) | (
         (F.col("yhat") < 0) & (F.col("actual_1h_ahead") < 0)
     )
     ok = F.col("yhat").isNotNull() & F.col("actual_1h_ahead").isNotNull()
-    return window.groupBy("crypto").agg(
+    return window.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_in_window"),
         F.count_if(ok).alias("n_evaluated"),
         F.avg(F.when(ok, hit.cast("double"))).alias("hit_rate"),

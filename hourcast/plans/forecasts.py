@@ -37,6 +37,11 @@ def track_record(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFra
     return evaluation.track_record(joined_actuals(tables(spark, data_dir)), hours)
 
 
+def model_track_record(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
+    """Per asset and model: forecast quality in the asset's trailing window, to compare models."""
+    return evaluation.track_record(joined_actuals(tables(spark, data_dir)), hours, by=("crypto", "model_name"))
+
+
 def recent_evaluations(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` newest evaluated forecasts of each asset."""
     return evaluation.recent_evaluations(evaluation.evaluate_forecasts(joined_actuals(tables(spark, data_dir))), n)

@@ -250,3 +250,10 @@ def sentiment_index_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(
         "seq", nan_to_null("sentiment").alias("sentiment"), sentiment_index("sentiment").alias("sentiment_index")
     )
+
+
+def feed_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed source: distinct landed documents and rejected ones among them."""
+    from hourcast.sources.feeds import rejected_per_source
+
+    return rejected_per_source(tables(spark, data_dir).feed_payloads)

@@ -119,3 +119,8 @@ def conform_market(df: DataFrame) -> DataFrame:
     from hourcast.operators.conform import conform_schema
 
     return conform_schema(df, MARKET)
+
+
+def quote_fetch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quote source: distinct landed payloads and failed fetches among them."""
+    return pl.quote_fetch_stats(tables(spark, data_dir).quote_payloads)

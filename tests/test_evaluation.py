@@ -31,3 +31,29 @@ def test_recent_evaluations_top_twenty(spark):
     assert len([r for r in got if r["crypto"] == "B"]) == 1
     a = [r for r in got if r["crypto"] == "A"]
     assert a[0]["ts_utc"] > a[-1]["ts_utc"]
+
+
+def test_model_track_record_splits_pooled_counts(spark):
+    rows = [(ts(0), "A", "m1", "r", 1.0, 2.0), (ts(1), "A", "m2", "r", -1.0, 2.0), (ts(2), "A", "m2", "r", 1.0, None)]
+    df = spark.createDataFrame(rows, JOINED)
+    per = {r["model_name"]: r for r in evaluation.track_record(df, by=("crypto", "model_name")).collect()}
+    assert (per["m1"]["n_evaluated"], per["m1"]["hit_rate"]) == (1, 1.0)
+    assert (per["m2"]["n_in_window"], per["m2"]["n_evaluated"], per["m2"]["hit_rate"]) == (2, 1, 0.0)
+    pooled = evaluation.track_record(df).first()
+    assert pooled["n_in_window"] == 3 and pooled["n_evaluated"] == 2
+
+
+def test_source_counts(spark):
+    from hourcast.sources.feeds import rejected_per_source
+    from hourcast.sources.payloads import quote_fetch_stats
+
+    # Made-up landed payloads: one good, one rate-limited, one truncated, one repeated.
+    ddl = "seq bigint, source string, key string, fetched_at_utc timestamp, body string"
+    q = spark.createDataFrame(
+        [(1, "api", "x", None, '{"x": {"usd": 1}}'), (2, "api", "x", None, '{"status": {}}'),
+         (3, "api", "x", None, '{"x": '), (1, "api", "x", None, '{"x": {"usd": 1}}')], ddl)
+    r = quote_fetch_stats(q).first()
+    assert (r["payloads"], r["failed"]) == (3, 2)
+    f = spark.createDataFrame([(1, "feed", "k", None, "<rss><channel></channel></rss>"), (2, "feed", "k", None, "<html/>")], ddl)
+    r = rejected_per_source(f).first()
+    assert (r["documents"], r["rejected"]) == (2, 1)

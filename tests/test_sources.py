@@ -42,6 +42,7 @@ def test_decode_quotes_matches_python_json(spark, sf001):
 
 
 def test_decode_quotes_failures(spark):
+    # Made-up payloads for the test, including an error body and a truncated one.
     rows = [
         (1, "api", "bitcoin,ethereum,unlisted", None, '{"bitcoin": {"usd": 1.5}, "ethereum": {"usd": null}}'),
         (2, "api", "bitcoin", None, '{"status": {"error_code": 429}}'),
@@ -77,6 +78,7 @@ def test_decode_market_chart_matches_python_json(spark, sf001):
 
 
 def test_chart_alignment_is_exact_to_the_millisecond(spark):
+    # Made-up chart payloads for the test; the second is an error body.
     body = json.dumps(
         {"prices": [[1000, 1.0], [2000, 2.0], [3000, None]],
          "market_caps": [[1000, 10.0], [1000, 11.0], [2001, 20.0]],
@@ -132,6 +134,7 @@ def test_parse_feeds_matches_python_xml(spark, sf001):
 
 
 def test_parse_feeds_odd_documents(spark):
+    # Made-up feed documents for the test: truncated XML, an HTML error page, empty bodies.
     docs = [
         (1, '<?xml version="1.0"?><rss version="2.0"><channel><item><title>  A\t&amp; B </title></item>'
             '<item><link>l2</link><description>&lt;p&gt;x</description></item></channel></rss>'),

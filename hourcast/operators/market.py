@@ -228,18 +228,9 @@ def percent_changes(series: DataFrame) -> DataFrame:
     )
 
 
-def conform_market(df: DataFrame) -> DataFrame:
-    """Force a table into the market schema: see :func:`hourcast.operators.conform.conform_schema`."""
-    from hourcast.operators.conform import conform_schema
-    from hourcast.schemas import MARKET
-
-    return conform_schema(df, MARKET)
-
-
 __all__ = [
     "MARKET_COLUMNS",
     "clean_prices",
-    "conform_market",
     "history_coverage",
     "hourly_bars",
     "latest_per_asset",

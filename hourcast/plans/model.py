@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import features, merge
 from hourcast.operators import model as mdl
-from hourcast.plans.common import feature_table, predictions, tables
+from hourcast.plans.common import feature_table, tables
 from hourcast.plans.features import latest_features_from, quote_snapshot
 from hourcast.plans.store import Store, run_store
 from hourcast.schemas import FORECAST_COLUMNS, FORECAST_KEYS, MODEL, MODEL_FEATURES, MODEL_TARGET
-from hourcast.sources.models import load_model, read_models, save_models, with_model_defaults
+from hourcast.sources.models import load_model, read_models, save_models
 from hourcast.sources.sinks import append_run_record, upsert_partitioned, write_snapshot
 
 COLDSTART_MODEL = "hourly_ridge_coldstart_v1"
@@ -216,5 +216,3 @@ def seed_prediction_history(forecasts: DataFrame, store: Store) -> None:
     upsert_partitioned(merge.upsert_predictions(forecasts.select(*FORECAST_COLUMNS)), store.predictions_history,
                        FORECAST_KEYS, sort_within=FORECAST_KEYS)
 
-
-__all__ = ["with_model_defaults", "predictions"]

@@ -1,8 +1,5 @@
-import datetime as dt
-
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from hourcast.operators import features, market, merge
 from tests.helpers import close, market_rows, rows_of, ts

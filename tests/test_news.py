@@ -1,6 +1,3 @@
-import pytest
-from pyspark.sql import functions as F
-
 from hourcast.operators import merge, news, reports
 from hourcast.operators.sentiment import score_texts
 from tests.helpers import NEWS_DDL, close, rows_of, ts

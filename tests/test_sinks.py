@@ -1,7 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
-
 from hourcast.operators import market, merge
 from hourcast.schemas import MARKET_COLUMNS, NEWS, NEWS_COLUMNS
 from hourcast.sources.csv import detect_separator, scan_csv

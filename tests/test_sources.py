@@ -3,8 +3,6 @@
 import json
 import xml.etree.ElementTree as ET
 
-import pytest
-
 from hourcast.sources import feeds, payloads
 from hourcast.sources.tables import Tables
 

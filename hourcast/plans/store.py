@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.session import new_run_dir
 
@@ -58,3 +58,14 @@ class Store:
 def run_store(spark: SparkSession, name: str) -> Store:
     """A fresh store under the shared folder, for one run of a table-level entry point."""
     return Store(new_run_dir(spark, name))
+
+
+def stored_history(spark: SparkSession, store: Store) -> DataFrame:
+    """The merged market history kept by the ingest jobs and streams (date-partitioned).
+
+    Reports can start from this table instead of re-merging the landed rows;
+    filters on ``date`` prune partitions.
+    """
+    from hourcast.schemas import MARKET_COLUMNS
+
+    return spark.read.parquet(store.market_history).select(*MARKET_COLUMNS, "date")

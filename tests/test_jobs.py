@@ -64,3 +64,13 @@ def test_hourly_cycle_outranks_stored_forecasts(spark, sf001):
     assert joined.where(F.abs(F.col("yhat") - F.col("stored")) > 1e-12).count() == 0
     stored = merge.upsert_predictions(t.forecasts)
     assert got.count() == stored.join(fresh.select(*FORECAST_KEYS), FORECAST_KEYS, "left_anti").count() + fresh.count()
+
+
+def test_stored_history_equals_the_merge(spark, sf001, scratch):
+    from hourcast.plans.store import stored_history
+
+    t = Tables(spark, sf001)
+    store = Store(scratch)
+    seed_market_history(t.market_rows, store)
+    got = stored_history(spark, store).drop("date")
+    assert _rows(got) == _rows(merge.upsert_market(t.market_rows).select(*MARKET_COLUMNS))

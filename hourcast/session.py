@@ -8,13 +8,12 @@ local run) is a private one created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_ROOTS: dict[int, str] = {}
-
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC; all stored times are UTC instants."""
@@ -22,19 +21,19 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job output: the session's checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    """The shared folder for job output: the session's checkpoint folder.
+
+    A folder set with ``setCheckpointDir`` comes before the configured default.
+    A private temporary folder stands in only where driver and executors are
+    one machine; on a cluster a missing setting is an error.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        key = id(spark)
-        if key not in _LOCAL_ROOTS:
-            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="hourcast-")
-            spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
-        root = _LOCAL_ROOTS[key]
+        if not re.fullmatch(r"local(\[[^,\]]*(,\s*\d+)?\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hourcast-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

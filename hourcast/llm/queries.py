@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm import contamination, mixing, shards, simhash
+from hourcast.llm import contamination, mixing, shards, simhash, toxicity
 from hourcast.llm.keys import word_count
 from hourcast.llm.work import Workspace
 
 SHARDS = 16
 MAX_EPOCHS = 3.0
 MIX_SEED = 23
+TOXIC_FROM = 0.7
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,6 +58,23 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def held_out() -> Column:
+    """True for the third of all documents whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model trained on labels that aren't held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, _table(spark, data_dir, "labels").where(~held_out()))
+    return toxicity.with_toxicity(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        F.when(F.col("toxicity") >= TOXIC_FROM, 1).otherwise(0).alias("predicted"),
+    )
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     work = Workspace(spark, "document-fingerprints")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm import contamination, mixing, shards, simhash, toxicity
+from hourcast.llm import contamination, licenses, lines, mixing, ngrams, quality, shards, simhash, toxicity, vectors
 from hourcast.llm.keys import word_count
 from hourcast.llm.work import Workspace
 
@@ -13,6 +13,7 @@ SHARDS = 16
 MAX_EPOCHS = 3.0
 MIX_SEED = 23
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.5
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +88,36 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     found = contamination.with_items_found(docs, _table(spark, data_dir, "benchmark"))
     return found.select("doc_id", F.inline("items_found"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links and group of every embedding."""
+    return vectors.near_vectors(_table(spark, data_dir, "embeddings"), Workspace(spark, "embedding-groups"))
+
+
+def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that earlier documents have, and what was removed."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.without_repeated_lines(docs, Workspace(spark, "unique-lines")).select("doc_id", "text", "removed")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, by rules learnt from labels that aren't held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit(docs, _table(spark, data_dir, "labels").where(~held_out()))
+    return quality.with_quality(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("text_quality").alias("score"),
+        F.when(F.col("text_quality") >= GOOD_FROM, 1).otherwise(0).alias("predicted"),
+    )
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual each document's wording is, by word pair counts of the whole corpus."""
+    return ngrams.language_scores(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names."""
+    return licenses.with_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"), Workspace(spark, "license-notices"))

@@ -23,6 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.llm.work import Workspace
+
 BACKOFF = 0.4
 SEEN = 2
 RARE = 1 / 500_000
@@ -33,7 +35,10 @@ WORDS_AT_ONCE = 100_000
 
 WORD = re.compile(r"\w+")
 ODD = np.uint64(0x9E3779B97F4A7C15)
-PACKED = "part int, docs binary, lengths binary, totals binary, words binary, pairs binary, gains binary"
+# One row holds what a block of documents sends to a partition. Documents go by their place in the block;
+# one row per block also has their keys, word counts and totals without the pairs.
+SENT = "part int, block long, docs binary, lengths binary, pairs binary, gains binary, keys binary, totals binary, words binary"
+SUMMED = "block long, docs binary, worth binary, keys binary, totals binary, words binary"
 
 
 class Vocabulary(dict):
@@ -126,40 +131,48 @@ def _explode_pairs(table: np.ndarray, counts: np.ndarray, total: int, common: di
                     gains.append(gain.astype(np.float32))
                     owners.append(np.full(len(hashes), i, np.int32))
             pairs, gains, owners = map(np.concatenate, (pairs, gains, owners))
-            keys = frame["row_key"].to_numpy()
+            keys = frame["row_key"].to_numpy(np.int64).tobytes()
+            block = xxhash.xxh64_intdigest(keys) >> 1
             part = (pairs >> np.uint64(32)) % np.uint64(partitions)
             order = np.argsort(part, kind="stable")
             edges = np.searchsorted(part[order], np.arange(partitions + 1))
-            rows = [(int(keys[0] % partitions), keys.tobytes(), b"", totals.tobytes(), lengths.tobytes(), b"", b"")]
+            rows = [(block % partitions, block, b"", b"", b"", b"", keys, totals.tobytes(), lengths.tobytes())]
             for p in np.flatnonzero(np.diff(edges)):
                 own = order[edges[p] : edges[p + 1]]
                 docs, sizes = np.unique(owners[own], return_counts=True)
-                short = pairs[own].astype(np.uint32)
-                rows.append((int(p), keys[docs].tobytes(), sizes.astype(np.int32).tobytes(), b"", b"", short.tobytes(), gains[own].tobytes()))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PACKED.split(", ")])
+                sent = (docs, sizes.astype(np.int32), pairs[own].astype(np.uint32), gains[own])
+                rows.append((int(p), block, *(x.tobytes() for x in sent), b"", b"", b""))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in SENT.split(", ")])
 
     return run
 
 
-def _sum_partition(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Count a partition's pairs, join the counts to the pairs and sum them per document."""
-
-    def all_of(column: str, kind: type, rows: pd.DataFrame) -> np.ndarray:
-        return np.frombuffer(b"".join(rows[column]), kind)
+def _values(column: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind)
 
-    plain = blocks["totals"].map(len) > 0
-    direct = pd.DataFrame({c: all_of(n, k, blocks[plain]) for c, n, k in (("row_key", "docs", np.int64), ("total", "totals", np.float64), ("words", "words", np.int64))})
-    exploded = blocks[~plain]
-    _, which, counts = np.unique(all_of("pairs", np.uint32, exploded), return_inverse=True, return_counts=True)
-    seen = counts[which] >= SEEN
-    worth = np.where(seen, np.log(counts[which]) + all_of("gains", np.float32, exploded), 0)
-    docs = np.repeat(all_of("docs", np.int64, exploded), all_of("lengths", np.int32, exploded))
-    keys, owner = np.unique(docs, return_inverse=True)
-    joined = pd.DataFrame({"row_key": keys, "total": np.bincount(owner, worth, len(keys)), "words": 0})
-    return pd.concat([direct, joined])
 
-
-def language_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _sum_partition(sent: pd.DataFrame) -> pd.DataFrame:
+    """Count a partition's pairs, join the counts to the pairs and sum them per document."""
+    _, which, counts = np.unique(_values(sent["pairs"], np.uint32), return_inverse=True, return_counts=True)
+    worth = np.where(counts[which] >= SEEN, np.log(counts[which]) + _values(sent["gains"], np.float32), 0)
+    lengths = _values(sent["lengths"], np.int32)
+    sums = np.add.reduceat(worth, np.cumsum(lengths) - lengths) if len(lengths) else worth
+    ends = np.cumsum(sent["docs"].map(len) // 4)
+    parts = [x.astype(np.float32).tobytes() for x in np.split(sums, ends[:-1])]
+    return sent[["block", "docs", "keys", "totals", "words"]].assign(worth=parts)[[c.split()[0] for c in SUMMED.split(", ")]]
+
+
+def _sum_block(summed: pd.DataFrame) -> pd.DataFrame:
+    """Add up what the partitions found for the documents of one block."""
+    keys, words = _values(summed["keys"], np.int64), _values(summed["words"], np.int64)
+    own = int(summed["keys"].map(len).max()) // 8
+    found = np.bincount(_values(summed["docs"], np.int32), _values(summed["worth"], np.float32), own)
+    # Blocks of the same documents share a number: each has its own keys and totals, and pairs are summed over all.
+    repeats = len(keys) // own
+    return pd.DataFrame({"row_key": keys, "total": _values(summed["totals"], np.float64) + np.tile(found / repeats, repeats), "words": words})
+
+
+def language_scores(docs: DataFrame, work: Workspace, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_words, score`` per row: the mean natural log of its words' backoff scores.
 
     Counts cover all words of all documents. Pairs keep 32 hash bits within a
@@ -167,7 +180,8 @@ def language_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     be taken for another. Texts without words score null.
     """
     rows = docs.select(F.xxhash64(F.col(doc_id), F.col(text)).alias("row_key"), F.col(text).alias("text"))
-    words = rows.select("text").mapInPandas(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = rows.select("text").mapInPandas(_count_words, "word long, n long")
+    words = work.keep(counted.groupBy("word").agg(F.sum("n").alias("n")))
     total = words.agg(F.sum("n")).first()[0] or 0
     known = words.where(F.col("n") >= RARE * total).toPandas()
     table = known["word"].to_numpy(np.int64).view(np.uint64)
@@ -178,11 +192,13 @@ def language_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     common = {r.pair % (1 << 64): r.n for r in often.groupBy("pair").agg(F.sum("n").alias("n")).collect()}
     partitions = max(1, -(-total // WORDS_IN_PARTITION))
     sums = (
-        rows.mapInPandas(_explode_pairs(table, counts, total, common, partitions), PACKED)
+        rows.mapInPandas(_explode_pairs(table, counts, total, common, partitions), SENT)
         .groupBy("part")
-        .applyInPandas(_sum_partition, "row_key long, total double, words long")
+        .applyInPandas(_sum_partition, SUMMED)
+        .groupBy("block")
+        .applyInPandas(_sum_block, "row_key long, total double, words long")
         .groupBy("row_key")
-        .agg(F.sum("total").alias("total"), F.sum("words").alias("words"), F.count("*"))
+        .agg(F.sum("total").alias("total"), F.sum("words").alias("words"))
     )
     own = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(doc_id), F.col(text)).alias("row_key"))
     # Rows that repeat a document add up to a multiple of its words and its total alike.

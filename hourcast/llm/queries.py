@@ -115,7 +115,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How usual each document's wording is, by word pair counts of the whole corpus."""
-    return ngrams.language_scores(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return ngrams.language_scores(docs, Workspace(spark, "language-scores"))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

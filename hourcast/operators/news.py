@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions import clean_symbol, nan_to_null, normalize_text, stable_id
 from hourcast.operators.merge import dedupe_news, distinct_landings, keep_first
-from hourcast.sources.tables import collect_small
 
-# Keyword rules are compiled into one expression; this bounds how many.
-MAX_KEYWORD_RULES = 5000
-# The asset list is one row per tradable symbol; this bounds it.
-MAX_LISTED_ASSETS = 100_000
+_WORD = r"[\p{L}\p{N}_]+"
 # A keyword matches only where it is not glued to a letter, digit or underscore.
 _WORD_EDGE = r"[^\p{L}\p{N}_]"
 
@@ -29,32 +23,36 @@ def normalize_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumns({c: normalize_text(c) for c in ("title", "link", "summary")})
 
 
-def keyword_pattern(keywords: list[str]) -> str:
-    """Regex that finds any of ``keywords`` as a whole word (literal, lower-case)."""
-    alts = "|".join(re.escape(k.lower()) for k in sorted(set(keywords)))
-    return f"(^|{_WORD_EDGE})(?:{alts})($|{_WORD_EDGE})"
-
-
-def tag_expression(rules: DataFrame, text: Column) -> Column:
-    """Asset of the lowest-priority rule with a whole-word keyword match in ``text``, else ALL."""
-    rows = collect_small(rules.select("priority", "crypto", "keyword"), MAX_KEYWORD_RULES, "keyword_rules")
-    groups: dict[tuple[int, str], list[str]] = {}
-    for r in rows:
-        if r["keyword"] is None or r["crypto"] is None or r["keyword"] == "":
-            continue
-        groups.setdefault((r["priority"], r["crypto"]), []).append(r["keyword"])
-    lowered = F.lower(text)
-    expr = None
-    for (_, crypto), kws in sorted(groups.items(), key=lambda kv: (kv[0][0], kv[0][1])):
-        cond = lowered.rlike(keyword_pattern(kws))
-        expr = F.when(cond, F.lit(crypto)) if expr is None else expr.when(cond, F.lit(crypto))
-    return F.lit("ALL") if expr is None else expr.otherwise(F.lit("ALL"))
+def keyword_rules(rules: DataFrame) -> DataFrame:
+    """Usable rules with the first word of their keyword ('' without one) and a whole-word pattern."""
+    keyword = F.lower("keyword")
+    quoted = F.concat(F.lit("\\Q"), F.replace(keyword, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    return rules.where("crypto IS NOT NULL AND keyword IS NOT NULL AND keyword <> ''").select(
+        "priority",
+        F.col("crypto").alias("_tag"),
+        F.regexp_extract(keyword, _WORD, 0).alias("_word"),
+        F.concat(F.lit(f"(^|{_WORD_EDGE})"), quoted, F.lit(f"($|{_WORD_EDGE})")).alias("_pattern"),
+    )
 
 
 def tag_asset(entries: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``crypto`` from the title, a space and the summary of normalised entries."""
-    text = F.concat(F.col("title"), F.lit(" "), F.col("summary"))
-    return entries.withColumn("crypto", tag_expression(rules, text))
+    """Add ``crypto``, the asset of the lowest-priority rule whose keyword is in the title or summary, else ALL.
+
+    The words of an entry join the first words of the keywords, so any number of
+    rules works; only entries that have a keyword's first word are searched for it.
+    """
+    text = F.lower(F.concat(F.col("title"), F.lit(" "), F.col("summary")))
+    words = F.array_distinct(F.array_append(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.lit("")))
+    tags = (
+        entries.select("seq", "pos", text.alias("_text"), F.explode(words).alias("_word"))
+        .join(keyword_rules(rules), "_word")
+        .where(F.regexp_like("_text", F.col("_pattern")))
+        .groupBy("seq", "pos")
+        .agg(F.min(F.struct("priority", "_tag"))["_tag"].alias("_tag"))
+    )
+    return entries.join(tags, ["seq", "pos"], "left").select(
+        *[entries[c] for c in entries.columns if c != "crypto"], F.coalesce("_tag", F.lit("ALL")).alias("crypto")
+    )
 
 
 def with_stable_id(entries: DataFrame) -> DataFrame:
@@ -132,18 +130,14 @@ def news_view(
 def news_for_assets(news: DataFrame, assets: DataFrame) -> DataFrame:
     """Each listed asset's own tagged rows plus every ALL row, once per listed asset.
 
-    The ALL rows are replicated by design (the output asks for them per asset);
-    the asset list is a one-row-per-asset table. Summaries should not go through
-    this product: see :func:`hourcast.operators.reports.sentiment_summary`.
+    The ALL rows are replicated by design (the output asks for them per asset):
+    every asset is listed under its own tag and under ALL, and news join by tag.
+    Summaries should not go through this product: see
+    :func:`hourcast.operators.reports.sentiment_summary`.
     """
     rows = distinct_landings(news).select(
         "seq", clean_symbol("crypto").alias("crypto"), nan_to_null("sentiment").alias("sentiment")
     )
-    listed = assets.select(F.col("crypto").alias("asset"))
-    tagged = rows.join(listed, rows["crypto"] == listed["asset"])
-    names = [r["asset"] for r in collect_small(listed, MAX_LISTED_ASSETS, "asset list")]
-    untagged = rows.where(F.col("crypto") == "ALL").withColumn(
-        "asset", F.explode(F.array(*[F.lit(a) for a in names]) if names else F.array().cast("array<string>"))
-    )
-    cols = ["asset", "seq", "crypto", "sentiment"]
-    return tagged.select(*cols).unionByName(untagged.select(*cols))
+    tags = F.array_distinct(F.array(F.col("crypto"), F.lit("ALL")))
+    listed = assets.select(F.col("crypto").alias("asset"), F.explode(tags).alias("crypto"))
+    return rows.join(listed, "crypto").select("asset", "seq", "crypto", "sentiment")

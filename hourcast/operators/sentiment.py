@@ -7,9 +7,9 @@ exclamation and question marks amplify the total, which is then squashed as
 ``s / sqrt(s^2 + alpha)`` into [-1, 1]. The word list is a table argument.
 
 Context is gathered per token inside each row, the tokens are exploded and
-joined to the lexicon, and per-text sums are aggregated. The lexicon join is a
-broadcast of a table that is checked to be small; the aggregation combines
-partially on the map side, since all tokens of a text sit in one partition.
+joined to the lexicon, and per-text sums are aggregated. A small lexicon is
+broadcast by Spark's own size estimate, and sums then combine on the map side,
+since all tokens of a text sit in one partition.
 """
 
 from __future__ import annotations
@@ -19,10 +19,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.sources.tables import require_small
-
-MAX_LEXICON_ROWS = 1_000_000
-
 # Degree words that raise or lower the intensity of the next sentiment word
 # (a short list of common English intensifiers and dampeners).
 BOOSTERS_UP = [
@@ -78,9 +74,8 @@ def score_texts(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataF
 
     A text with no lexicon word scores 0; a null or blank text scores null.
     One pass: tokens with their context are exploded (texts without tokens keep
-    one empty row), left-joined to the broadcast lexicon and summed per key.
+    one empty row), left-joined to the lexicon and summed per key.
     """
-    require_small(lexicon, MAX_LEXICON_ROWS, "lexicon")
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.filter(F.split(F.trim(text), r"\s+"), lambda t: t != "")
     prepared = texts.select(
@@ -128,7 +123,7 @@ def score_texts(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataF
         F.col("_t.p2").alias("p2"),
         F.col("_t.p3").alias("p3"),
     )
-    lex = F.broadcast(lexicon.select(F.lower("token").alias("token"), F.col("valence").cast("double").alias("_val")))
+    lex = lexicon.select(F.lower("token").alias("token"), F.col("valence").cast("double").alias("_val"))
     hits = tokens.join(lex, "token", "left")
 
     # valence = (base + capitals + degree words) * negations * contrast; each

@@ -7,8 +7,11 @@ DataFrame; nothing is computed until an action runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hourcast.functions import clean_symbol
 from hourcast.operators import evaluation, features, market, merge
+from hourcast.schemas import MARKET_COLUMNS
 from hourcast.session import use_utc
 from hourcast.sources.tables import Tables
 
@@ -48,6 +51,30 @@ def joined_actuals(t: Tables) -> DataFrame:
     return evaluation.join_actuals(predictions(t), market.realized_returns(history(t, PRICE_INPUTS)))
 
 
+def recent_history(t: Tables, hours: int, columns=MARKET_COLUMNS) -> DataFrame:
+    """The trailing window of the merged history, cut before the merge.
+
+    The merge keeps every (hour, asset) key, so each asset's newest hour is that
+    of its landed rows, and older rows need not be merged.
+    """
+    rows = t.market_rows.select(*columns).withColumn("crypto", clean_symbol("crypto"))
+    return merge.upsert_market(market.trailing_window(rows, hours), columns)
+
+
+def recent_actuals(t: Tables, hours: int) -> DataFrame:
+    """Each asset's forecasts in the trailing window with their outcomes.
+
+    Forecasts and prices are cut to the window before they are merged; outcomes
+    only need prices from the forecast's hour on.
+    """
+    landed = evaluation.forecast_window(t.forecasts.withColumn("crypto", clean_symbol("crypto")), hours)
+    starts = landed.groupBy("crypto").agg(F.min("ts_utc").alias("_start"))
+    prices = t.market_rows.select(*PRICE_INPUTS).withColumn("crypto", clean_symbol("crypto"))
+    prices = prices.join(starts, "crypto").where(F.col("ts_utc") >= F.col("_start")).drop("_start")
+    outcomes = market.realized_returns(merge.upsert_market(prices, PRICE_INPUTS))
+    return evaluation.join_actuals(merge.upsert_predictions(landed), outcomes)
+
+
 def assets(t: Tables) -> DataFrame:
     """Listed assets. The merge keeps every (hour, asset) key, so the distinct clean
     symbols of the landed rows are those of the history; no merge is needed."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions import direction_label, signal_strength
 from hourcast.operators import evaluation, market, merge, reports
-from hourcast.plans.common import PRICE_INPUTS, assets, feature_table, history, joined_actuals, predictions, tables
+from hourcast.plans.common import PRICE_INPUTS, assets, feature_table, history, joined_actuals, predictions, recent_actuals, recent_history, tables
 from hourcast.plans.store import run_store
 from hourcast.schemas import FORECAST_KEYS
 
@@ -29,22 +29,22 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_forecasts(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Evaluated forecasts in each asset's trailing window."""
-    return evaluation.evaluate_forecasts(joined_actuals(tables(spark, data_dir)), hours)
+    return evaluation.evaluate_forecasts(recent_actuals(tables(spark, data_dir), hours), hours)
 
 
 def track_record(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Per asset hit rate, mean absolute error and counts in the trailing window."""
-    return evaluation.track_record(joined_actuals(tables(spark, data_dir)), hours)
+    return evaluation.track_record(recent_actuals(tables(spark, data_dir), hours), hours)
 
 
 def model_track_record(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Per asset and model: forecast quality in the asset's trailing window, to compare models."""
-    return evaluation.track_record(joined_actuals(tables(spark, data_dir)), hours, by=("crypto", "model_name"))
+    return evaluation.track_record(recent_actuals(tables(spark, data_dir), hours), hours, by=("crypto", "model_name"))
 
 
 def recent_evaluations(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` newest evaluated forecasts of each asset."""
-    return evaluation.recent_evaluations(evaluation.evaluate_forecasts(joined_actuals(tables(spark, data_dir))), n)
+    return evaluation.recent_evaluations(evaluation.evaluate_forecasts(recent_actuals(tables(spark, data_dir), 72)), n)
 
 
 def direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def asset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = tables(spark, data_dir)
     listed = assets(t).select("crypto")
-    snap = market.market_snapshot(history(t, PRICE_INPUTS)).select(
+    snap = market.market_snapshot(recent_history(t, 72, PRICE_INPUTS)).select(
         "crypto", "last_ts", "last_price", "last_return", "recent_vol"
     )
     fc = newest_forecast(predictions(t)).select(
@@ -143,7 +143,7 @@ def hourly_forecast_cycle(spark: SparkSession, data_dir: str, model_name: str =
     seed_market_history(t.market_rows, store)
     seed_prediction_history(t.forecasts, store)
     merged = ingest_quotes_job(spark, t.quote_payloads, t.symbols, store)
-    feats = feature_history(market.hourly_bars(merge.upsert_market(merged)))
+    feats = feature_history(market.hourly_bars(merged))
     latest = latest_features_from(feats, quote_snapshot(t.quote_payloads, t.symbols))
     write_snapshot(latest, store.features_latest)
     latest = spark.read.parquet(store.features_latest)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions import iso_utc_text, utc_hour
 from hourcast.operators import market
-from hourcast.plans.common import PRICE_INPUTS, assets, bars, history, tables
+from hourcast.plans.common import PRICE_INPUTS, assets, bars, history, recent_history, tables
 
 
 def normalize_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def list_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_window(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Each asset's history within ``hours`` of its newest row."""
-    return market.trailing_window(history(tables(spark, data_dir)), hours)
+    return recent_history(tables(spark, data_dir), hours)
 
 
 def history_coverage(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
@@ -52,7 +52,7 @@ def history_coverage(spark: SparkSession, data_dir: str, hours: int = 72) -> Dat
 
 def market_snapshot(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Per asset: last price and time, last return and recent volatility in the window."""
-    return market.market_snapshot(history(tables(spark, data_dir), PRICE_INPUTS), hours)
+    return market.market_snapshot(recent_history(tables(spark, data_dir), hours, PRICE_INPUTS), hours)
 
 
 def realized_returns(spark: SparkSession, data_dir: str) -> DataFrame:

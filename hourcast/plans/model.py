@@ -14,6 +14,7 @@ from hourcast.plans.common import feature_table, tables
 from hourcast.plans.features import latest_features_from, quote_snapshot
 from hourcast.plans.store import Store, run_store
 from hourcast.schemas import FORECAST_COLUMNS, FORECAST_KEYS, MODEL, MODEL_FEATURES, MODEL_TARGET
+from hourcast.session import path_exists
 from hourcast.sources.models import load_model, read_models, save_models
 from hourcast.sources.sinks import append_run_record, upsert_partitioned, write_snapshot
 
@@ -146,12 +147,11 @@ def score_model(spark: SparkSession, data_dir: str, model_name: str = "ridge_hou
     return mdl.score_model(feature_table(t), load_model(t.model_store, model_name))
 
 
-def next_seq(history: DataFrame) -> int:
-    """A landing number above every stored row (and not below the current clock)."""
-    import time
-
-    top = history.agg(F.max("seq")).first()[0]
-    return max((top or 0) + 1, time.time_ns() // 1000)
+def next_seq(spark: SparkSession, store: Store) -> int:
+    """A landing number just above every stored forecast, so that forecasts that land later still win."""
+    if not path_exists(spark, store.predictions_history):
+        return 1
+    return (spark.read.parquet(store.predictions_history).agg(F.max("seq")).first()[0] or 0) + 1
 
 
 def predict_latest_job(
@@ -177,13 +177,7 @@ def _predict(spark: SparkSession, latest: DataFrame, model, store: Store, model_
     scored = mdl.score_model(latest, model).select("ts_utc", "crypto", "yhat", "yhat_type", "model_name")
     write_snapshot(scored, store.predictions_latest)
     written = spark.read.parquet(store.predictions_latest)
-    if _exists(spark, store.predictions_history):
-        seq = next_seq(spark.read.parquet(store.predictions_history))
-    else:
-        import time
-
-        seq = time.time_ns() // 1000
-    new_rows = written.withColumn("seq", F.lit(seq).cast("bigint")).select(*FORECAST_COLUMNS)
+    new_rows = written.withColumn("seq", F.lit(next_seq(spark, store)).cast("bigint")).select(*FORECAST_COLUMNS)
     upsert_partitioned(new_rows, store.predictions_history, FORECAST_KEYS, sort_within=FORECAST_KEYS)
     append_run_record(
         spark,
@@ -198,12 +192,6 @@ def _predict(spark: SparkSession, latest: DataFrame, model, store: Store, model_
     return written
 
 
-def _exists(spark, path):
-    from hourcast.session import path_exists
-
-    return path_exists(spark, path)
-
-
 def predict_latest(spark: SparkSession, data_dir: str, model_name: str = "ridge_hourly_v1") -> DataFrame:
     """Forecasts of the latest features with a stored model, logged into a fresh store."""
     t = tables(spark, data_dir)

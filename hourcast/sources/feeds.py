@@ -79,8 +79,10 @@ def parsed_documents(payloads: DataFrame) -> DataFrame:
 
 def entries_of(docs: DataFrame) -> DataFrame:
     """Entry rows of :func:`parsed_documents` output (rejected documents give none)."""
-    kept = docs.where(~F.col("rejected"))
-    entries = kept.select("seq", "source", "fetched_at_utc", F.posexplode("_items").alias("pos", "_e"))
+    # Rejected documents have no items. A filter on documents would move below the parse and repeat it,
+    # so documents without entries leave after the outer explode.
+    exploded = docs.select("seq", "source", "fetched_at_utc", F.posexplode_outer("_items").alias("pos", "_e"))
+    entries = exploded.where(F.col("pos").isNotNull())
     return entries.select(
         "seq",
         "source",

@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +24,6 @@ from hourcast.operators.merge import keep_last
 from hourcast.schemas import RUN_LOG
 from hourcast.session import path_exists, remove_own_folder
 
-# Above this many touched dates the partition filter is a semi join instead of a literal list.
-MAX_LITERAL_DATES = 10_000
-
 
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` with ``df``; an empty batch leaves an empty table with its schema."""
@@ -55,6 +53,14 @@ def append_log(df: DataFrame, path: str, columns: Sequence[str], ts_col: str = "
     return True
 
 
+def write_dates(df: DataFrame, path: str, sort_within: Sequence[str] | None = None) -> None:
+    """Replace the ``date`` partitions that ``df`` has rows for; large dates are written by several tasks."""
+    rows = df.hint("rebalance", F.col("date"))
+    if sort_within:
+        rows = rows.sortWithinPartitions("date", *sort_within)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+
+
 def upsert_partitioned(
     batch: DataFrame,
     path: str,
@@ -65,45 +71,30 @@ def upsert_partitioned(
 ) -> DataFrame:
     """Merge ``batch`` into the date-partitioned table at ``path``; the greatest ``order`` wins per key.
 
-    Only the dates the batch touches are read and rewritten. Replaying a batch
-    changes nothing. Returns the batch with its ``date`` column.
+    Only the dates the batch touches are read and rewritten; a table that does
+    not exist yet is written once. Replaying a batch changes nothing. Returns the
+    batch with its ``date`` column.
     """
     spark = batch.sparkSession
     cols = [c for c in batch.columns if c != "date"]
-    staged = batch.select(*cols, utc_date(ts_col).alias("date"))
-    if staged.isEmpty():
-        return staged
-    touched = staged.select("date").distinct()
-    dates = touched.limit(MAX_LITERAL_DATES + 1).collect()
-    if path_exists(spark, path):
+    staged = batch.select(*cols, utc_date(ts_col).alias("date")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if staged.isEmpty():
+            return staged
+        if not path_exists(spark, path):
+            write_dates(keep_last(staged, [*keys], order), path, sort_within)
+            return staged
+        touched = staged.select(F.col("date").alias("_touched")).distinct()
         existing = spark.read.parquet(path).select(*cols, "date")
-        values = [r["date"] for r in dates]
-        if len(values) <= MAX_LITERAL_DATES:
-            non_null = [v for v in values if v is not None]
-            cond = F.col("date").isin(non_null) if non_null else F.lit(False)
-            if any(v is None for v in values):
-                cond = cond | F.col("date").isNull()
-            existing = existing.where(cond)
-        else:
-            existing = existing.join(touched, existing["date"].eqNullSafe(touched["date"]), "left_semi")
+        existing = existing.join(touched, existing["date"].eqNullSafe(touched["_touched"]), "left_semi")
         merged = keep_last(existing.unionByName(staged), [*keys], order)
-    else:
-        merged = keep_last(staged, [*keys], order)
-    stage_dir = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    writer = merged.repartition("date")
-    if sort_within:
-        writer = writer.sortWithinPartitions("date", *sort_within)
-    writer.write.mode("overwrite").partitionBy("date").parquet(stage_dir)
-    (
-        spark.read.parquet(stage_dir)
-        .select(*cols, "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
-    remove_own_folder(spark, stage_dir)
-    return staged
+        stage_dir = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+        write_dates(merged, stage_dir)
+        write_dates(spark.read.parquet(stage_dir).select(*cols, "date"), path, sort_within)
+        remove_own_folder(spark, stage_dir)
+        return staged
+    finally:
+        staged.unpersist()
 
 
 def append_run_record(spark: SparkSession, path: str, stage: str, ok: bool | None, **fields) -> None:

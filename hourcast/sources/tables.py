@@ -35,9 +35,3 @@ def collect_small(df: DataFrame, max_rows: int, what: str) -> list:
         raise ValueError(f"{what} has more than {max_rows} rows; it is not a small dimension table")
     return rows
 
-
-def require_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Prove that ``df`` has at most ``max_rows`` rows (counting a bounded prefix) and return it."""
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is not a small dimension table")
-    return df

@@ -3,9 +3,9 @@
 Each stream reads landed rows from files, and every micro-batch is merged into
 stored tables with ``foreachBatch``. The merges are keyed and idempotent: a
 replayed micro-batch (``foreachBatch`` is at-least-once) rewrites the same
-partitions with the same rows, and a restart resumes from the checkpoint. The
-reference behaviour has no lateness limit, so no watermark is used: a late
-row always replaces older rows of its key, as the batch jobs do.
+partitions with the same rows, and a restart resumes from the checkpoint. No
+watermark is used: a late row always replaces older rows of its key, as the
+batch jobs do.
 """
 
 from __future__ import annotations
@@ -20,10 +20,19 @@ from hourcast.operators import market, merge
 from hourcast.operators import model as mdl
 from hourcast.plans.news import INGESTED_COLUMNS, ingest_news_rows
 from hourcast.plans.store import Store
-from hourcast.schemas import FORECAST_COLUMNS, FORECAST_KEYS, MARKET, MARKET_COLUMNS, PAYLOAD
+from hourcast.schemas import FORECAST_COLUMNS, FORECAST_KEYS, INGESTED_NEWS, MARKET, MARKET_COLUMNS, PAYLOAD
 from hourcast.session import path_exists
-from hourcast.sources.sinks import upsert_partitioned
-
+from hourcast.sources.sinks import upsert_partitioned, write_dates
+
+LATEST_FORECASTS = T.StructType(
+    [
+        T.StructField("ts_utc", T.TimestampType()),
+        T.StructField("crypto", T.StringType()),
+        T.StructField("yhat", T.DoubleType()),
+        T.StructField("yhat_type", T.StringType()),
+        T.StructField("model_name", T.StringType()),
+    ]
+)
 # Bars needed to compute the newest bar's features (24-bar frames plus one lag).
 STATE_BARS = 25
 
@@ -49,23 +58,29 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _write_dates(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+def stored_bars(spark: SparkSession, store: Store) -> DataFrame:
+    """The bars kept by the streams; rows without a time only mark refreshed dates."""
+    path = store.path("hourly_bars")
+    if not path_exists(spark, path):
+        return market.hourly_bars(spark.createDataFrame([], MARKET))
+    return spark.read.parquet(path).where(F.col("ts_utc").isNotNull()).drop("date")
 
 
 def merge_market_batch(batch: DataFrame, store: Store) -> DataFrame:
-    """Upsert one micro-batch into the market history and refresh the bars of the touched dates."""
+    """Upsert one micro-batch into the market history and refresh the bars of the touched dates.
+
+    Each touched date also gets a row that only marks it, so that its partition is
+    replaced even when a later landing has removed its last bar.
+    """
     spark = batch.sparkSession
     rows = merge.upsert_market(batch.select(*MARKET_COLUMNS))
     staged = upsert_partitioned(rows, store.market_history, ["ts_utc", "crypto"])
-    dates = [r["date"] for r in staged.select("date").distinct().collect()]
-    if not dates:
+    if not path_exists(spark, store.market_history):
         return staged
-    hist = spark.read.parquet(store.market_history)
-    non_null = [d for d in dates if d is not None]
-    touched = hist.where(F.col("date").isin(non_null)) if non_null else hist.limit(0)
-    bars = market.hourly_bars(touched.select(*MARKET_COLUMNS)).withColumn("date", utc_date("ts_utc"))
-    _write_dates(bars, store.path("hourly_bars"))
+    touched = staged.where(F.col("date").isNotNull()).select("date").distinct()
+    history = spark.read.parquet(store.market_history).join(touched, "date", "left_semi")
+    bars = market.hourly_bars(history.select(*MARKET_COLUMNS)).withColumn("date", utc_date("ts_utc"))
+    write_dates(bars.unionByName(touched, allowMissingColumns=True), store.path("hourly_bars"))
     return staged
 
 
@@ -75,7 +90,7 @@ def stream_hourly_bars_job(spark: SparkSession, source: str, store: Store, check
     stream = file_stream(spark, source, MARKET, max_files)
     _run(stream, lambda df, _id: merge_market_batch(df, store), checkpoint)
     cols = ["crypto", "ts_utc", "price_usd", "mktcap_usd", "volume_24h_usd", "seq"]
-    return spark.read.parquet(store.path("hourly_bars")).select(*cols)
+    return stored_bars(spark, store).select(*cols)
 
 
 def news_batch(batch: DataFrame, batch_id: int, store: Store, stored_news: DataFrame,
@@ -91,10 +106,10 @@ def news_batch(batch: DataFrame, batch_id: int, store: Store, stored_news: DataF
     seen_path, out_path = store.path("news_documents"), store.news_history
     known = stored_news.where(F.col("link").isNotNull()).select("link")
     if path_exists(spark, seen_path):
-        earlier = spark.read.parquet(seen_path).where(F.col("batch_id") != batch_id)
+        earlier = spark.read.schema("seq long, batch_id long").parquet(seen_path).where(F.col("batch_id") != batch_id)
         docs = docs.join(earlier.select("seq"), "seq", "left_anti")
     if path_exists(spark, out_path):
-        emitted = spark.read.parquet(out_path).where(F.col("batch_id") != batch_id).select("link")
+        emitted = spark.read.schema("link string, batch_id long").parquet(out_path).where(F.col("batch_id") != batch_id).select("link")
         known = known.unionByName(emitted)
     rows = ingest_news_rows(docs, known, rules, lexicon).select(*INGESTED_COLUMNS)
     writer = dict(partitionOverwriteMode="dynamic")
@@ -115,8 +130,8 @@ def stream_news_job(spark: SparkSession, source: str, stored_news: DataFrame, ru
     stream = file_stream(spark, source, PAYLOAD, max_files)
     _run(stream, lambda df, bid: news_batch(df, bid, store, stored, rules, lexicon), checkpoint)
     if not path_exists(spark, store.news_history):
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in INGESTED_COLUMNS))
-    return spark.read.parquet(store.news_history).select(*INGESTED_COLUMNS)
+        return spark.createDataFrame([], INGESTED_NEWS)
+    return spark.read.schema(INGESTED_NEWS).parquet(store.news_history)
 
 
 def forecast_batch(batch: DataFrame, batch_id: int, store: Store, model) -> None:
@@ -124,16 +139,15 @@ def forecast_batch(batch: DataFrame, batch_id: int, store: Store, model) -> None
     spark = batch.sparkSession
     merge_market_batch(batch, store)
     touched = batch.select(clean_symbol("crypto").alias("crypto")).where(F.col("crypto").isNotNull()).distinct()
-    bars = spark.read.parquet(store.path("hourly_bars")).join(touched, "crypto", "left_semi")
+    bars = stored_bars(spark, store).join(touched, "crypto", "left_semi")
     w = Window.partitionBy("crypto").orderBy(F.col("ts_utc").desc())
     recent = bars.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= STATE_BARS).drop("_rn")
     rows = feat.feature_history(recent)
     newest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    scored = mdl.score_model(newest, model)
-    if scored.isEmpty():
-        return
-    scored = scored.persist()
-    scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("crypto").parquet(
+    scored = mdl.score_model(newest, model).persist()
+    # Touched assets without a bar get a row without a time, which replaces their old forecast.
+    latest = touched.join(scored, "crypto", "left").select(*[f.name for f in LATEST_FORECASTS.fields])
+    latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("crypto").parquet(
         store.predictions_latest
     )
     seq = F.lit(int(batch.agg(F.max("seq")).first()[0] or 0)).cast("bigint")
@@ -147,4 +161,7 @@ def stream_forecasts_job(spark: SparkSession, source: str, model, store: Store,
     """Update features and forecasts as market rows land; returns the latest forecast per asset."""
     stream = file_stream(spark, source, MARKET, max_files)
     _run(stream, lambda df, bid: forecast_batch(df, bid, store, model), checkpoint)
-    return spark.read.parquet(store.predictions_latest).select("ts_utc", "crypto", "yhat", "yhat_type", "model_name")
+    if not path_exists(spark, store.predictions_latest):
+        return spark.createDataFrame([], LATEST_FORECASTS)
+    latest = spark.read.schema(LATEST_FORECASTS).parquet(store.predictions_latest)
+    return latest.where(F.col("ts_utc").isNotNull()).select(*[f.name for f in LATEST_FORECASTS.fields])

@@ -41,4 +41,4 @@ def odd_dir(data_root):
 def scratch(spark):
     from hourcast.session import new_run_dir
 
-    return new_run_dir(spark, "test")
+    return new_run_dir(spark, "test").removeprefix("file:")

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hourcast import functions as H
-from hourcast.operators.news import tag_expression
+from hourcast.operators.news import tag_asset
 
 
 def _one(spark, values, ddl, expr):
@@ -66,7 +66,16 @@ def test_tag_asset_rule_order_and_word_edges(spark):
          (3, "BNB", "bnb"), (3, "BNB", "binance"), (3, "BNB", "binance coin"), (3, "BNB", "bnb chain")],
         "priority int, crypto string, keyword string",
     )
-    texts = ["ETH beats Bitcoin", "Binance news", "Ethernet", "ébtc", "btc_usd", "BTC/USD", "", "bnb-chain"]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(tag_expression(rules, F.col("t"))).collect()]
-    assert got == ["BTC", "BNB", "ALL", "ALL", "ALL", "BTC", "ALL", "BNB"]
+    texts = ["ETH beats Bitcoin", "Binance news", "Ethernet", "ébtc", "btc_usd", "BTC/USD", "", "bnb-chain", "binance\\Ecoin"]
+    df = spark.createDataFrame([(1, i, t, "") for i, t in enumerate(texts)], "seq long, pos int, title string, summary string")
+    got = {r["pos"]: r["crypto"] for r in tag_asset(df, rules).collect()}
+    assert [got[i] for i in range(len(texts))] == ["BTC", "BNB", "ALL", "ALL", "ALL", "BTC", "ALL", "BNB", "BNB"]
+
+
+def test_tag_asset_takes_any_number_of_rules(spark):
+    rules = [(i, f"T{i}", f"coin{i} chain" if i % 2 else f"$coin{i}") for i in range(6000)] + [(9000, "NONE", None), (9001, "CUR", "$$")]
+    rules = spark.createDataFrame(rules, "priority int, crypto string, keyword string")
+    titles = ["Coin5999 Chain rises", "coin5999 rises", "the $coin10, and coin7 chain", "coin10", "pay $$ now"]
+    df = spark.createDataFrame([(i, 0, t, "") for i, t in enumerate(titles)], "seq long, pos int, title string, summary string")
+    got = {r["seq"]: r["crypto"] for r in tag_asset(df, rules).collect()}
+    assert [got[i] for i in range(5)] == ["T5999", "ALL", "T7", "ALL", "CUR"]

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from hourcast.operators import market, merge
 from hourcast.plans.news import ingest_news_rows
 from hourcast.plans.store import Store
+from hourcast.schemas import INGESTED_NEWS, PAYLOAD
 from hourcast.sources.tables import Tables
 from hourcast.streaming import jobs
+from tests.helpers import market_rows, ts
 
+MODEL = "ridge_hourly_v1"
 BAR_COLS = ["crypto", "ts_utc", "price_usd", "mktcap_usd", "volume_24h_usd", "seq"]
 
 
@@ -102,3 +105,44 @@ def test_stream_forecasts_equal_scoring_the_last_feature_rows(spark, sf001, scra
     assert set(a) == set(b)
     for k in a:
         assert a[k]["ts_utc"] == b[k]["ts_utc"] and abs(a[k]["yhat"] - b[k]["yhat"]) <= 1e-9 * (1 + abs(b[k]["yhat"]))
+
+
+def test_streams_drop_bars_and_forecasts_that_a_later_landing_removes(spark, sf001, scratch):
+    from hourcast.sources.models import load_model
+
+    model = load_model(Tables(spark, sf001).model_store, MODEL)
+    store, landing = Store(f"{scratch}/store"), f"{scratch}/landing"
+    _land(market_rows(spark, [(1, ts(0), "A", None)]), landing)
+    assert jobs.stream_forecasts_job(spark, landing, model, store, f"{scratch}/ckpt").count() == 0
+    _land(market_rows(spark, [(2, ts(0), "A", 1.0), (3, ts(0, day=2), "B", 2.0)]), landing)
+    got = jobs.stream_forecasts_job(spark, landing, model, store, f"{scratch}/ckpt")
+    assert sorted(r["crypto"] for r in got.collect()) == ["A", "B"]
+    _land(market_rows(spark, [(4, ts(0), "A", None)]), landing)
+    got = jobs.stream_forecasts_job(spark, landing, model, store, f"{scratch}/ckpt")
+    assert [r["crypto"] for r in got.collect()] == ["B"]
+    assert [r["crypto"] for r in jobs.stored_bars(spark, store).collect()] == ["B"]
+
+
+def test_stream_of_known_news_gives_an_empty_typed_table(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    # A made-up feed document whose only story is stored already.
+    body = "<rss><channel><item><title>Old</title><link>http://x/1</link></item></channel></rss>"
+    feed = spark.createDataFrame([(1, "desk", "k", ts(0), body)], PAYLOAD)
+    _land(feed, f"{scratch}/feeds")
+    known = spark.createDataFrame([("http://x/1",)], "link string")
+    got = jobs.stream_news_job(spark, f"{scratch}/feeds", known, t.keyword_rules, t.lexicon, Store(f"{scratch}/s"), f"{scratch}/c")
+    assert got.count() == 0 and got.schema == INGESTED_NEWS
+
+
+def test_a_forecast_that_lands_later_replaces_a_job_forecast(spark, sf001, scratch):
+    from hourcast.plans.model import next_seq, seed_prediction_history
+    from hourcast.schemas import FORECASTS
+
+    store = Store(f"{scratch}/store")
+    assert next_seq(spark, store) == 1
+    row = (ts(0), "A", 0.1, "return", "m")
+    for seq, yhat in ((50, 0.1), (None, 0.2), (60, 0.3)):
+        seq = seq or next_seq(spark, store)
+        values = {"seq": seq, "ts_utc": row[0], "crypto": "A", "yhat": yhat, "yhat_type": "return", "model_name": "m"}
+        seed_prediction_history(spark.createDataFrame([tuple(values[f.name] for f in FORECASTS.fields)], FORECASTS), store)
+        assert [r["yhat"] for r in spark.read.parquet(store.predictions_history).collect()] == [yhat]

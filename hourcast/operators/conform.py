@@ -43,6 +43,14 @@ def resolve_columns(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(renames) if renames else df
 
 
+def resolve_price(df: DataFrame) -> DataFrame:
+    """A market table with its price in ``price_usd``, taken from the first price column it has."""
+    found = pick_first_column(df, PRICE_CANDIDATES)
+    if found in (None, "price_usd"):
+        return df
+    return df.drop("price_usd").withColumnRenamed(found, "price_usd")
+
+
 def parse_time(c) -> F.Column:
     """Timestamp from a timestamp or from ISO text with 'Z' or an offset; bad text gives null."""
     return F.try_to_timestamp(F.regexp_replace(c.cast("string"), "Z$", "+00:00"))

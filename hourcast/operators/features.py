@@ -73,11 +73,14 @@ def feature_history(bars: DataFrame) -> DataFrame:
     return out.select(*FEATURE_COLUMNS)
 
 
+def with_forward_label(features: DataFrame) -> DataFrame:
+    """Add return_1h_ahead, the next bar's return_1h (null for an asset's last bar)."""
+    return features.withColumn("return_1h_ahead", F.lead("return_1h").over(_by_asset()))
+
+
 def forward_label(features: DataFrame) -> DataFrame:
-    """return_1h_ahead: the next bar's return_1h (null for an asset's last bar)."""
-    return features.select(
-        "crypto", "ts_utc", "return_1h", F.lead("return_1h").over(_by_asset()).alias("return_1h_ahead")
-    )
+    """The forward label of each bar beside the return it is taken from."""
+    return with_forward_label(features).select("crypto", "ts_utc", "return_1h", "return_1h_ahead")
 
 
 def rows_asof(features: DataFrame, cutoffs: DataFrame, cutoff_col: str = "cutoff") -> DataFrame:

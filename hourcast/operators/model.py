@@ -34,14 +34,13 @@ class MissingFeatures(ValueError):
     """A model names feature columns that the table lacks."""
 
 
-def training_set(features: DataFrame, labels: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
+def training_set(labelled: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
     """Complete rows of the five features and the next-bar label, pooled over assets.
 
     Raises :class:`TooFewRows` when fewer than ``min_rows`` remain.
     """
-    joined = features.join(labels.select("crypto", "ts_utc", MODEL_TARGET), ["crypto", "ts_utc"])
     cols = ["ts_utc", "crypto", *MODEL_FEATURES, MODEL_TARGET]
-    rows = joined.select(*cols).dropna(subset=[*MODEL_FEATURES, MODEL_TARGET])
+    rows = labelled.select(*cols).dropna(subset=[*MODEL_FEATURES, MODEL_TARGET])
     n = rows.count()
     if n < min_rows:
         raise TooFewRows(f"training set has {n} rows, at least {min_rows} are needed")

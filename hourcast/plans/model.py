@@ -23,7 +23,7 @@ COLDSTART_MODEL = "hourly_ridge_coldstart_v1"
 
 def training_rows(feature_rows: DataFrame) -> DataFrame:
     """Complete training rows (five features and the label); fails under 60 rows."""
-    return mdl.training_set(feature_rows, features.forward_label(feature_rows))
+    return mdl.training_set(features.with_forward_label(feature_rows))
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +72,7 @@ def train_model_from(feature_rows: DataFrame, name: str, run_ts: dt.datetime | N
     model is never refitted on test rows.
     """
     spark = feature_rows.sparkSession
-    complete = feature_rows.join(
-        features.forward_label(feature_rows).select("crypto", "ts_utc", MODEL_TARGET), ["crypto", "ts_utc"]
-    ).dropna(subset=[*MODEL_FEATURES, MODEL_TARGET])
+    complete = features.with_forward_label(feature_rows).dropna(subset=[*MODEL_FEATURES, MODEL_TARGET])
     split = mdl.split_train_test(complete.select("crypto", "ts_utc", *MODEL_FEATURES, MODEL_TARGET))
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -162,3 +162,12 @@ def test_asof_uses_last_bar_not_after_cutoff(spark):
     cutoffs = features.newest_observation_hours(snapshot_rows)
     got = rows_of(features.rows_asof(features.feature_history(bars), cutoffs))
     assert [r["ts_utc"] for r in got] == [ts(2)]
+
+
+def test_price_comes_from_the_first_known_column(spark):
+    from hourcast.operators.conform import resolve_price
+
+    df = spark.createDataFrame([(1.0, 2.0, "A")], "price_usd double, close double, crypto string")
+    assert resolve_price(df).first().asDict() == {"price_usd": 2.0, "crypto": "A"}
+    assert resolve_price(df.drop("close")).columns == ["price_usd", "crypto"]
+    assert resolve_price(df.select("crypto")).columns == ["crypto"]

@@ -3,6 +3,7 @@
 from hourcast.functions.columns import (
     WHITE_SPACE,
     clean_symbol,
+    direction_hit,
     direction_label,
     finite_or_zero,
     iso_utc_text,
@@ -15,4 +16,5 @@ from hourcast.functions.columns import (
     stable_id,
     utc_date,
     utc_hour,
+    utc_week,
 )

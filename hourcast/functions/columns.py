@@ -65,6 +65,13 @@ def utc_date(c) -> Column:
     return F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
 
 
+def utc_week(c) -> Column:
+    """Start of the week of a timestamp: Monday, 00:00 UTC."""
+    secs = F.unix_seconds(_col(c))
+    # The epoch began on a Thursday, four days before a Monday.
+    return F.timestamp_seconds(secs - F.pmod(secs - F.lit(4 * 86400), F.lit(7 * 86400)))
+
+
 def iso_utc_text(c) -> Column:
     """Render a timestamp as yyyy-MM-ddTHH:mm:ssZ in UTC, dropping fractions."""
     secs = F.unix_seconds(_col(c))
@@ -109,6 +116,12 @@ def signal_strength(yhat, vol) -> Column:
     )
 
 
+def direction_hit(yhat, actual) -> Column:
+    """True if forecast and outcome are both above or both below 0; null when either is null."""
+    y, a = _col(yhat), _col(actual)
+    return F.when(y.isNotNull() & a.isNotNull(), ((y > 0) & (a > 0)) | ((y < 0) & (a < 0)))
+
+
 def sentiment_bucket(score) -> Column:
     """Five-level tone label; the first rule that holds wins."""
     s = nan_to_null(score)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.functions import direction_label, signal_strength
+from hourcast.functions import direction_hit, direction_label, signal_strength
 
 EVAL_COLUMNS = [
     "ts_utc",
@@ -27,22 +27,25 @@ def join_actuals(predictions: DataFrame, realized: DataFrame) -> DataFrame:
     )
 
 
-def forecast_errors(joined: DataFrame) -> DataFrame:
-    """error = yhat - actual; a hit needs both strictly positive or both strictly negative."""
-    y, a = F.col("yhat"), F.col("actual_1h_ahead")
-    rows = joined.where(y.isNotNull() & a.isNotNull())
-    return rows.select(
+def with_errors(joined: DataFrame) -> DataFrame:
+    """Add ``error``, yhat - actual, and ``direction_hit``; both null without a forecast or an outcome."""
+    return joined.select(
         "ts_utc",
         "crypto",
         "model_name",
         "yhat_type",
         "yhat",
         "actual_1h_ahead",
-        (y - a).alias("error"),
-        (((y > 0) & (a > 0)) | ((y < 0) & (a < 0))).alias("direction_hit"),
+        (F.col("yhat") - F.col("actual_1h_ahead")).alias("error"),
+        direction_hit("yhat", "actual_1h_ahead").alias("direction_hit"),
     )
 
 
+def forecast_errors(joined: DataFrame) -> DataFrame:
+    """Errors and hits of the forecasts that have both a value and an outcome."""
+    return with_errors(joined.where("yhat IS NOT NULL AND actual_1h_ahead IS NOT NULL"))
+
+
 def forecast_window(joined: DataFrame, hours: int = 72) -> DataFrame:
     """Rows with ts_utc >= (the asset's newest forecast time) - hours, evaluated or not."""
     rows = joined.where(F.col("ts_utc").isNotNull() & F.col("crypto").isNotNull())
@@ -66,14 +69,11 @@ def track_record(joined: DataFrame, hours: int = 72, by: tuple[str, ...] = ("cry
     """
     window = forecast_window(joined, hours)
     err = F.abs(F.col("yhat") - F.col("actual_1h_ahead"))
-    hit = ((F.col("yhat") > 0) & (F.col("actual_1h_ahead") > 0)) | (
-        (F.col("yhat") < 0) & (F.col("actual_1h_ahead") < 0)
-    )
     ok = F.col("yhat").isNotNull() & F.col("actual_1h_ahead").isNotNull()
     return window.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_in_window"),
         F.count_if(ok).alias("n_evaluated"),
-        F.avg(F.when(ok, hit.cast("double"))).alias("hit_rate"),
+        F.avg(direction_hit("yhat", "actual_1h_ahead").cast("double")).alias("hit_rate"),
         F.avg(F.when(ok, err)).alias("mae"),
     )
 

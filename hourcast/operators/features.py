@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.functions import simple_return
+from hourcast.functions import clean_symbol, nan_to_null, simple_return, utc_hour
 from hourcast.schemas import FEATURE_COLUMNS
 
 
@@ -99,9 +99,42 @@ def rows_asof(features: DataFrame, cutoffs: DataFrame, cutoff_col: str = "cutoff
 
 def newest_observation_hours(rows: DataFrame) -> DataFrame:
     """Per clean asset, the hour of its latest-landed (greatest seq) observation."""
-    from hourcast.functions import clean_symbol, utc_hour
-
     clean = rows.select("seq", "ts_utc", clean_symbol("crypto").alias("crypto")).where(
         F.col("ts_utc").isNotNull() & F.col("crypto").isNotNull()
     )
     return clean.groupBy("crypto").agg(utc_hour(F.max_by("ts_utc", "seq")).alias("cutoff"))
+
+
+def with_news_tone(features: DataFrame, news: DataFrame, hours: int = 24) -> DataFrame:
+    """Add ``n_news`` and ``news_tone``, count and mean score of the news in the ``hours`` up to each bar.
+
+    News count for the bars of their asset, untagged (ALL) news for every bar;
+    rows without a time, tag or score do not count. Scores are summed per tag
+    and hour before they spread over the bars they belong to, so what is joined
+    to the bars is bounded by the clock and not by the amount of news.
+    """
+    # The first bar that an item belongs to is the one at its own time or the next full hour.
+    first_bar = utc_hour(F.col("ts_utc") + F.expr("INTERVAL '3599.999999' SECOND"))
+    per_hour = (
+        news.select(clean_symbol("crypto").alias("crypto"), first_bar.alias("bar"), nan_to_null("sentiment").alias("score"))
+        .where("crypto IS NOT NULL AND bar IS NOT NULL AND score IS NOT NULL")
+        .groupBy("crypto", "bar")
+        .agg(F.count("score").alias("n"), F.sum("score").alias("total"))
+    )
+    last_bar = F.col("bar") + F.expr(f"INTERVAL {int(hours) - 1} HOURS")
+    tone = (
+        per_hour.select("crypto", "n", "total", F.explode(F.sequence("bar", last_bar, F.expr("INTERVAL 1 HOUR"))).alias("ts_utc"))
+        .groupBy("crypto", "ts_utc")
+        .agg(F.struct(F.sum("n").alias("n"), F.sum("total").alias("total")).alias("_tone"))
+    )
+    own = tone.where("crypto <> 'ALL'").withColumnRenamed("_tone", "_own")
+    untagged = tone.where("crypto = 'ALL'").select("ts_utc", F.col("_tone").alias("_all"))
+
+    def both(field: str):
+        return F.coalesce(F.col(f"_own.{field}"), F.lit(0)) + F.coalesce(F.col(f"_all.{field}"), F.lit(0))
+
+    return (
+        features.join(own, ["crypto", "ts_utc"], "left")
+        .join(untagged, "ts_utc", "left")
+        .select(*features.columns, both("n").alias("n_news"), F.try_divide(both("total"), both("n")).alias("news_tone"))
+    )

@@ -63,6 +63,28 @@ def hourly_bars(history: DataFrame) -> DataFrame:
     )
 
 
+def fill_missing_hours(bars: DataFrame, points: DataFrame) -> DataFrame:
+    """Hourly bars, and for asset hours without one the last landed price point; ``filled`` marks these.
+
+    ``points`` has ``seq, pos, crypto, ts, price, mktcap, volume``. Of an hour's
+    priced points the one with the greatest seq, then pos, counts whole.
+    """
+    points = points.withColumn("price", nan_to_null("price")).where("price IS NOT NULL AND ts IS NOT NULL")
+    newest = points.groupBy("crypto", utc_hour("ts").alias("ts_utc")).agg(
+        F.max(F.struct("seq", "pos", "price", "mktcap", "volume")).alias("_p")
+    )
+    added = newest.join(bars.select("crypto", "ts_utc"), ["crypto", "ts_utc"], "left_anti").select(
+        "crypto",
+        "ts_utc",
+        F.col("_p.price").alias("price_usd"),
+        nan_to_null("_p.mktcap").alias("mktcap_usd"),
+        nan_to_null("_p.volume").alias("volume_24h_usd"),
+        F.col("_p.seq").alias("seq"),
+        F.lit(True).alias("filled"),
+    )
+    return bars.withColumn("filled", F.lit(False)).unionByName(added)
+
+
 def latest_per_asset(history: DataFrame) -> DataFrame:
     """The newest whole history row of each asset (greatest ts_utc, then seq)."""
     cols = history.columns
@@ -231,6 +253,7 @@ def percent_changes(series: DataFrame) -> DataFrame:
 __all__ = [
     "MARKET_COLUMNS",
     "clean_prices",
+    "fill_missing_hours",
     "history_coverage",
     "hourly_bars",
     "latest_per_asset",

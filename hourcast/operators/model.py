@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.functions import finite_or_zero, iso_utc_text
+from hourcast.functions import direction_hit, finite_or_zero, iso_utc_text
 from hourcast.schemas import MODEL_FEATURES, MODEL_TARGET
 
 log = logging.getLogger(__name__)
@@ -125,54 +125,87 @@ class Fit:
     n_test: int
 
 
-def fit_split(
-    rows: DataFrame,
-    features: list[str] = MODEL_FEATURES,
-    target: str = MODEL_TARGET,
-    alpha: float = 1.0,
-    test_col: str = "is_test",
-) -> Fit:
-    """Scaler and ridge fitted on the training rows of ``rows`` in one aggregation pass.
+@dataclass
+class Moments:
+    """Row count, means and summed products of deviations of some columns; parts of a table add up."""
+
+    n: int
+    means: np.ndarray
+    products: np.ndarray
+
+    def __add__(self, other: Moments) -> Moments:
+        n = self.n + other.n
+        if not self.n or not other.n:
+            return self if self.n else other
+        apart = other.means - self.means
+        return Moments(
+            n,
+            self.means + apart * (other.n / n),
+            self.products + other.products + np.outer(apart, apart) * (self.n * other.n / n),
+        )
+
+
+def moment_columns(columns: list[str], rows: F.Column | None = None) -> list[F.Column]:
+    """Aggregates that :func:`read_moments` turns into :class:`Moments`, over ``rows`` only if given.
 
     Means, population deviations and co-moments come from Spark's numerically
-    stable streaming aggregates. On standardised features the ridge system is
-    ``(n * corr-like Gram + alpha I) w = n * cov(z, y)`` and the intercept is the
-    training mean of the target, since standardised features have mean 0.
+    stable streaming aggregates.
     """
-    k = len(features)
-    train = ~F.col(test_col)
 
-    def tr(c):
-        return F.when(train, F.col(c))
+    def of(c):
+        return F.col(c) if rows is None else F.when(rows, F.col(c))
 
-    aggs = [
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(train).alias("n_train"),
-        F.count_if(F.col(test_col)).alias("n_test"),
-        F.avg(tr(target)).alias("ybar"),
-    ]
-    aggs += [F.avg(tr(c)).alias(f"m{j}") for j, c in enumerate(features)]
-    aggs += [F.stddev_pop(tr(c)).alias(f"s{j}") for j, c in enumerate(features)]
-    aggs += [F.covar_pop(tr(c), tr(target)).alias(f"cy{j}") for j, c in enumerate(features)]
-    aggs += [
-        F.covar_pop(tr(features[i]), tr(features[j])).alias(f"c{i}_{j}") for i in range(k) for j in range(i + 1, k)
+    k = len(columns)
+    count = F.count(F.lit(1)) if rows is None else F.count_if(rows)
+    return [
+        count.alias("n"),
+        *[F.avg(of(c)).alias(f"m{j}") for j, c in enumerate(columns)],
+        *[F.stddev_pop(of(c)).alias(f"s{j}") for j, c in enumerate(columns)],
+        *[F.covar_pop(of(columns[i]), of(columns[j])).alias(f"c{i}_{j}") for i in range(k) for j in range(i + 1, k)],
     ]
-    r = rows.agg(*aggs).first()
-    n = int(r["n_train"])
-    if n == 0:
-        raise TooFewRows("no training rows")
-    means = [float(r[f"m{j}"]) for j in range(k)]
-    raw_sd = [float(r[f"s{j}"] or 0.0) for j in range(k)]
-    scales = [sd if sd != 0.0 else 1.0 for sd in raw_sd]
-    gram = np.zeros((k, k))
+
+
+def read_moments(row, k: int) -> Moments:
+    """The moments of ``k`` columns from one row of :func:`moment_columns`."""
+    n = int(row["n"])
+    products = np.zeros((k, k))
     for i in range(k):
-        gram[i, i] = n * raw_sd[i] ** 2 / scales[i] ** 2
+        products[i, i] = n * float(row[f"s{i}"] or 0.0) ** 2
         for j in range(i + 1, k):
-            gram[i, j] = gram[j, i] = n * float(r[f"c{i}_{j}"] or 0.0) / (scales[i] * scales[j])
-    rhs = np.array([n * float(r[f"cy{j}"] or 0.0) / scales[j] for j in range(k)])
-    w = np.linalg.solve(gram + alpha * np.eye(k), rhs)
-    scaler = Scaler(list(features), means, scales)
-    return Fit(scaler, Ridge(float(r["ybar"]), [float(x) for x in w]), int(r["n_rows"]), n, int(r["n_test"]))
+            products[i, j] = products[j, i] = n * float(row[f"c{i}_{j}"] or 0.0)
+    return Moments(n, np.array([float(row[f"m{j}"] or 0.0) for j in range(k)]), products)
+
+
+def fit_moments(moments: Moments, features: list[str], alpha: float = 1.0) -> tuple[Scaler, Ridge]:
+    """Scaler and ridge from the moments of ``features`` and, last, the target.
+
+    On standardised features the ridge system is ``(Gram + alpha I) w = z'y``,
+    and the intercept is the mean of the target, since they have mean 0.
+    """
+    k = len(features)
+    deviations = np.sqrt(np.diag(moments.products)[:k] / moments.n)
+    scales = np.where(deviations == 0.0, 1.0, deviations)
+    gram = moments.products[:k, :k] / np.outer(scales, scales)
+    w = np.linalg.solve(gram + alpha * np.eye(k), moments.products[:k, k] / scales)
+    scaler = Scaler(list(features), moments.means[:k].tolist(), scales.tolist())
+    return scaler, Ridge(float(moments.means[k]), w.tolist())
+
+
+def fit_split(
+    rows: DataFrame,
+    features: list[str] = MODEL_FEATURES,
+    target: str = MODEL_TARGET,
+    alpha: float = 1.0,
+    test_col: str = "is_test",
+) -> Fit:
+    """Scaler and ridge fitted on the training rows of ``rows`` in one aggregation pass."""
+    columns = [*features, target]
+    r = rows.agg(F.count(F.lit(1)).alias("n_rows"), *moment_columns(columns, ~F.col(test_col))).first()
+    moments = read_moments(r, len(columns))
+    if not moments.n:
+        raise TooFewRows("no training rows")
+    scaler, ridge = fit_moments(moments, features, alpha)
+    return Fit(scaler, ridge, int(r["n_rows"]), moments.n, int(r["n_rows"]) - moments.n)
 
 
 def ridge_table(spark, scaler: Scaler, ridge: Ridge) -> DataFrame:
@@ -188,24 +221,32 @@ def ridge_prediction(scaler: Scaler, ridge: Ridge) -> F.Column:
     return expr
 
 
-def regression_metrics(test: DataFrame, scaler: Scaler, ridge: Ridge, n_train: int, target: str = MODEL_TARGET) -> DataFrame:
-    """MAE, RMSE and R^2 (against the population variance of the test targets) on test rows."""
-    resid = F.col(target) - ridge_prediction(scaler, ridge)
+def holdout_metrics(test: DataFrame, scaler: Scaler, ridge: Ridge, n_train: int, target: str = MODEL_TARGET) -> DataFrame:
+    """MAE, RMSE, R^2 (against the population variance of the test targets) and hit rate on test rows."""
+    forecast = ridge_prediction(scaler, ridge)
+    resid = F.col(target) - forecast
     m = test.agg(
         F.avg(F.abs(resid)).alias("mae"),
         F.avg(resid * resid).alias("_mse"),
         F.var_pop(target).alias("_var"),
+        F.avg(direction_hit(forecast, target).cast("double")).alias("hit_rate"),
         F.count(F.lit(1)).alias("n_test"),
     )
     return m.select(
         "mae",
         F.sqrt("_mse").alias("rmse"),
         (F.lit(1.0) - F.try_divide(F.col("_mse"), F.col("_var"))).alias("r2"),
+        "hit_rate",
         F.lit(n_train).cast("bigint").alias("n_train"),
         F.col("n_test").cast("bigint"),
     )
 
 
+def regression_metrics(test: DataFrame, scaler: Scaler, ridge: Ridge, n_train: int, target: str = MODEL_TARGET) -> DataFrame:
+    """MAE, RMSE, R^2 and row counts on test rows."""
+    return holdout_metrics(test, scaler, ridge, n_train, target).drop("hit_rate")
+
+
 # ---------------------------------------------------------------- scoring
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.operators import features
+from hourcast.operators import features, merge
 from hourcast.plans.common import bars, feature_table, tables
 from hourcast.sources.payloads import decode_quotes
 from hourcast.sources.sinks import write_snapshot
@@ -31,6 +31,12 @@ def feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(tables(spark, data_dir))
 
 
+def unified_features(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """The feature table with count and mean tone of the news in the ``hours`` up to each bar."""
+    t = tables(spark, data_dir)
+    return features.with_news_tone(feature_table(t), merge.dedupe_news(t.news_log), hours)
+
+
 def forward_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's next-bar return, the training target."""
     return features.forward_label(feature_table(tables(spark, data_dir)))

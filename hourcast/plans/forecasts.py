@@ -7,9 +7,25 @@ from pyspark.sql import functions as F
 
 from hourcast.functions import direction_label, signal_strength
 from hourcast.operators import evaluation, market, merge, reports
-from hourcast.plans.common import PRICE_INPUTS, assets, feature_table, history, joined_actuals, predictions, recent_actuals, recent_history, tables
+from hourcast.operators.conform import resolve_price
+from hourcast.operators.features import feature_history
+from hourcast.operators.model import score_model
+from hourcast.plans.common import (
+    BAR_INPUTS,
+    PRICE_INPUTS,
+    assets,
+    feature_table,
+    history,
+    joined_actuals,
+    predictions,
+    recent_actuals,
+    recent_history,
+    tables,
+)
+from hourcast.plans.features import latest_features_from, quote_snapshot
 from hourcast.plans.store import run_store
 from hourcast.schemas import FORECAST_KEYS
+from hourcast.sources.models import load_model
 
 
 def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +48,29 @@ def evaluate_forecasts(spark: SparkSession, data_dir: str, hours: int = 72) -> D
     return evaluation.evaluate_forecasts(recent_actuals(tables(spark, data_dir), hours), hours)
 
 
+def evaluate_store(
+    market_rows: DataFrame,
+    forecasts: DataFrame,
+    quote_payloads: DataFrame,
+    symbols: DataFrame,
+    models: DataFrame,
+    model_name: str = "ridge_hourly_v1",
+) -> DataFrame:
+    """Every forecast of a store with its outcome and error, null where none is known yet.
+
+    The price may have any of its usual column names. A store without a forecast
+    history is judged by the latest forecasts of the named model.
+    """
+    prices = merge.upsert_market(resolve_price(market_rows), BAR_INPUTS)
+    if forecasts.isEmpty():
+        rows = feature_history(market.hourly_bars(prices))
+        latest = latest_features_from(rows, quote_snapshot(quote_payloads, symbols))
+        made = score_model(latest, load_model(models, model_name))
+    else:
+        made = merge.upsert_predictions(forecasts)
+    return evaluation.with_errors(evaluation.join_actuals(made, market.realized_returns(prices)))
+
+
 def track_record(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Per asset hit rate, mean absolute error and counts in the trailing window."""
     return evaluation.track_record(recent_actuals(tables(spark, data_dir), hours), hours)
@@ -68,8 +107,6 @@ def newest_forecast(preds: DataFrame) -> DataFrame:
 
 def asset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed asset: price, return, forecast, direction, strength, features and tone."""
-    from hourcast.plans.features import latest_features_from, quote_snapshot
-
     t = tables(spark, data_dir)
     listed = assets(t).select("crypto")
     snap = market.market_snapshot(recent_history(t, 72, PRICE_INPUTS)).select(
@@ -132,8 +169,6 @@ def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_forecast_cycle(spark: SparkSession, data_dir: str, model_name: str = "ridge_hourly_v1") -> DataFrame:
     """One hourly run: quotes into history, features, forecasts, merged prediction history."""
-    from hourcast.operators.features import feature_history
-    from hourcast.plans.features import latest_features_from, quote_snapshot
     from hourcast.plans.model import predict_latest_job, seed_prediction_history
     from hourcast.plans.payloads import ingest_quotes_job, seed_market_history
     from hourcast.sources.sinks import append_run_record, write_snapshot

@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions import nan_to_null, sentiment_bucket, sentiment_index
+from hourcast.functions import nan_to_null, sentiment_bucket, sentiment_index, utc_date
 from hourcast.operators import merge, news, reports
 from hourcast.operators.sentiment import score_sentiment as score_entries
 from hourcast.plans.common import assets, tables
@@ -16,7 +16,7 @@ from hourcast.plans.store import Store, run_store
 from hourcast.schemas import INGESTED_NEWS
 from hourcast.sources.feeds import parse_feeds as parse_documents
 from hourcast.sources.feeds import entries_of, parsed_documents
-from hourcast.sources.sinks import append_log, append_run_record, write_snapshot
+from hourcast.sources.sinks import append_log, append_run_record, write_dates, write_snapshot
 
 NEWS_CAP = 50
 INGESTED_COLUMNS = [f.name for f in INGESTED_NEWS.fields]
@@ -32,11 +32,16 @@ def fresh_entries(payloads: DataFrame, known_links: DataFrame, cap: int = NEWS_C
     return news.new_links(capped_entries(payloads, cap), known_links)
 
 
-def ingest_rows(entries: DataFrame, rules: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Tag, identify and score new entries into news rows (the summary is not stored)."""
+def ingest_rows(entries: DataFrame, rules: DataFrame, lexicon: DataFrame | None) -> DataFrame:
+    """Tag, identify and score new entries into news rows (the summary is not stored).
+
+    Without a lexicon nothing is scored, and every score is null.
+    """
     tagged = news.with_stable_id(news.tag_asset(entries, rules))
-    scores = score_entries(entries, lexicon)
-    rows = tagged.join(scores, ["seq", "pos"], "left")
+    if lexicon is None:
+        rows = tagged.withColumn("sentiment", F.lit(None).cast("double"))
+    else:
+        rows = tagged.join(score_entries(entries, lexicon), ["seq", "pos"], "left")
     return rows.select(
         "seq",
         "pos",
@@ -101,6 +106,32 @@ def ingest_news_job(
     return latest
 
 
+def archive_news_job(
+    spark: SparkSession, payloads: DataFrame, rules: DataFrame, store: Store, lexicon: DataFrame | None = None
+) -> DataFrame:
+    """Replace the news history with every entry of every landed feed, repeated links included; log the run."""
+    started = time.time()
+    entries = news.normalize_entries(parse_documents(payloads)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = ingest_rows(entries, rules, lexicon).select(*INGESTED_COLUMNS)
+        write_dates(rows.withColumn("date", utc_date("ts_utc")), store.news_history)
+        seen = entries.count()
+    finally:
+        entries.unpersist()
+    archive = spark.read.parquet(store.news_history).select(*INGESTED_COLUMNS)
+    append_run_record(
+        spark,
+        store.run_log,
+        "news",
+        True,
+        news_seen_raw=seen,
+        news_kept=archive.count(),
+        sentiment_enabled=lexicon is not None,
+        elapsed_sec=time.time() - started,
+    )
+    return archive
+
+
 def _stats(docs: DataFrame, capped: DataFrame, fresh: DataFrame) -> DataFrame:
     seen = capped.groupBy("seq").agg(F.count(F.lit(1)).alias("seen"))
     kept = fresh.groupBy("seq").agg(F.count(F.lit(1)).alias("kept"))
@@ -178,6 +209,12 @@ def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_news_job(spark, t.feed_payloads, t.news_log, t.keyword_rules, t.lexicon, store)
 
 
+def archive_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sighting of every news entry, tagged but not scored, written to a fresh archive and read back."""
+    t = tables(spark, data_dir)
+    return archive_news_job(spark, t.feed_payloads, t.keyword_rules, run_store(spark, "archive_news"))
+
+
 def dedupe_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first stored row of each news link; rows without a link all stay."""
     return merge.dedupe_news(tables(spark, data_dir).news_log)

@@ -6,13 +6,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions import clean_symbol
+from hourcast.functions import clean_symbol, utc_date
 from hourcast.operators import market, merge
-from hourcast.plans.common import tables
+from hourcast.plans.common import bars, tables
 from hourcast.plans.store import Store, run_store
 from hourcast.schemas import MARKET_COLUMNS
 from hourcast.sources import payloads as pl
-from hourcast.sources.sinks import append_run_record, upsert_partitioned, write_snapshot
+from hourcast.sources.sinks import append_run_record, upsert_partitioned, write_dates, write_snapshot
 
 BACKFILL_COLUMNS = [c for c in MARKET_COLUMNS if c != "seq"]
 
@@ -55,8 +55,6 @@ def backfill_rows(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
 
 def backfill_history_job(spark: SparkSession, payloads: DataFrame, symbols: DataFrame, store: Store) -> DataFrame:
     """Replace the market history with the backfill and write the newest row per asset as latest."""
-    from hourcast.functions import utc_date
-
     series = backfill_series(payloads, symbols).where(F.col("price_usd").isNotNull())
     stored = series.select(*MARKET_COLUMNS)
     stored.withColumn("date", utc_date("ts_utc")).write.mode("overwrite").partitionBy("date").parquet(
@@ -75,6 +73,17 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select(*BACKFILL_COLUMNS)
 
 
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly history with missing hours filled from all landed charts, written and read back."""
+    t = tables(spark, data_dir)
+    listed = t.symbols.select(F.col("provider_id").alias("key"), clean_symbol("crypto").alias("crypto"))
+    points = pl.align_chart_series(t.chart_payloads).join(listed, "key")
+    repaired = market.fill_missing_hours(bars(t), points)
+    path = run_store(spark, "repair_history").market_history
+    write_dates(repaired.withColumn("date", utc_date("ts_utc")), path)
+    return spark.read.parquet(path).select(*repaired.columns)
+
+
 def seed_market_history(observations: DataFrame, store: Store) -> None:
     """Load existing observations into the store's market history (merged per hour and asset)."""
     rows = observations.select(*MARKET_COLUMNS).withColumn("crypto", clean_symbol("crypto"))

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourcast.functions import clean_symbol, nan_to_null
 from hourcast.operators import backtest, features
 from hourcast.operators import model as mdl
-from hourcast.plans.common import feature_table, tables
+from hourcast.operators.replay import bars_as_of
+from hourcast.plans.common import PRICE_INPUTS, feature_table, tables
 from hourcast.plans.features import unified_features
 from hourcast.schemas import MODEL_FEATURES, MODEL_TARGET
 from hourcast.session import new_run_dir
+from hourcast.sources.models import load_model
+from hourcast.sources.payloads import decode_quotes
 
 NEWS_FEATURE = "news_tone"
 
@@ -36,6 +40,22 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.walk_forward(_kept(rows, "walk_forward"))
 
 
+def replay_forecasts(spark: SparkSession, data_dir: str, model_name: str = "ridge_hourly_v1") -> DataFrame:
+    """The forecasts each landed quote payload would have led to, from the data landed by then."""
+    t = tables(spark, data_dir)
+    quotes = decode_quotes(t.quote_payloads, t.symbols)
+    priced = quotes.withColumn("crypto", clean_symbol("crypto")).where(nan_to_null("price_usd").isNotNull())
+    runs = priced.select(F.col("seq").alias("run"), "crypto", "ts_utc")
+    bars = bars_as_of(t.market_rows.select(*PRICE_INPUTS).union(quotes.select(*PRICE_INPUTS)), runs)
+    # Each run has its own series per asset, so the pair takes the asset's place in the feature windows.
+    series = bars.select(F.struct("run", "crypto").alias("crypto"), "ts_utc", "price_usd")
+    newest = F.max("ts_utc").over(Window.partitionBy("crypto"))
+    latest = features.feature_history(series).withColumn("newest", newest).where("ts_utc = newest").drop("newest")
+    return mdl.score_model(latest, load_model(t.model_store, model_name)).select(
+        F.col("crypto.run").alias("seq"), F.col("crypto.crypto").alias("crypto"), "ts_utc", "yhat", "yhat_type", "model_name"
+    )
+
+
 def sentiment_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out errors of the pooled ridge model with and without news tone as a feature."""
     labelled = features.with_forward_label(unified_features(spark, data_dir))

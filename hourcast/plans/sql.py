@@ -131,6 +131,11 @@ WHERE ts_utc IS NOT NULL AND crypto IS NOT NULL AND price_usd IS NOT NULL""",
     "moving_averages": f"WITH {FEATURES_CTE} SELECT crypto, ts_utc, price_usd, ma_3, ma_6, ma_24 FROM feat",
     "rolling_volatility": f"WITH {FEATURES_CTE} SELECT crypto, ts_utc, vol_6, vol_24 FROM feat",
     "feature_history": f"WITH {FEATURES_CTE} SELECT * FROM feat",
+    "unified_features": f"""WITH {FEATURES_CTE}, {VIEW_CTE}
+SELECT f.*, count(v.sentiment) AS n_news, avg(v.sentiment) AS news_tone
+FROM feat f LEFT JOIN view_all v ON (v.crypto = f.crypto OR v.crypto = 'ALL') AND v.sentiment IS NOT NULL
+  AND v.ts_utc > f.ts_utc - INTERVAL 24 HOUR AND v.ts_utc <= f.ts_utc
+GROUP BY ALL""",
     "forward_label": f"""WITH {FEATURES_CTE}
 SELECT crypto, ts_utc, return_1h, lead(return_1h) OVER (PARTITION BY crypto ORDER BY ts_utc) AS return_1h_ahead FROM feat""",
     "training_set": f"""WITH {FEATURES_CTE},

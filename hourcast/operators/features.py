@@ -14,6 +14,10 @@ from hourcast.functions import clean_symbol, nan_to_null, simple_return, utc_hou
 from hourcast.schemas import FEATURE_COLUMNS
 
 
+# Bars that the longest feature needs: the bar itself and the 24 before it.
+LONGEST_FRAME = 25
+
+
 def _by_asset(order: str = "ts_utc") -> Window:
     return Window.partitionBy("crypto").orderBy(order)
 
@@ -97,6 +101,23 @@ def rows_asof(features: DataFrame, cutoffs: DataFrame, cutoff_col: str = "cutoff
     return picked.select("_w.*").select(*cols)
 
 
+def features_asof(bars: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Per asset, the feature row of its last bar not after its ``cutoff``.
+
+    Features are computed over the last bars only, and ``row_number() <= n``
+    lets Spark cut each input partition to them before the shuffle.
+    """
+    newest_first = Window.partitionBy("crypto").orderBy(F.col("ts_utc").desc())
+    recent = (
+        bars.select("crypto", "ts_utc", "price_usd")
+        .join(cutoffs.select("crypto", "cutoff"), "crypto")
+        .where("ts_utc <= cutoff")
+        .withColumn("_age", F.row_number().over(newest_first))
+        .where(F.col("_age") <= LONGEST_FRAME)
+    )
+    return rows_asof(feature_history(recent), cutoffs)
+
+
 def newest_observation_hours(rows: DataFrame) -> DataFrame:
     """Per clean asset, the hour of its latest-landed (greatest seq) observation."""
     clean = rows.select("seq", "ts_utc", clean_symbol("crypto").alias("crypto")).where(

@@ -40,26 +40,25 @@ def clean_prices(rows: DataFrame) -> DataFrame:
 
 
 def hourly_bars(history: DataFrame) -> DataFrame:
-    """Last observation per asset and UTC hour: greatest ts_utc, then greatest seq.
+    """Last observation per asset and UTC hour; hours without a priced row give no bar.
 
-    Hours without a row give no bar. Input is the merged market history.
+    Input is the merged market history, in which an asset has one row per time,
+    so the greatest time of an hour names one row for all columns.
     """
+    measures = ["price_usd", "mktcap_usd", "volume_24h_usd", "seq"]
     usable = history.where(
         F.col("ts_utc").isNotNull() & F.col("crypto").isNotNull() & nan_to_null("price_usd").isNotNull()
     )
-    bars = usable.groupBy("crypto", utc_hour("ts_utc").alias("ts_utc")).agg(
-        F.max_by(
-            F.struct("price_usd", "mktcap_usd", "volume_24h_usd", "seq"),
-            F.struct("ts_utc", "seq"),
-        ).alias("_b")
+    bars = usable.groupBy("crypto", utc_hour("ts_utc").alias("hour")).agg(
+        *[F.max_by(c, "ts_utc").alias(c) for c in measures]
     )
     return bars.select(
         "crypto",
-        "ts_utc",
-        F.col("_b.price_usd").alias("price_usd"),
-        nan_to_null("_b.mktcap_usd").alias("mktcap_usd"),
-        nan_to_null("_b.volume_24h_usd").alias("volume_24h_usd"),
-        F.col("_b.seq").alias("seq"),
+        F.col("hour").alias("ts_utc"),
+        "price_usd",
+        nan_to_null("mktcap_usd").alias("mktcap_usd"),
+        nan_to_null("volume_24h_usd").alias("volume_24h_usd"),
+        "seq",
     )
 
 

@@ -12,13 +12,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourcast.functions import clean_symbol, nan_to_null
 from hourcast.schemas import FORECAST_KEYS, MARKET_COLUMNS
 
 
+# Rows of these types merge column by column, which Spark aggregates by hash instead of sorting.
+# Rows that share a key and a landing number are copies, so all columns come from the same row.
+FIXED_WIDTH = (T.NumericType, T.TimestampType, T.DateType, T.BooleanType)
+
+
 def _pick(df: DataFrame, keys: Sequence[str], order: Column, last: bool) -> DataFrame:
     cols = df.columns
+    values = [c for c in cols if c not in keys]
+    if keys and all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in values):
+        by = F.max_by if last else F.min_by
+        return df.groupBy(*keys).agg(*[by(c, order).alias(c) for c in values]).select(*cols)
     whole = F.struct(*[F.col(c) for c in cols])
     pick = F.max_by(whole, order) if last else F.min_by(whole, order)
     if not keys:

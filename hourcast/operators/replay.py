@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions import clean_symbol, nan_to_null, utc_hour
+from hourcast.operators.features import LONGEST_FRAME
 from hourcast.session import new_run_dir
 
-# The longest feature looks 24 bars back.
-BARS_NEEDED = 25
 FIRST_HOURS = 32
 ANSWERS = "run bigint, crypto string, place int, ts_utc timestamp, price_usd double"
 
@@ -55,7 +54,7 @@ def bars_as_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
     ``rows`` are all landed market rows. ``runs`` has ``run``, a landing number,
     and ``crypto, ts_utc``, an asset and the hour for which the run itself landed
     a price. A run knows the rows with a ``seq`` up to its own. At least
-    ``BARS_NEEDED`` bars are returned where the run knew as many.
+    ``LONGEST_FRAME`` bars are returned where the run knew as many.
     """
     landed = rows.select(
         clean_symbol("crypto").alias("crypto"),
@@ -89,7 +88,7 @@ def bars_as_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
         known = F.count(F.lit(1)).over(Window.partitionBy("run", "crypto"))
         last = F.max("place").over(Window.partitionBy("run", "crypto"))
         bars = kept(answered.select("*", known.alias("known"), last.alias("last")), f"bars-{depth}")
-        short = (F.col("known") < BARS_NEEDED) & (F.col("last") > depth)
+        short = (F.col("known") < LONGEST_FRAME) & (F.col("last") > depth)
         complete.append(bars.where(~short).select("run", "crypto", "ts_utc", "price_usd"))
         asking = bars.where(short & (F.col("place") == F.col("last"))).select("run", "crypto", "last")
         if asking.isEmpty():

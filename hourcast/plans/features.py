@@ -45,7 +45,7 @@ def forward_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset, the last feature row at or before the hour of its latest-landed observation."""
     t = tables(spark, data_dir)
-    return features.rows_asof(feature_table(t), features.newest_observation_hours(t.market_rows))
+    return features.features_asof(bars(t), features.newest_observation_hours(t.market_rows))
 
 
 def quote_snapshot(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -55,16 +55,16 @@ def quote_snapshot(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
     return rows.join(newest, "seq")
 
 
-def latest_features_from(feature_rows: DataFrame, snapshot: DataFrame) -> DataFrame:
+def latest_features_from(hourly: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per snapshot asset, the feature row with the greatest ts_utc not after the snapshot hour."""
     cutoffs = snapshot.select("crypto", F.col("ts_utc").alias("cutoff")).dropDuplicates(["crypto"])
-    return features.rows_asof(feature_rows, cutoffs)
+    return features.features_asof(hourly, cutoffs)
 
 
 def latest_features_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Serving features as of the newest quote snapshot; written to ``out_path`` when given."""
     t = tables(spark, data_dir)
-    latest = latest_features_from(feature_table(t), quote_snapshot(t.quote_payloads, t.symbols))
+    latest = latest_features_from(bars(t), quote_snapshot(t.quote_payloads, t.symbols))
     if out_path is None:
         return latest
     write_snapshot(latest, out_path)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from hourcast.functions import direction_label, signal_strength
 from hourcast.operators import evaluation, market, merge, reports
 from hourcast.operators.conform import resolve_price
-from hourcast.operators.features import feature_history
 from hourcast.operators.model import score_model
 from hourcast.plans.common import (
     BAR_INPUTS,
     PRICE_INPUTS,
     assets,
+    bars,
     feature_table,
     history,
     joined_actuals,
@@ -28,11 +28,6 @@ from hourcast.schemas import FORECAST_KEYS
 from hourcast.sources.models import load_model
 
 
-def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast log merged into one row per hour, asset, model and target."""
-    return predictions(tables(spark, data_dir))
-
-
 def join_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored forecast with its realised next-hour return."""
     return joined_actuals(tables(spark, data_dir))
@@ -63,8 +58,7 @@ def evaluate_store(
     """
     prices = merge.upsert_market(resolve_price(market_rows), BAR_INPUTS)
     if forecasts.isEmpty():
-        rows = feature_history(market.hourly_bars(prices))
-        latest = latest_features_from(rows, quote_snapshot(quote_payloads, symbols))
+        latest = latest_features_from(market.hourly_bars(prices), quote_snapshot(quote_payloads, symbols))
         made = score_model(latest, load_model(models, model_name))
     else:
         made = merge.upsert_predictions(forecasts)
@@ -115,7 +109,7 @@ def asset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     fc = newest_forecast(predictions(t)).select(
         "crypto", F.col("ts_utc").alias("forecast_ts"), "yhat", "model_name"
     )
-    feats = latest_features_from(feature_table(t), quote_snapshot(t.quote_payloads, t.symbols)).select(
+    feats = latest_features_from(bars(t), quote_snapshot(t.quote_payloads, t.symbols)).select(
         "crypto", "ma_6", "vol_6"
     )
     tone = reports.sentiment_summary(t.news_log, assets(t)).select(
@@ -178,8 +172,7 @@ def hourly_forecast_cycle(spark: SparkSession, data_dir: str, model_name: str =
     seed_market_history(t.market_rows, store)
     seed_prediction_history(t.forecasts, store)
     merged = ingest_quotes_job(spark, t.quote_payloads, t.symbols, store)
-    feats = feature_history(market.hourly_bars(merged))
-    latest = latest_features_from(feats, quote_snapshot(t.quote_payloads, t.symbols))
+    latest = latest_features_from(market.hourly_bars(merged), quote_snapshot(t.quote_payloads, t.symbols))
     write_snapshot(latest, store.features_latest)
     latest = spark.read.parquet(store.features_latest)
     append_run_record(spark, store.run_log, "features", True)

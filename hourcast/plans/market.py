@@ -20,11 +20,6 @@ def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.clean_prices(tables(spark, data_dir).market_rows)
 
 
-def upsert_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All landed quote observations merged into one history row per hour and asset."""
-    return history(tables(spark, data_dir))
-
-
 def hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last observation per asset and UTC hour."""
     return bars(tables(spark, data_dir))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import features, merge
 from hourcast.operators import model as mdl
-from hourcast.plans.common import feature_table, tables
+from hourcast.plans.common import bars, feature_table, tables
 from hourcast.plans.features import latest_features_from, quote_snapshot
 from hourcast.plans.store import Store, run_store
 from hourcast.schemas import FORECAST_COLUMNS, FORECAST_KEYS, MODEL, MODEL_FEATURES, MODEL_TARGET
 from hourcast.session import path_exists
 from hourcast.sources.models import load_model, read_models, save_models
-from hourcast.sources.sinks import append_run_record, upsert_partitioned, write_snapshot
+from hourcast.sources.sinks import append_run_record, replace_dated, upsert_partitioned, write_snapshot
 
 COLDSTART_MODEL = "hourly_ridge_coldstart_v1"
 
@@ -193,12 +193,18 @@ def _predict(spark: SparkSession, latest: DataFrame, model, store: Store, model_
 def predict_latest(spark: SparkSession, data_dir: str, model_name: str = "ridge_hourly_v1") -> DataFrame:
     """Forecasts of the latest features with a stored model, logged into a fresh store."""
     t = tables(spark, data_dir)
-    latest = latest_features_from(feature_table(t), quote_snapshot(t.quote_payloads, t.symbols))
+    latest = latest_features_from(bars(t), quote_snapshot(t.quote_payloads, t.symbols))
     store = run_store(spark, "predict_latest")
     return predict_latest_job(spark, latest, t.model_store, store, model_name)
 
 
-def seed_prediction_history(forecasts: DataFrame, store: Store) -> None:
-    upsert_partitioned(merge.upsert_predictions(forecasts.select(*FORECAST_COLUMNS)), store.predictions_history,
-                       FORECAST_KEYS, sort_within=FORECAST_KEYS)
+def seed_prediction_history(forecasts: DataFrame, store: Store) -> DataFrame:
+    """Replace the store's prediction history by landed forecasts, merged per key and sorted by it within files."""
+    merged = merge.upsert_predictions(forecasts.select(*FORECAST_COLUMNS))
+    return replace_dated(merged, store.predictions_history, sort_within=FORECAST_KEYS)
+
+
+def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast log merged into one row per hour, asset, model and target, written and read back."""
+    return seed_prediction_history(tables(spark, data_dir).forecasts, run_store(spark, "upsert_predictions"))
 

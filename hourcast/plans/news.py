@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions import nan_to_null, sentiment_bucket, sentiment_index, utc_date
+from hourcast.functions import nan_to_null, sentiment_bucket, sentiment_index
 from hourcast.operators import merge, news, reports
 from hourcast.operators.sentiment import score_sentiment as score_entries
 from hourcast.plans.common import assets, tables
@@ -16,7 +16,7 @@ from hourcast.plans.store import Store, run_store
 from hourcast.schemas import INGESTED_NEWS
 from hourcast.sources.feeds import parse_feeds as parse_documents
 from hourcast.sources.feeds import entries_of, parsed_documents
-from hourcast.sources.sinks import append_log, append_run_record, write_dates, write_snapshot
+from hourcast.sources.sinks import append_log, append_run_record, replace_dated, write_snapshot
 
 NEWS_CAP = 50
 INGESTED_COLUMNS = [f.name for f in INGESTED_NEWS.fields]
@@ -114,11 +114,10 @@ def archive_news_job(
     entries = news.normalize_entries(parse_documents(payloads)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = ingest_rows(entries, rules, lexicon).select(*INGESTED_COLUMNS)
-        write_dates(rows.withColumn("date", utc_date("ts_utc")), store.news_history)
+        archive = replace_dated(rows, store.news_history)
         seen = entries.count()
     finally:
         entries.unpersist()
-    archive = spark.read.parquet(store.news_history).select(*INGESTED_COLUMNS)
     append_run_record(
         spark,
         store.run_log,

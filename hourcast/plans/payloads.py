@@ -6,13 +6,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions import clean_symbol, utc_date
+from hourcast.functions import clean_symbol
 from hourcast.operators import market, merge
 from hourcast.plans.common import bars, tables
 from hourcast.plans.store import Store, run_store
 from hourcast.schemas import MARKET_COLUMNS
 from hourcast.sources import payloads as pl
-from hourcast.sources.sinks import append_run_record, upsert_partitioned, write_dates, write_snapshot
+from hourcast.sources.sinks import append_run_record, replace_dated, upsert_partitioned, write_snapshot
 
 BACKFILL_COLUMNS = [c for c in MARKET_COLUMNS if c != "seq"]
 
@@ -56,11 +56,7 @@ def backfill_rows(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
 def backfill_history_job(spark: SparkSession, payloads: DataFrame, symbols: DataFrame, store: Store) -> DataFrame:
     """Replace the market history with the backfill and write the newest row per asset as latest."""
     series = backfill_series(payloads, symbols).where(F.col("price_usd").isNotNull())
-    stored = series.select(*MARKET_COLUMNS)
-    stored.withColumn("date", utc_date("ts_utc")).write.mode("overwrite").partitionBy("date").parquet(
-        store.market_history
-    )
-    history = spark.read.parquet(store.market_history).select(*MARKET_COLUMNS)
+    history = replace_dated(series.select(*MARKET_COLUMNS), store.market_history)
     write_snapshot(market.latest_per_asset(history), store.market_latest)
     append_run_record(spark, store.run_log, "backfill", True, market_history_rows=history.count())
     return history
@@ -78,16 +74,17 @@ def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     listed = t.symbols.select(F.col("provider_id").alias("key"), clean_symbol("crypto").alias("crypto"))
     points = pl.align_chart_series(t.chart_payloads).join(listed, "key")
-    repaired = market.fill_missing_hours(bars(t), points)
-    path = run_store(spark, "repair_history").market_history
-    write_dates(repaired.withColumn("date", utc_date("ts_utc")), path)
-    return spark.read.parquet(path).select(*repaired.columns)
+    return replace_dated(market.fill_missing_hours(bars(t), points), run_store(spark, "repair_history").market_history)
+
+
+def seed_market_history(observations: DataFrame, store: Store) -> DataFrame:
+    """Replace the store's market history by landed observations, merged per hour and asset."""
+    return replace_dated(merge.upsert_market(observations), store.market_history)
 
 
-def seed_market_history(observations: DataFrame, store: Store) -> None:
-    """Load existing observations into the store's market history (merged per hour and asset)."""
-    rows = observations.select(*MARKET_COLUMNS).withColumn("crypto", clean_symbol("crypto"))
-    upsert_partitioned(merge.upsert_market(rows), store.market_history, ["ts_utc", "crypto"])
+def upsert_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed quote observations merged into one history row per hour and asset, written and read back."""
+    return seed_market_history(tables(spark, data_dir).market_rows, run_store(spark, "upsert_market"))
 
 
 def ingest_quotes_job(spark: SparkSession, payloads: DataFrame, symbols: DataFrame, store: Store) -> DataFrame:

@@ -53,12 +53,19 @@ def append_log(df: DataFrame, path: str, columns: Sequence[str], ts_col: str = "
     return True
 
 
-def write_dates(df: DataFrame, path: str, sort_within: Sequence[str] | None = None) -> None:
-    """Replace the ``date`` partitions that ``df`` has rows for; large dates are written by several tasks."""
+def replace_dated(df: DataFrame, path: str, sort_within: Sequence[str] | None = None) -> DataFrame:
+    """Replace the whole table at ``path`` by ``df``, partitioned by the UTC date of ``ts_utc``; returns it read back."""
+    dated = df.withColumn("date", utc_date("ts_utc"))
+    write_dates(dated, path, sort_within, mode="static")
+    return df.sparkSession.read.schema(dated.schema).parquet(path).select(*df.columns)
+
+
+def write_dates(df: DataFrame, path: str, sort_within: Sequence[str] | None = None, mode: str = "dynamic") -> None:
+    """Replace the ``date`` partitions that ``df`` has rows for (mode static: all); several tasks write a large date."""
     rows = df.hint("rebalance", F.col("date"))
     if sort_within:
         rows = rows.sortWithinPartitions("date", *sort_within)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("date").parquet(path)
 
 
 def upsert_partitioned(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourcast.schemas import PAYLOAD
+
 
 class Tables:
     """Lazy readers for the tables under ``data_dir``: ``Tables(spark, d).market_rows``."""
@@ -16,7 +18,9 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """A landed table; payload tables are read with their declared schema."""
+        reader = self.spark.read.schema(PAYLOAD) if name.endswith("_payloads") else self.spark.read
+        return reader.parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -1,6 +1,10 @@
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
+from hourcast.operators import features
+
 UTC = dt.timezone.utc
 
 
@@ -26,6 +30,12 @@ def close(a, b, tol=1e-9):
     return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
 
 
+def latest_features(bars, snapshot):
+    """The feature row of each snapshot asset, looked up in the features of all bars."""
+    cutoffs = snapshot.select("crypto", F.col("ts_utc").alias("cutoff")).distinct()
+    return features.rows_asof(features.feature_history(bars), cutoffs)
+
+
 MARKET_DDL = (
     "seq bigint, ts_utc timestamp, crypto string, price_usd double, mktcap_usd double, volume_24h_usd double, "
     "pct_change_1h double, pct_change_24h double, source string, fetched_at_utc timestamp"

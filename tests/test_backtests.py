@@ -15,7 +15,7 @@ from hourcast.plans import backtests, model
 from hourcast.plans.features import feature_history, unified_features
 from hourcast.schemas import MODEL_FEATURES, MODEL_TARGET
 from hourcast.sources.tables import Tables
-from tests.helpers import market_rows, ts
+from tests.helpers import latest_features, market_rows, ts
 
 
 def ridge(x, y, alpha=1.0):
@@ -149,7 +149,7 @@ def test_bars_as_runs_saw_them(spark, late):
 def test_replayed_runs_ignore_later_landings(spark, sf001):
     """The newest run knows everything, so it gives the forecasts of the merged history."""
     from hourcast.operators import market, merge
-    from hourcast.plans.features import latest_features_from, quote_snapshot
+    from hourcast.plans.features import quote_snapshot
     from hourcast.sources.models import load_model
     from hourcast.sources.payloads import decode_quotes
 
@@ -159,7 +159,7 @@ def test_replayed_runs_ignore_later_landings(spark, sf001):
     last = got.agg(F.max("seq")).first()[0]
     landed = t.market_rows.unionByName(decode_quotes(t.quote_payloads, t.symbols)).where(F.col("seq") <= last)
     snapshot = quote_snapshot(t.quote_payloads.where(F.col("seq") <= last), t.symbols).where("price_usd IS NOT NULL")
-    rows = latest_features_from(feat.feature_history(market.hourly_bars(merge.upsert_market(landed))), snapshot)
+    rows = latest_features(market.hourly_bars(merge.upsert_market(landed)), snapshot)
     want = {r["crypto"]: (r["ts_utc"], r["yhat"]) for r in mdl.score_model(rows, load_model(t.model_store, "ridge_hourly_v1")).collect()}
     found = {r["crypto"]: (r["ts_utc"], r["yhat"]) for r in got.where(F.col("seq") == last).collect()}
     assert found.keys() == want.keys()

@@ -81,4 +81,4 @@ def test_forecast_history_comes_before_latest_forecasts(spark, sf001):
     got = forecasts.evaluate_store(t.market_rows, t.forecasts, t.quote_payloads, t.symbols, t.model_store)
     known = got.where("yhat IS NOT NULL AND actual_1h_ahead IS NOT NULL")
     assert _rows(known) == _rows(forecasts.forecast_errors(spark, sf001))
-    assert got.count() == forecasts.upsert_predictions(spark, sf001).count()
+    assert got.count() == model.upsert_predictions(spark, sf001).count()

@@ -3,17 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hourcast.operators import features as feat
 from hourcast.operators import market, merge
 from hourcast.operators import model as mdl
 from hourcast.plans import forecasts as fc_plans
-from hourcast.plans.features import latest_features_from, quote_snapshot
+from hourcast.plans.features import quote_snapshot
 from hourcast.plans.model import predict_latest_job, seed_prediction_history
 from hourcast.plans.payloads import ingest_quotes_job, seed_market_history
 from hourcast.plans.store import Store
 from hourcast.schemas import FORECAST_KEYS, MARKET_COLUMNS
 from hourcast.sources.models import load_model
 from hourcast.sources.tables import Tables
+from tests.helpers import latest_features
 
 
 def _rows(df):
@@ -57,7 +57,7 @@ def test_hourly_cycle_outranks_stored_forecasts(spark, sf001):
     from hourcast.sources.payloads import decode_quotes
 
     hist = merge.upsert_market(t.market_rows.unionByName(decode_quotes(t.quote_payloads, t.symbols)))
-    latest = latest_features_from(feat.feature_history(market.hourly_bars(hist)), quote_snapshot(t.quote_payloads, t.symbols))
+    latest = latest_features(market.hourly_bars(hist), quote_snapshot(t.quote_payloads, t.symbols))
     fresh = mdl.score_model(latest, load_model(t.model_store, "ridge_hourly_v1"))
     joined = fresh.join(got.withColumnRenamed("yhat", "stored"), FORECAST_KEYS)
     assert joined.count() == fresh.count()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.operators import features, merge
+from hourcast.operators import features, market, merge
 from hourcast.plans.common import bars, feature_table, tables
 from hourcast.sources.payloads import decode_quotes
 from hourcast.sources.sinks import write_snapshot
@@ -62,9 +62,14 @@ def latest_features_from(hourly: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def latest_features_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Serving features as of the newest quote snapshot; written to ``out_path`` when given."""
+    """Serving features as of the newest quote snapshot; written to ``out_path`` when given.
+
+    Before any market history has landed, the snapshot stands in for it.
+    """
     t = tables(spark, data_dir)
-    latest = latest_features_from(bars(t), quote_snapshot(t.quote_payloads, t.symbols))
+    snapshot = quote_snapshot(t.quote_payloads, t.symbols)
+    hourly = market.hourly_bars(snapshot) if t.market_rows.isEmpty() else bars(t)
+    latest = latest_features_from(hourly, snapshot)
     if out_path is None:
         return latest
     write_snapshot(latest, out_path)

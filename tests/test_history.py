@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from hourcast.operators import market
 from hourcast.operators.conform import resolve_price
 from hourcast.plans import forecasts, market as market_plans, model, news, payloads
+from hourcast.plans.features import latest_features_job
 from hourcast.plans.store import Store
-from hourcast.schemas import FORECASTS, INGESTED_NEWS
+from hourcast.schemas import FORECASTS, INGESTED_NEWS, PAYLOAD
 from hourcast.sources.tables import Tables
-from tests.helpers import ts
+from tests.helpers import market_rows, ts
 
 
 def _rows(df):
@@ -82,3 +83,14 @@ def test_forecast_history_comes_before_latest_forecasts(spark, sf001):
     known = got.where("yhat IS NOT NULL AND actual_1h_ahead IS NOT NULL")
     assert _rows(known) == _rows(forecasts.forecast_errors(spark, sf001))
     assert got.count() == model.upsert_predictions(spark, sf001).count()
+
+
+def test_snapshot_stands_in_for_a_missing_history(spark, scratch):
+    """An invented first quote for a store that has no market history yet."""
+    market_rows(spark, []).write.parquet(f"{scratch}/market_rows.parquet")
+    quote = [(1, "spot_api", "coin-a", ts(5, 30), '{"coin-a": {"usd": 2.5}}')]
+    spark.createDataFrame(quote, PAYLOAD).write.parquet(f"{scratch}/quote_payloads.parquet")
+    listed = spark.createDataFrame([("AAA", "coin-a", "Coin A")], "crypto string, provider_id string, name string")
+    listed.write.parquet(f"{scratch}/symbols.parquet")
+    latest = latest_features_job(spark, scratch)
+    assert _rows(latest.select("crypto", "ts_utc", "price_usd", "return_1h")) == [("AAA", ts(5), 2.5, None)]

@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
+    """One document of each group of near duplicates, the one with the smallest id, however often its row repeats."""
     return simhash.first_of_each_group(docs, Workspace(spark, "near-duplicates"))
 
 
@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their shard and their slot in it; every shard matches the mixture."""
-    return shards.interleave(docs, SHARDS, ["doc_id"])
+    return shards.interleave(docs, SHARDS, ["doc_id", "text"])
 
 
 STAGES = [

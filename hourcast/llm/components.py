@@ -55,3 +55,17 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
         if state == before:
             break
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def component_ids(nodes: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """``node, component, component_id`` per row of ``nodes``, which has ``node, smallest_id``.
+
+    Nodes are unique. Several nodes may have the same id, which doesn't link them,
+    and an id may be null. ``component_id`` is the smallest id in the node's
+    component, null if it has none.
+    """
+    placed = nodes.join(connected_components(links, work), "node", "left").select(
+        "node", "smallest_id", F.coalesce("component", "node").alias("component")
+    )
+    smallest = placed.groupBy("component").agg(F.min("smallest_id").alias("component_id"))
+    return placed.join(smallest, "component").select("node", "component", "component_id")

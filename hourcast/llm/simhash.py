@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.buckets import Links, each_bucket, in_buckets, split_buckets
-from hourcast.llm.components import connected_components
+from hourcast.llm.components import component_ids
 from hourcast.llm.keys import packed
 from hourcast.llm.work import Workspace
 
@@ -76,7 +76,7 @@ def _close_pairs(max_distance: int):
     """Links the fingerprints of one bucket batch; only a spanning set of links leaves the task."""
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        prints = rows["fingerprint"].to_numpy().view(np.uint64)
+        prints = rows["node"].to_numpy().view(np.uint64)
         found = Links(len(rows))
         for a, b in in_buckets(rows["bucket"].to_numpy(), rows["side"].to_numpy()):
             differing = prints[a] ^ prints[b]
@@ -89,26 +89,23 @@ def _close_pairs(max_distance: int):
 
 
 def fingerprint_groups(prints: DataFrame, work: Workspace, max_distance: int = 4) -> DataFrame:
-    """``fingerprint, component_id`` for every distinct fingerprint of ``(doc_id, fingerprint)``.
+    """``fingerprint, component, component_id`` for every distinct fingerprint of ``(doc_id, fingerprint)``.
 
-    Fingerprints link at ``max_distance`` (at most 4) or fewer differing bits;
-    ``component_id`` is the smallest doc_id reachable over links.
+    Fingerprints link at ``max_distance`` (at most 4) or fewer differing bits.
+    ``component`` tells groups apart; ``component_id`` is the smallest doc_id in
+    the group, null if it has none.
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("the byte index guarantees distances of up to 4 bits")
-    nodes = work.keep(prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    nodes = work.keep(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("smallest_id")))
     masks = [sum(0xFF << (8 * p) for p in triple) for triple in byte_triples()]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     postings = nodes.select(
         "node",
-        "fingerprint",
-        F.explode(
-            F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
-        ).alias("bucket"),
+        F.explode(F.array(*[F.xxhash64(F.lit(i), F.col("node").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])).alias("bucket"),
     )
     links = split_buckets(postings, "node", work).mapInPandas(each_bucket(_close_pairs(max_distance)), "a long, b long")
-    groups = connected_components(links, work)
-    return nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    return component_ids(nodes, links, work).withColumnRenamed("node", "fingerprint")
 
 
 def near_duplicates(
@@ -117,25 +114,38 @@ def near_duplicates(
     """``doc_id, fingerprint, component_id`` per row of ``docs``.
 
     ``component_id`` is the smallest id that chains of links reach, the row's
-    own included. Rows with a null id link with nothing and get a null
-    component. Rows that repeat an id keep a row each.
+    own included. Rows with a null id link like any other; a group without ids
+    has a null component. Rows that repeat an id keep a row each and link by
+    their own texts only.
     """
     prints = work.keep(
         with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", words_each).drop("text")
     )
     groups = fingerprint_groups(prints, work, max_distance)
-    return prints.join(groups, "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
-    )
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, work: Workspace, words_each: int = 4, max_distance: int = 4) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of their near-duplicate group.
+    """One document of each near-duplicate group: the one with the smallest ``doc_id``, null ids last.
 
-    Rows without an id are kept. Columns stay as they are.
+    Rows that share an id are told apart by their texts; of rows that are equal
+    in both, one stays. Columns stay as they are.
     """
-    found = near_duplicates(docs, work, words_each=words_each, max_distance=max_distance)
-    dropped = work.keep(found.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct())
-    return docs.select(packed(docs).alias("row"), F.col("doc_id").alias("dropped_id")).join(
-        dropped, "dropped_id", "left_anti"
-    ).select("row.*")
+    keys = ["id_key", "text_key"]
+    keyed = [F.coalesce("doc_id", F.lit(-1)).alias("id_key"), F.xxhash64("text").alias("text_key")]
+    prints = work.keep(with_fingerprints(docs.select("doc_id", "text", *keyed), "text", words_each).drop("text"))
+    groups = fingerprint_groups(prints, work, max_distance).select("fingerprint", "component")
+    rows = prints.join(groups, "fingerprint").groupBy("component", *keys).agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    )
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *keys)
+    first = rows.groupBy("component").agg(F.min(place).alias("first"))
+    marked = work.keep(
+        rows.join(first, "component")
+        .select(*keys, "copies", place.eqNullSafe(F.col("first")).alias("stays"))
+        .where("NOT stays OR copies > 1")
+    )
+    whole = docs.select(packed(docs).alias("row"), *keyed)
+    single = whole.join(marked, keys, "left_anti")
+    repeated = whole.join(marked.where("stays"), keys, "left_semi").dropDuplicates(keys)
+    return single.union(repeated).select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.buckets import Links, each_bucket, in_buckets, split_buckets
-from hourcast.llm.components import connected_components
+from hourcast.llm.components import component_ids
 from hourcast.llm.work import Workspace
 
 MISSED = 0.005
@@ -96,11 +96,16 @@ def near_vectors(
     precision, if they have equally many components. Equal vectors are compared
     once and count as often as they occur. Vectors that are null, empty, zero or
     hold null or non-finite components have no links. ``component_id`` is the
-    smallest id reachable over links; ``kept`` marks that row.
+    smallest id reachable over links; ``kept`` marks that row. Rows that repeat
+    an id link by their own vectors only; a group without ids has a null component.
     """
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"))
     whole = rows.where(usable(F.col("vector")))
-    distinct = work.keep(whole.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    distinct = work.keep(
+        whole.groupBy("vector")
+        .agg(F.min("vec_id").alias("smallest_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
     tables, planes = hash_tables(distinct.count(), min_cosine)
     postings = distinct.withColumn("codes", _codes(tables, planes, seed)("vector")).select(
         "node", "copies", "vector", "codes", F.posexplode("codes").alias("hash_table", "code")
@@ -109,13 +114,13 @@ def near_vectors(
     buckets = split_buckets(postings.select("*", bucket.alias("bucket")).drop("code"), "node", work)
     found = work.keep(buckets.mapInPandas(each_bucket(_compare(min_cosine)), "a long, b long, links long"))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    groups = connected_components(found.select("a", "b"), work)
+    groups = component_ids(distinct.select("node", "smallest_id"), found.select("a", "b"), work)
 
     members = whole.join(distinct, "vector").select("vec_id", "node", "copies")
-    linked = members.join(links, "node", "left").join(groups, "node", "left").select(
+    linked = members.join(links, "node", "left").join(groups, "node").select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "node").alias("component_id"),
+        "component_id",
     )
     alone = rows.where(~usable(F.col("vector"))).select("vec_id", F.lit(0).cast("long"), F.col("vec_id"))
-    return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -74,11 +74,16 @@ def test_fingerprint_groups_equal_all_pairs(docs_of, work, monkeypatch, cell_row
     assert {r.doc_id: r.component_id for r in got} == want
 
 
-def test_first_of_each_group_keeps_columns_and_rows_without_id(docs_of, work):
-    docs = docs_of([(5, "same text here now"), (2, "Same text here now"), (9, "another one entirely, yes"), (None, "same text here now")])
+def test_one_document_of_each_group_stays(docs_of, work):
+    one, two, three, four = "same text here now", "another one entirely, yes", "a third of its own kind", "nobody gave this one an id"
+    rows = [(5, one), (2, one.title()), (9, two), (None, one), (None, four), (None, four), (2, one.title())]
+    # An id that repeats with another text: dropping it there must not drop it here.
+    rows += [(9, one), (9, three), (12, three), (12, None), (13, " ")]
+    docs = docs_of(rows)
     kept = simhash.first_of_each_group(docs, work)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 9]
+    want = [(2, one.title()), (9, two), (9, three), (12, None), (None, four)]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(want, key=str)
     assert simhash.first_of_each_group(docs_of([]), work).count() == 0
 
 
@@ -106,3 +111,12 @@ def test_vector_links_equal_all_pairs(spark, work, monkeypatch, cell_rows):
     assert sum(got[i].component_id == want[i] for i in got) >= 0.98 * len(got)
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
     assert vectors.near_vectors(df.where(F.lit(False)), work).count() == 0
+
+
+def test_vectors_with_repeated_and_missing_ids_link_on_their_own(spark, work):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (1, [0.0, 1.0]), (3, [0.0, 3.0]), (3, [0.1, 3.0]), (None, [-1.0, 0.0]), (None, [-2.0, 0.1]), (4, [-1.0, -0.1])]
+    got = vectors.near_vectors(spark.createDataFrame([*rows, (None, [1.0, -1.0])], "vec_id long, embedding array<double>"), work)
+    found = sorted(((r.vec_id, r.n_links, r.component_id, r.kept) for r in got.collect()), key=str)
+    want = [(1, 1, 1, True), (2, 1, 1, False), (1, 2, 1, True), (3, 2, 1, False), (3, 2, 1, False)]
+    want += [(None, 2, 4, False), (None, 2, 4, False), (4, 2, 4, True), (None, 0, None, True)]
+    assert found == sorted(want, key=str)

@@ -67,5 +67,6 @@ def component_ids(nodes: DataFrame, links: DataFrame, work: Workspace) -> DataFr
     placed = nodes.join(connected_components(links, work), "node", "left").select(
         "node", "smallest_id", F.coalesce("component", "node").alias("component")
     )
-    smallest = placed.groupBy("component").agg(F.min("smallest_id").alias("component_id"))
+    # Written first, so that the join can split a component that holds much of the table.
+    smallest = work.keep(placed.groupBy("component").agg(F.min("smallest_id").alias("component_id")))
     return placed.join(smallest, "component").select("node", "component", "component_id")

@@ -135,11 +135,11 @@ def first_of_each_group(docs: DataFrame, work: Workspace, words_each: int = 4, m
     keyed = [F.coalesce("doc_id", F.lit(-1)).alias("id_key"), F.xxhash64("text").alias("text_key")]
     prints = work.keep(with_fingerprints(docs.select("doc_id", "text", *keyed), "text", words_each).drop("text"))
     groups = fingerprint_groups(prints, work, max_distance).select("fingerprint", "component")
-    rows = prints.join(groups, "fingerprint").groupBy("component", *keys).agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    rows = work.keep(
+        prints.join(groups, "fingerprint").groupBy("component", *keys).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *keys)
-    first = rows.groupBy("component").agg(F.min(place).alias("first"))
+    first = work.keep(rows.groupBy("component").agg(F.min(place).alias("first")))
     marked = work.keep(
         rows.join(first, "component")
         .select(*keys, "copies", place.eqNullSafe(F.col("first")).alias("stays"))

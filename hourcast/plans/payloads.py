@@ -18,9 +18,12 @@ BACKFILL_COLUMNS = [c for c in MARKET_COLUMNS if c != "seq"]
 
 
 def decode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One market row per requested and listed provider id of every usable quote payload."""
+    """One market row per requested and listed provider id of every usable quote payload.
+
+    Failed fetches are counted while decoding, as the observed metrics ``quote_fetches``.
+    """
     t = tables(spark, data_dir)
-    return pl.decode_quotes(t.quote_payloads, t.symbols)
+    return pl.decode_quotes(t.quote_payloads, t.symbols, "quote_fetches")
 
 
 def decode_market_chart(spark: SparkSession, data_dir: str) -> DataFrame:

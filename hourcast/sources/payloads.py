@@ -8,7 +8,7 @@ decoding needs no shuffle at all: every payload is handled where it is read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hourcast.functions import utc_hour
@@ -28,16 +28,22 @@ def quote_fetch_ok(body) -> F.Column:
     return m.isNotNull() & ~F.map_contains_key(m, F.lit("status"))
 
 
-def decode_quotes(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
+def decode_quotes(payloads: DataFrame, symbols: DataFrame, fetches: Observation | str | None = None) -> DataFrame:
     """One market row per requested provider id that ``symbols`` lists, stamped with the fetch hour.
 
     A null, malformed or error body gives no rows; an id absent from the body,
     or a missing field, gives null measures. pct_change_1h is always null.
+    ``fetches`` observes, in the same pass, how many payloads there were and how
+    many ``failed``; a task that runs twice counts twice there.
     """
     docs = payloads.dropDuplicates(["seq"]).select(
         "seq", "source", "key", "fetched_at_utc", _quote_map("body").alias("_m")
     )
-    docs = docs.where(F.col("_m").isNotNull() & ~F.map_contains_key("_m", F.lit("status")))
+    usable = F.col("_m").isNotNull() & ~F.map_contains_key("_m", F.lit("status"))
+    if fetches is not None:
+        failed = F.count_if(~F.coalesce(usable, F.lit(False))).alias("failed")
+        docs = docs.observe(fetches, F.count(F.lit(1)).alias("payloads"), failed)
+    docs = docs.where(usable)
     ids = docs.select(
         "seq",
         "source",

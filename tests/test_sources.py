@@ -3,6 +3,8 @@
 import json
 import xml.etree.ElementTree as ET
 
+from pyspark.sql import Observation
+
 from hourcast.sources import feeds, payloads
 from hourcast.sources.tables import Tables
 
@@ -53,6 +55,9 @@ def test_decode_quotes_failures(spark):
     got = sorted((r["seq"], r["crypto"], r["price_usd"]) for r in payloads.decode_quotes(p, s).collect())
     assert got == [(1, "BTC", 1.5), (1, "ETH", None), (5, "BTC", None)]
     stats = payloads.quote_fetch_stats(p).first()
+    fetches = Observation()
+    payloads.decode_quotes(p, s, fetches).collect()
+    assert fetches.get == {"payloads": stats["payloads"], "failed": stats["failed"]}
     assert (stats["payloads"], stats["failed"]) == (5, 3)
 
 

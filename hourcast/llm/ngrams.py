@@ -6,8 +6,10 @@ pairs are exploded, partitioned by hash and counted; each partition joins its
 count table back to the pairs and sums them per document.
 
 Shares bound what tasks must know beforehand: at most ``1 / share`` words can
-have a given share of the corpus, at any size. Words rarer than ``RARE`` score
-as if they had that share and give no context; pairs of words that each make up
+have a given share of the corpus, at any size. Tasks know the counts of these
+words. Each rarer word goes to the partition of its own hash instead, with the
+pairs before and after it: all that holds the word is counted there, so its
+count and its pairs are as exact as any other's. Pairs of words that each make up
 ``COMMON`` of the corpus are counted beforehand, so that no partition is filled
 by one frequent pair.
 """
@@ -32,12 +34,16 @@ COMMON = 1 / 100
 WORDS_IN_PARTITION = 2_000_000
 CACHED_WORDS = 300_000
 WORDS_AT_ONCE = 100_000
+CHARACTERS_IN_BLOCK = 8_000_000
 
 WORD = re.compile(r"\w+")
 ODD = np.uint64(0x9E3779B97F4A7C15)
-# One row holds what a block of documents sends to a partition. Documents go by their place in the block;
-# one row per block also has their keys, word counts and totals without the pairs.
-SENT = "part int, block long, docs binary, lengths binary, pairs binary, gains binary, keys binary, totals binary, words binary"
+# A rare word in a text, with the hashes of the pairs that it ends and begins. Gains are what a pair has over backing off,
+# without the counts of the pair and of rare words: above 0, NaN without a pair, and 0 if the other word accounts for it.
+RARE_WORD = np.dtype([("word", "u8"), ("before", "u4"), ("after", "u4"), ("before_gain", "f4"), ("after_gain", "f4")])
+# One row holds the pairs or the rare words that a block of documents sends to a partition. Documents go by their place
+# in the block; one row per block also has their keys, word counts and totals without what is sent.
+SENT = "part int, block long, docs binary, lengths binary, pairs binary, gains binary, rare binary, keys binary, totals binary, words binary"
 SUMMED = "block long, docs binary, worth binary, keys binary, totals binary, words binary"
 
 
@@ -68,6 +74,19 @@ class Vocabulary(dict):
             yield np.fromiter(map(self.__getitem__, piece), np.int64, len(piece))
 
 
+def _looked_up(known: Vocabulary, texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hash, count (0 if rare) and text number of every word, some whole texts at a time."""
+    parts, size = [], 0
+    for i, text in enumerate(texts):
+        for number, piece in enumerate(known.pieces(text)):
+            piece = piece[number > 0 :]
+            parts.append((known.hash[piece], known.count[piece], np.full(len(piece), i, np.int32)))
+            size += len(piece)
+        if parts and (size >= WORDS_AT_ONCE or i == len(texts) - 1):
+            yield tuple(map(np.concatenate, zip(*parts)))
+            parts, size = [], 0
+
+
 def _signed(hashes: np.ndarray) -> np.ndarray:
     return hashes.astype(np.uint64).view(np.int64)
 
@@ -103,45 +122,79 @@ def _count_common_pairs(table: np.ndarray, counts: np.ndarray, total: int):
     return run
 
 
+def _rare_words(words: np.ndarray, rare: np.ndarray, hashes: np.ndarray, gain: np.ndarray) -> np.ndarray:
+    """What the partitions of rare words must know about each; a pair of two is accounted for by its first word."""
+    at = np.flatnonzero(rare)
+    hashes, gain = np.pad(hashes, 1), np.pad(gain, 1, constant_values=np.nan)
+    found = np.empty(len(at), RARE_WORD)
+    found["word"] = words[at]
+    found["before"], found["after"] = hashes[at].astype(np.uint32), hashes[at + 1].astype(np.uint32)
+    found["before_gain"], found["after_gain"] = gain[at] * ~rare[at - 1], gain[at + 1]
+    return found
+
+
+def _dealt(hashes: np.ndarray, owners: np.ndarray, partitions: int) -> Iterator[tuple[int, np.ndarray, bytes, bytes]]:
+    """Per partition: its number, the places of its hashes, their documents and how many each document has."""
+    part = ((hashes >> np.uint64(32)) % np.uint64(partitions)).astype(np.min_scalar_type(partitions))
+    order = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[order], np.arange(partitions + 1))
+    for p in np.flatnonzero(np.diff(edges)):
+        own = order[edges[p] : edges[p + 1]]
+        docs, sizes = np.unique(owners[own], return_counts=True)
+        yield int(p), own, docs.tobytes(), sizes.astype(np.int32).tobytes()
+
+
+def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in blocks of bounded text, so that long documents don't fill the memory of a task."""
+    for frame in frames:
+        ends = frame["text"].map(lambda t: len(t or "")).cumsum()
+        for _, block in frame.groupby(ends // CHARACTERS_IN_BLOCK):
+            yield block
+
+
 def _explode_pairs(table: np.ndarray, counts: np.ndarray, total: int, common: dict[int, int], partitions: int):
-    """Pack what documents send to each partition: pair hashes and what a pair gains over backing off."""
+    """Pack what documents send to each partition: rare words, pair hashes and what a pair gains over backing off."""
     common_pairs = np.array(sorted(common), np.uint64)
     common_counts = np.array([common[int(p)] for p in common_pairs], float)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Vocabulary(table, counts, total)
-        for frame in frames:
-            totals, lengths = np.zeros(len(frame)), np.zeros(len(frame), np.int64)
+        for frame in _blocks(frames):
+            size = len(frame)
+            totals, lengths = np.zeros(size), np.zeros(size, np.int64)
             pairs, gains, owners = [np.empty(0, np.uint64)], [np.empty(0, np.float32)], [np.empty(0, np.int32)]
-            for i, text in enumerate(frame["text"]):
-                for number, piece in enumerate(known.pieces(text)):
-                    count = known.count[piece]
-                    alone = np.log(BACKOFF * np.maximum(count / total, RARE))
-                    totals[i] += alone[number > 0 :].sum()
-                    lengths[i] += len(piece) - (number > 0)
-                    context = np.flatnonzero(count[:-1] > 0)
-                    hashes = _pair_hashes(known.hash[piece])[context]
-                    gain = -np.log(count[context]) - alone[context + 1]
-                    if len(common_pairs):
-                        at = np.minimum(np.searchsorted(common_pairs, hashes), len(common_pairs) - 1)
-                        ready = common_pairs[at] == hashes
-                        totals[i] += (gain + np.log(common_counts[at]))[ready & (common_counts[at] >= SEEN)].sum()
-                        hashes, gain = hashes[~ready], gain[~ready]
-                    pairs.append(hashes)
-                    gains.append(gain.astype(np.float32))
-                    owners.append(np.full(len(hashes), i, np.int32))
+            rare_words, rare_owners = [np.empty(0, RARE_WORD)], [np.empty(0, np.int32)]
+            for words, count, owner in _looked_up(known, frame["text"]):
+                rare, log_count = count == 0, np.log(np.maximum(count, 1))
+                alone = log_count + np.log(BACKOFF / total)
+                totals += np.bincount(owner, alone, size)
+                lengths += np.bincount(owner, minlength=size)
+                between_texts = owner[1:] != owner[:-1]
+                hashes, gain = _pair_hashes(words), -log_count[:-1] - alone[1:]
+                hashes[between_texts], gain[between_texts] = 0, np.nan
+                rare_words.append(_rare_words(words, rare, hashes, gain))
+                rare_owners.append(owner[rare])
+                here = np.flatnonzero(~(rare[:-1] | rare[1:] | between_texts))
+                hashes, gain, owner = hashes[here], gain[here], owner[here]
+                if len(common_pairs):
+                    at = np.minimum(np.searchsorted(common_pairs, hashes), len(common_pairs) - 1)
+                    ready = common_pairs[at] == hashes
+                    seen = ready & (common_counts[at] >= SEEN)
+                    totals += np.bincount(owner[seen], gain[seen] + np.log(common_counts[at[seen]]), size)
+                    hashes, gain, owner = hashes[~ready], gain[~ready], owner[~ready]
+                pairs.append(hashes)
+                gains.append(gain.astype(np.float32))
+                owners.append(owner)
             pairs, gains, owners = map(np.concatenate, (pairs, gains, owners))
+            rare_words, rare_owners = np.concatenate(rare_words), np.concatenate(rare_owners)
             keys = frame["row_key"].to_numpy(np.int64).tobytes()
             block = xxhash.xxh64_intdigest(keys) >> 1
-            part = (pairs >> np.uint64(32)) % np.uint64(partitions)
-            order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(partitions + 1))
-            rows = [(block % partitions, block, b"", b"", b"", b"", keys, totals.tobytes(), lengths.tobytes())]
-            for p in np.flatnonzero(np.diff(edges)):
-                own = order[edges[p] : edges[p + 1]]
-                docs, sizes = np.unique(owners[own], return_counts=True)
-                sent = (docs, sizes.astype(np.int32), pairs[own].astype(np.uint32), gains[own])
-                rows.append((int(p), block, *(x.tobytes() for x in sent), b"", b"", b""))
+            rows = [(block % partitions, block, b"", b"", b"", b"", b"", keys, totals.tobytes(), lengths.tobytes())]
+            for p, own, docs, sizes in _dealt(pairs, owners, partitions):
+                sent = pairs[own].astype(np.uint32).tobytes(), gains[own].tobytes(), b""
+                rows.append((p, block, docs, sizes, *sent, b"", b"", b""))
+            for p, own, docs, sizes in _dealt(rare_words["word"], rare_owners, partitions):
+                rows.append((p, block, docs, sizes, b"", b"", rare_words[own].tobytes(), b"", b"", b""))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in SENT.split(", ")])
 
     return run
@@ -151,10 +204,31 @@ def _values(column: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value, the number of its kind and how often it occurs."""
+    _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return which, counts[which]
+
+
+def _worth_of_rare(found: np.ndarray) -> np.ndarray:
+    """What rare words add to their texts: their own count, and what the seen pairs with them gain."""
+    word, count = _counted(found["word"])
+    alone = np.log(count)
+    worth = alone.copy()
+    for side in ("before", "after"):
+        _, count = _counted((word.astype(np.uint64) << np.uint64(32)) | found[side])
+        gain = found[f"{side}_gain"]
+        seen = (count >= SEEN) & ~np.isnan(gain)
+        worth += np.where(seen, np.where(gain > 0, np.log(count) + gain, 0) - alone, 0)
+    return worth
+
+
 def _sum_partition(sent: pd.DataFrame) -> pd.DataFrame:
-    """Count a partition's pairs, join the counts to the pairs and sum them per document."""
-    _, which, counts = np.unique(_values(sent["pairs"], np.uint32), return_inverse=True, return_counts=True)
-    worth = np.where(counts[which] >= SEEN, np.log(counts[which]) + _values(sent["gains"], np.float32), 0)
+    """Count a partition's pairs and rare words, join the counts to them and sum them per document."""
+    sent = sent.iloc[np.argsort(sent["rare"].map(len) > 0, kind="stable")]
+    _, counts = _counted(_values(sent["pairs"], np.uint32))
+    worth = np.where(counts >= SEEN, np.log(counts) + _values(sent["gains"], np.float32), 0)
+    worth = np.concatenate([worth, _worth_of_rare(_values(sent["rare"], RARE_WORD))])
     lengths = _values(sent["lengths"], np.int32)
     sums = np.add.reduceat(worth, np.cumsum(lengths) - lengths) if len(lengths) else worth
     ends = np.cumsum(sent["docs"].map(len) // 4)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from hourcast.llm.ngrams import BACKOFF, RARE, language_scores
+from hourcast.llm.ngrams import BACKOFF, language_scores
 
 
 def brute_force(texts):
@@ -15,7 +15,7 @@ def brute_force(texts):
     def score(before, word):
         if before and twos[before, word] >= 2:
             return twos[before, word] / ones[before]
-        return BACKOFF * max(ones[word] / total, RARE)
+        return BACKOFF * ones[word] / total
 
     return [sum(math.log(score(b, w)) for b, w in zip([None, *ws], ws)) / len(ws) if ws else None for ws in words]
 
@@ -34,5 +34,24 @@ def test_scores_equal_counting_by_hand(spark, docs_of, work):
             assert row.n_words == len(re.findall(r"\w+", texts[row.doc_id]))
 
 
+def test_rare_words_of_a_large_corpus_keep_their_counts(docs_of, work):
+    usual = " ".join(f"usual{i * i % 97}" for i in range(4000))
+    texts = [
+        "seldom heard usual1 seldom heard",
+        "usual4 seldom heard",
+        "twice twice twice",
+        "once",
+        "usual1 usual4 never",
+        "usual9 seldom",
+        "heard usual1 twice",
+        *[usual] * 450,
+    ]
+    want = brute_force(texts)
+    got = language_scores(docs_of(enumerate(texts)), work).collect()
+    assert len(got) == len(texts)
+    for row in got:
+        assert row.score == pytest.approx(want[row.doc_id], abs=1e-4)
+
+
 def test_empty_table(docs_of, work):
     assert language_scores(docs_of([]), work).count() == 0

@@ -1,8 +1,9 @@
-"""Remove lines that other documents have already had.
+"""Remove lines and paragraphs that other documents have already had.
 
-Lines are normalised and hashed, digests are grouped over the whole corpus, and
-only the occurrence that ranks first, by document id and position, stays. Short
-lines repeat by chance or convention and are left alone.
+Lines and whole paragraphs are normalised and hashed, digests are grouped over
+the whole corpus, and only the occurrence that ranks first, by document id and
+position, stays. A paragraph is the same however it is wrapped. Lines and
+paragraphs of a few words repeat by chance or convention and are left alone.
 """
 
 from __future__ import annotations
@@ -17,26 +18,40 @@ from pyspark.sql import functions as F
 from hourcast.llm.keys import packed
 from hourcast.llm.work import Workspace
 
-MIN_WORDS = 20
+MIN_WORDS = 5
 SIGNS = re.compile(r"[\W_]+")
-UNITS = "array<struct<start: int, end: int, digest: binary>>"
+UNITS = "array<struct<start: int, end: int, digest: binary, paragraph: int, whole: boolean>>"
 
 
 def text_units(text: str | None, min_words: int = MIN_WORDS) -> list[dict]:
-    """Offsets and digests of the lines with enough words; case, signs and spacing don't count."""
-    units, start = [], 0
-    for line in (text or "").split("\n"):
+    """Offsets and digests of the lines and paragraphs with enough words; case, signs and spacing don't count.
+
+    Lines without words part paragraphs. ``paragraph`` is where a unit's paragraph
+    starts, and ``whole`` marks a paragraph of several lines.
+    """
+    units, lines, start = [], [], 0
+
+    def add(first: int, end: int, words: str, whole: bool) -> None:
+        if words.count(" ") + 1 >= min_words:
+            digest = xxhash.xxh3_128_digest(words.encode("utf-8", "replace"))
+            units.append({"start": first, "end": end, "digest": digest, "paragraph": lines[0][0], "whole": whole})
+
+    for line in [*(text or "").split("\n"), ""]:
         end = start + len(line)
         words = SIGNS.sub(" ", line.lower()).strip()
-        if words.count(" ") + 1 >= min_words and words:
-            digest = xxhash.xxh3_128_digest(words.encode("utf-8", "replace"))
-            units.append({"start": start, "end": end, "digest": digest})
+        if words:
+            lines.append((start, end, words))
+            add(start, end, words, False)
+        else:
+            if len(lines) > 1:
+                add(lines[0][0], lines[-1][1], " ".join(w for _, _, w in lines), True)
+            lines = []
         start = end + 1
     return units
 
 
 def without_spans(text: str, spans: list) -> str:
-    """A text without the given lines and their line ends."""
+    """A text without the given lines or paragraphs and their line ends."""
     parts, at = [], 0
     for span in spans:
         parts.append(text[at : span["start"]])
@@ -49,11 +64,12 @@ def without_spans(text: str, spans: list) -> str:
 def without_repeated_lines(
     docs: DataFrame, work: Workspace, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """``docs`` with repeated lines cut from ``text``; adds ``removed``.
+    """``docs`` with repeated lines and paragraphs cut from ``text``; adds ``removed``.
 
-    ``removed`` lists each cut line's ``start`` and ``end`` in the original text,
-    in characters, and ``kept_in``, the document that keeps the line. Documents
-    without repeated lines stay as they are, with an empty list. Rows that repeat
+    ``removed`` lists the ``start`` and ``end`` of each cut line or paragraph in the
+    original text, in characters, and ``kept_in``, the first document that has it.
+    A paragraph that is cut whole is listed once, without its lines. Documents
+    without repeats stay as they are, with an empty list. Rows that repeat
     a document whole count as one document and stay alike. Null texts stay null.
     """
 
@@ -73,7 +89,8 @@ def without_repeated_lines(
         )
     )
     place = F.struct("doc_id", "row_key", "start")
-    repeated = (
+    # Written before the join, so that the join can split the rows of a very common line.
+    repeated = work.keep(
         found.groupBy("digest")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first <> last")
@@ -82,8 +99,11 @@ def without_repeated_lines(
     removed = (
         found.join(repeated, "digest")
         .where(~place.eqNullSafe(F.col("first")))
+        .select("row_key", "paragraph", "whole", F.struct("start", "end", F.col("first.doc_id").alias("kept_in")).alias("span"))
+        .groupBy("row_key", "paragraph")
+        .agg(F.max(F.when(F.col("whole"), F.col("span"))).alias("all"), F.collect_set("span").alias("spans"))
         .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("first.doc_id").alias("kept_in")))).alias("removed"))
+        .agg(F.sort_array(F.flatten(F.collect_list(F.when(F.col("all").isNull(), F.col("spans")).otherwise(F.array("all"))))).alias("removed"))
     )
     nothing = F.expr("cast(array() as array<struct<start: int, end: int, kept_in: bigint>>)")
     rows = docs.select(packed(docs, text, "removed").alias("row"), F.col(text).alias("text"), row_key)

@@ -33,6 +33,27 @@ def test_repeated_lines_go_and_offsets_point_into_the_original(docs_of, work):
     assert lines.without_repeated_lines(docs_of([]), work).count() == 0
 
 
+def test_short_lines_and_wrapped_paragraphs_repeat_too(docs_of, work):
+    words = LONG.split()
+    wrapped = ["\n".join(" ".join(words[i : i + n]) for i in range(0, 30, n)) for n in (3, 4, 7)]
+    texts = [
+        f"{wrapped[0]}\n\nfirst",
+        f"second\n\n{wrapped[1]}\n\na line of five words",
+        f"{wrapped[2]}\n---\nthird\nA line of five words!\nfour words are kept",
+        f"{LONG}\nfour words are kept",
+        "---\na line that only this document has\n---",
+    ]
+    got = {r.doc_id: r for r in lines.without_repeated_lines(docs_of(enumerate(texts)), work).collect()}
+    assert [got[i].text for i in range(5)] == [
+        texts[0],
+        "second\n\n\na line of five words",
+        "---\nthird\nfour words are kept",
+        "four words are kept",
+        texts[4],
+    ]
+    assert [[c.kept_in for c in got[i].removed] for i in range(5)] == [[], [0], [0, 1], [0], []]
+
+
 def test_license_phrases_and_templates(docs_of, work):
     texts = [
         "MIT License",

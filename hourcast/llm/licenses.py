@@ -1,7 +1,8 @@
 """License notices in texts, by phrases and by an exact set-similarity join with templates.
 
-A block of text (a line) meets a template when it holds at least 80% of the
-template's words. Words are put in one global order, rarest first. A block that
+A block of text meets a template when it holds at least 80% of the template's
+words. Blocks are lines and, for notices that are wrapped over lines, overlapping
+runs of words, so that any notice lies whole in one of them. Words are put in one global order, rarest first. A block that
 meets a template must then share a word of the template's short prefix, so
 blocks join with prefixes only; size and the position of the first shared word
 rule out most of the rest, and the survivors are verified exactly.
@@ -48,10 +49,14 @@ TEMPLATES = {
 }
 
 
+def all_words(text: str) -> list[str]:
+    """The words of a template, split as document texts are."""
+    return "".join(c if c.isalnum() or ord(c) > 127 else " " for c in text.translate(str.maketrans(UPPER, LOWER))).split()
+
+
 def template_words(text: str) -> list[str]:
-    """The distinct words of a template, split as document texts are."""
-    letters = "".join(c if c.isalnum() or ord(c) > 127 else " " for c in text.translate(str.maketrans(UPPER, LOWER)))
-    return list(dict.fromkeys(letters.split()))
+    """The distinct words of a template."""
+    return list(dict.fromkeys(all_words(text)))
 
 
 def plain(text: Column) -> Column:
@@ -110,7 +115,7 @@ def with_licenses(
     """Per row of ``docs``: its id and the licenses that its whole text names.
 
     ``n_words``; ``n_base``, ``first_word``, ``last_word`` and ``base_labels``
-    for the phrases; ``labels``, which adds the templates that a line meets; and
+    for the phrases; ``labels``, which adds the templates that a block meets; and
     ``score``, 1 with a phrase, else the highest containment of a template, or 0.
     Null texts count as empty. Rows that repeat a document get the same result.
     """
@@ -119,9 +124,12 @@ def with_licenses(
         raise ValueError(f"templates may have {MOST_TEMPLATE_WORDS} distinct words together")
     words = F.filter(F.split("plain", "[ \n]+"), lambda w: w != "")
     known = F.array(*map(F.lit, vocabulary))
-    blocks = F.filter(
-        F.transform(F.split("plain", "\n"), lambda line: F.array_intersect(F.split(line, " "), known)), lambda b: F.size(b) > 1
-    )
+    lines = F.transform(F.split("plain", "\n"), lambda line: F.array_intersect(F.split(line, " "), known))
+    # A run is twice as long as the longest template, and the next one starts at its middle.
+    step = max((len(all_words(t)) for t in templates.values()), default=1)
+    starts = F.sequence(F.lit(1), F.greatest(F.col("n_words").cast("int"), F.lit(1)), F.lit(step))
+    runs = F.transform(starts, lambda at: F.array_intersect(F.slice("words", at, 2 * step), known))
+    blocks = F.filter(F.when(F.contains("plain", F.lit("\n")), F.concat(lines, runs)).otherwise(lines), lambda b: F.size(b) > 1)
     digest = work.keep(
         docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(doc_id), F.col(text)).alias("row_key"), plain(F.col(text)).alias("plain"))
         .select("doc_id", "row_key", "plain", words.alias("words"))
@@ -134,8 +142,7 @@ def with_licenses(
             blocks.alias("blocks"),
         )
     )
-    lines = digest.select("row_key", F.explode("blocks").alias("block"))
-    found = _matches(lines, templates).groupBy("row_key").agg(
+    found = _matches(digest.select("row_key", F.explode("blocks").alias("block")), templates).groupBy("row_key").agg(
         F.collect_set("template").alias("templates"), F.max("containment").alias("containment")
     )
     places = F.coalesce("places", F.expr("cast(array() as array<struct<label: string, n: bigint, first: bigint, last: bigint>>)"))

@@ -78,11 +78,23 @@ def test_license_phrases_and_templates(docs_of, work):
         assert row.base_labels == ",".join(sorted({label for _, label in places}))
         for name, template in licenses.TEMPLATES.items():
             wanted = set(licenses.template_words(template))
-            met = any(len(wanted & set(licenses.template_words(line))) >= 0.8 * len(wanted) for line in (texts[i] or "").split("\n"))
+            met = len(wanted & set(licenses.template_words(texts[i] or ""))) >= 0.8 * len(wanted)
             assert (name in row.labels.split(",")) == met
     assert licenses.with_licenses(docs_of([]), work).count() == 0
 
 
+def test_license_notices_wrapped_over_lines(docs_of, work):
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:"""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    cases = [(notice, label, n) for notice, label in ((bsd, "bsd-header"), (mit, "mit-grant")) for n in range(0, 80, 9)]
+    texts = [f"{'filler ' * n}\n{notice}\n{'filler ' * 90}" for notice, _, n in cases]
+    got = {r.doc_id: r for r in licenses.with_licenses(docs_of(enumerate(texts)), work).collect()}
+    assert [got[i].labels for i in range(len(cases))] == [label for _, label, _ in cases]
+
+
 def test_items_are_found_by_exact_containment(spark, docs_of):
     rng = random.Random(2)
     vocabulary = [f"v{i}" for i in range(3000)]

@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm import contamination, licenses, lines, mixing, ngrams, quality, shards, simhash, toxicity, vectors
+from hourcast.llm import (
+    clusters,
+    contamination,
+    licenses,
+    lines,
+    mixing,
+    ngrams,
+    products,
+    quality,
+    search,
+    shards,
+    simhash,
+    toxicity,
+    vectors,
+)
 from hourcast.llm.keys import word_count
 from hourcast.llm.work import Workspace
 
@@ -14,6 +30,7 @@ MAX_EPOCHS = 3.0
 MIX_SEED = 23
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.5
+ASKED_EVERY = 100
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -122,3 +139,29 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names."""
     return licenses.with_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"), Workspace(spark, "license-notices"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding, after three rounds from seeded starts."""
+    work = Workspace(spark, "embedding-clusters")
+    first = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found, centroids = clusters.cluster_vectors(_table(spark, data_dir, "embeddings"), work, first)
+    spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).collect()
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    inertia = sum(r.cluster_inertia for r in spread)
+    facts = [(r.cluster, r.cluster_inertia, inertia, digests[r.cluster]) for r in spread]
+    named = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(named), "cluster").select("vec_id", "cluster", "distance", *named.columns[1:])
+
+
+def embedding_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner products for every hundredth embedding."""
+    vectors_ = _table(spark, data_dir, "embeddings")
+    asked = vectors_.where(F.col("vec_id") % ASKED_EVERY == 0)
+    return products.highest_products(vectors_, asked, Workspace(spark, "embedding-matches"))
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that share the most telling terms with each benchmark item."""
+    items = _table(spark, data_dir, "benchmark")
+    return search.ranked_documents(_table(spark, data_dir, "documents"), items, Workspace(spark, "benchmark-rankings"))

@@ -6,6 +6,8 @@ table again instead of repeating the job from its start.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.session import new_run_dir, remove_own_folder
@@ -38,6 +40,11 @@ class Workspace:
         table._workspace_path = path
         return table
 
+    def keep_each(self, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+        """Write tables one by one, each before the next is asked for, and return them as one table."""
+        paths = [self.keep(part)._workspace_path for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def drop(self, table: DataFrame) -> None:
         """Delete a table that this workspace wrote and nothing will read again."""
         path = getattr(table, "_workspace_path", None)

@@ -39,19 +39,61 @@ def test_short_lines_and_wrapped_paragraphs_repeat_too(docs_of, work):
     texts = [
         f"{wrapped[0]}\n\nfirst",
         f"second\n\n{wrapped[1]}\n\na line of five words",
-        f"{wrapped[2]}\n---\nthird\nA line of five words!\nfour words are kept",
-        f"{LONG}\nfour words are kept",
+        f"{wrapped[2]}\n---\nthird\nA line of five words!\na common line stays",
+        f"{LONG}\nown line\na common line stays",
+        f"Own start. {LONG}. Own end.",
         "---\na line that only this document has\n---",
     ]
     got = {r.doc_id: r for r in lines.without_repeated_lines(docs_of(enumerate(texts)), work).collect()}
-    assert [got[i].text for i in range(5)] == [
+    assert [got[i].text for i in range(6)] == [
         texts[0],
         "second\n\n\na line of five words",
-        "---\nthird\nfour words are kept",
-        "four words are kept",
-        texts[4],
+        "---\nthird\nA line of five words!\na common line stays",
+        "own line\na common line stays",
+        "Own start. Own end.",
+        texts[5],
     ]
-    assert [[c.kept_in for c in got[i].removed] for i in range(5)] == [[], [0], [0, 1], [0], []]
+    assert [[c.kept_in for c in got[i].removed] for i in range(6)] == [[], [0], [0], [0], [0], []]
+
+
+def plain_passages(texts, least):
+    """For every text the words that a plain scan in id order cuts: runs of lines or sentences had before."""
+    had, result = set(), []
+    for text in texts:
+        cut, new = set(), set()
+        for ends in (r"\n", r"(?<=[.!?])\s+|\n[\W_]*\n"):
+            own, run, at = set(), [], 0
+            for part in [*re.split(ends, text), None]:
+                words = tuple(re.findall(r"[^\W_]+", (part or "").lower()))
+                if part is not None and not words:
+                    continue
+                if part is not None and (words in had or words in own):
+                    run += range(at, at + len(words))
+                else:
+                    cut |= set(run) if len(run) >= least else set()
+                    run = []
+                own.add(words)
+                at += len(words)
+            new |= own
+        had |= new
+        words = re.findall(r"[^\W_]+", text)
+        result.append([w for i, w in enumerate(words) if i not in cut])
+    return result
+
+
+def test_cut_passages_equal_a_plain_scan(docs_of, work):
+    rng = random.Random(12)
+    sentences = [" ".join(f"w{rng.randrange(500)}" for _ in range(rng.choice([1, 3, 8, 15]))) + rng.choice([".", "!", ""]) for _ in range(60)]
+    texts = []
+    for _ in range(120):
+        start = rng.randrange(50)
+        parts = [*rng.choices(sentences, k=rng.randrange(4)), *sentences[start : start + rng.randrange(8)], f"own{len(texts)} words."]
+        texts.append("".join(p + rng.choice([" ", "\n", "\n", "\n\n"]) for p in parts))
+    texts.append(" ".join(f"long{i}" for i in range(100_000)) + "\n" + " ".join(texts))
+    got = {r.doc_id: r for r in lines.without_repeated_lines(docs_of(enumerate(texts)), work, min_words=12).collect()}
+    want = plain_passages(texts, 12)
+    assert [re.findall(r"[^\W_]+", got[i].text) for i in range(len(texts))] == want
+    assert 20 < sum(bool(r.removed) for r in got.values()) < 110
 
 
 def test_license_phrases_and_templates(docs_of, work):

@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,13 @@ def write_dates(df: DataFrame, path: str, sort_within: Sequence[str] | None = No
     rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("date").parquet(path)
 
 
+def on_dates(dates: Iterable[dt.date | None]) -> Column:
+    """True for rows whose ``date`` is one of ``dates``; as literals, so that a scan skips all other partitions."""
+    known = sorted({d for d in dates if d is not None})
+    found = F.col("date").between(known[0], known[-1]) & F.col("date").isin(known) if known else F.lit(False)
+    return found | F.col("date").isNull() if None in dates else found
+
+
 def upsert_partitioned(
     batch: DataFrame,
     path: str,
@@ -75,35 +82,39 @@ def upsert_partitioned(
     ts_col: str = "ts_utc",
     order: str = "seq",
     sort_within: Sequence[str] | None = None,
-) -> DataFrame:
+) -> list[dt.date | None]:
     """Merge ``batch`` into the date-partitioned table at ``path``; the greatest ``order`` wins per key.
 
     Only the dates the batch touches are read and rewritten; a table that does
     not exist yet is written once. Replaying a batch changes nothing. Returns the
-    batch with its ``date`` column.
+    touched dates, one per calendar day; rows without a time belong to the date ``None``.
     """
     spark = batch.sparkSession
     cols = [c for c in batch.columns if c != "date"]
     staged = batch.select(*cols, utc_date(ts_col).alias("date")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if staged.isEmpty():
-            return staged
+        dates = [row["date"] for row in staged.select("date").distinct().collect()]
+        if not dates:
+            return dates
         if not path_exists(spark, path):
             write_dates(keep_last(staged, [*keys], order), path, sort_within)
-            return staged
-        touched = staged.select(F.col("date").alias("_touched")).distinct()
-        existing = spark.read.parquet(path).select(*cols, "date")
-        existing = existing.join(touched, existing["date"].eqNullSafe(touched["_touched"]), "left_semi")
+            return dates
+        existing = read_dates(spark, path, staged.schema, dates)
         merged = keep_last(existing.unionByName(staged), [*keys], order)
         stage_dir = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
         write_dates(merged, stage_dir)
-        write_dates(spark.read.parquet(stage_dir).select(*cols, "date"), path, sort_within)
+        write_dates(spark.read.schema(staged.schema).parquet(stage_dir), path, sort_within)
         remove_own_folder(spark, stage_dir)
-        return staged
+        return dates
     finally:
         staged.unpersist()
 
 
+def read_dates(spark: SparkSession, path: str, schema: T.StructType | str, dates: Iterable[dt.date | None]) -> DataFrame:
+    """The rows of some dates of a date-partitioned table; other partitions are not read."""
+    return spark.read.schema(schema).parquet(path).where(on_dates(dates))
+
+
 def append_run_record(spark: SparkSession, path: str, stage: str, ok: bool | None, **fields) -> None:
     """Append one status record to the run log (an append-only table)."""
     now = dt.datetime.now(dt.timezone.utc)

@@ -10,6 +10,8 @@ batch jobs do.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,8 @@ from hourcast.plans.news import INGESTED_COLUMNS, ingest_news_rows
 from hourcast.plans.store import Store
 from hourcast.schemas import FORECAST_COLUMNS, FORECAST_KEYS, INGESTED_NEWS, MARKET, MARKET_COLUMNS, PAYLOAD
 from hourcast.session import path_exists
-from hourcast.sources.sinks import upsert_partitioned, write_dates
+from hourcast.sources.sinks import read_dates, upsert_partitioned, write_dates
+from hourcast.streaming.recent import refresh_recent_bars
 
 LATEST_FORECASTS = T.StructType(
     [
@@ -33,8 +36,8 @@ LATEST_FORECASTS = T.StructType(
         T.StructField("model_name", T.StringType()),
     ]
 )
-# Bars needed to compute the newest bar's features (24-bar frames plus one lag).
-STATE_BARS = 25
+BARS = "crypto string, ts_utc timestamp, price_usd double, mktcap_usd double, volume_24h_usd double, seq bigint, date date"
+DATED_MARKET = T.StructType([*MARKET.fields, T.StructField("date", T.DateType())])
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -63,25 +66,25 @@ def stored_bars(spark: SparkSession, store: Store) -> DataFrame:
     path = store.path("hourly_bars")
     if not path_exists(spark, path):
         return market.hourly_bars(spark.createDataFrame([], MARKET))
-    return spark.read.parquet(path).where(F.col("ts_utc").isNotNull()).drop("date")
+    return spark.read.schema(BARS).parquet(path).where(F.col("ts_utc").isNotNull()).drop("date")
 
 
-def merge_market_batch(batch: DataFrame, store: Store) -> DataFrame:
-    """Upsert one micro-batch into the market history and refresh the bars of the touched dates.
+def merge_market_batch(batch: DataFrame, store: Store) -> list[dt.date]:
+    """Upsert one micro-batch into the market history and refresh the bars of the touched dates, which it returns.
 
     Each touched date also gets a row that only marks it, so that its partition is
     replaced even when a later landing has removed its last bar.
     """
     spark = batch.sparkSession
     rows = merge.upsert_market(batch.select(*MARKET_COLUMNS))
-    staged = upsert_partitioned(rows, store.market_history, ["ts_utc", "crypto"])
-    if not path_exists(spark, store.market_history):
-        return staged
-    touched = staged.where(F.col("date").isNotNull()).select("date").distinct()
-    history = spark.read.parquet(store.market_history).join(touched, "date", "left_semi")
-    bars = market.hourly_bars(history.select(*MARKET_COLUMNS)).withColumn("date", utc_date("ts_utc"))
-    write_dates(bars.unionByName(touched, allowMissingColumns=True), store.path("hourly_bars"))
-    return staged
+    touched = upsert_partitioned(rows, store.market_history, ["ts_utc", "crypto"])
+    dates = [d for d in touched if d is not None]
+    if dates:
+        history = read_dates(spark, store.market_history, DATED_MARKET, dates)
+        bars = market.hourly_bars(history.select(*MARKET_COLUMNS)).withColumn("date", utc_date("ts_utc"))
+        marks = spark.createDataFrame([(d,) for d in dates], "date date")
+        write_dates(bars.unionByName(marks, allowMissingColumns=True), store.path("hourly_bars"))
+    return dates
 
 
 def stream_hourly_bars_job(spark: SparkSession, source: str, store: Store, checkpoint: str,
@@ -135,13 +138,17 @@ def stream_news_job(spark: SparkSession, source: str, stored_news: DataFrame, ru
 
 
 def forecast_batch(batch: DataFrame, batch_id: int, store: Store, model) -> None:
-    """Merge one micro-batch, then forecast every touched asset from the features of its newest bar."""
+    """Merge one micro-batch, then forecast every touched asset from the features of its newest bar.
+
+    Features come from the newest bars of each asset, which are kept beside the history.
+    """
     spark = batch.sparkSession
-    merge_market_batch(batch, store)
+    dates = merge_market_batch(batch, store)
     touched = batch.select(clean_symbol("crypto").alias("crypto")).where(F.col("crypto").isNotNull()).distinct()
-    bars = stored_bars(spark, store).join(touched, "crypto", "left_semi")
+    bars = stored_bars(spark, store)
+    fresh = read_dates(spark, store.path("hourly_bars"), BARS, dates).where("ts_utc IS NOT NULL") if dates else bars.limit(0)
+    recent = refresh_recent_bars(touched, dates, fresh, bars, store.path("recent_bars"))
     w = Window.partitionBy("crypto").orderBy(F.col("ts_utc").desc())
-    recent = bars.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= STATE_BARS).drop("_rn")
     rows = feat.feature_history(recent)
     newest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     scored = mdl.score_model(newest, model).persist()

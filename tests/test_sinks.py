@@ -3,7 +3,7 @@ import os
 from hourcast.operators import market, merge
 from hourcast.schemas import MARKET_COLUMNS, NEWS, NEWS_COLUMNS
 from hourcast.sources.csv import detect_separator, scan_csv
-from hourcast.sources.sinks import append_log, upsert_partitioned, write_snapshot
+from hourcast.sources.sinks import append_log, read_dates, upsert_partitioned, write_snapshot
 from tests.helpers import NEWS_DDL, market_rows, ts
 
 
@@ -22,6 +22,24 @@ def test_upsert_rewrites_only_touched_dates_and_replays_cleanly(spark, scratch):
     assert [f for f in os.listdir(f"{path}/date=2025-01-01") if f.endswith(".parquet")] == day1
 
 
+def test_reads_of_touched_dates_skip_all_others(spark, scratch):
+    path = f"{scratch}/history"
+    rows = merge.upsert_market(market_rows(spark, [(d, ts(0, day=d), "A", float(d)) for d in range(1, 9)] + [(9, None, "A", 9.0)]))
+    touched = upsert_partitioned(rows, path, ["ts_utc", "crypto"])
+    assert len(touched) == 9 and None in touched
+    # A made-up broken file in a date that later batches do not touch.
+    with open(f"{path}/date=2025-01-01/part-broken.parquet", "w") as file:
+        file.write("not a table")
+    late = merge.upsert_market(market_rows(spark, [(10, ts(1, day=8), "A", 1.0), (11, ts(0, day=3), "A", None), (12, None, "A", 2.0)]))
+    assert sorted(map(str, upsert_partitioned(late, path, ["ts_utc", "crypto"]))) == ["2025-01-03", "2025-01-08", "None"]
+    schema = spark.read.parquet(f"{path}/date=2025-01-08").schema.add("date", "date")
+    part = read_dates(spark, path, schema, [ts(0, day=3).date(), ts(0, day=8).date(), None])
+    assert sorted(r["seq"] for r in part.collect()) == [8, 10, 11, 12]
+    plan = part.where("date IS NOT NULL")._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters") :].split("PushedFilters")[0]
+    assert ">= 2025-01-03" in filters and "<= 2025-01-08" in filters
+
+
 def test_snapshot_replaces_and_keeps_schema_when_empty(spark, scratch):
     path = f"{scratch}/latest"
     rows = market_rows(spark, [(1, ts(0), "A", 1.0), (2, ts(1), "B", 2.0)])

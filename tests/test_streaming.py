@@ -1,5 +1,8 @@
 """Streams must end with the same tables as their batch twins, across restarts and replays."""
 
+import math
+import random
+
 from pyspark.sql import functions as F
 
 from hourcast.operators import market, merge
@@ -123,6 +126,52 @@ def test_streams_drop_bars_and_forecasts_that_a_later_landing_removes(spark, sf0
     assert [r["crypto"] for r in jobs.stored_bars(spark, store).collect()] == ["B"]
 
 
+def test_forecasts_read_only_touched_dates_and_kept_bars(spark, scratch):
+    """Bars far back can't be read any more, and forecasts equal those from all bars; prices are made up."""
+    from hourcast.operators import features as feat
+    from hourcast.operators import model as mdl
+
+    rng = random.Random(3)
+    model = {"features": ["ma_24", "vol_24"], "weights": [1.0, 5.0], "means": None, "scales": None, "intercept": 0.0, "target": "r", "model_name": "m"}
+    store = Store(f"{scratch}/store")
+    rows = [(h * 3 + i, ts(h % 24, day=1 + h // 24), a, rng.uniform(1, 9)) for h in range(24 * 12) for i, a in enumerate("ABC") if a != "C" or h % 9 == 0]
+    jobs.forecast_batch(market_rows(spark, rows), 0, store, model)
+    for day in range(1, 9):
+        for table in ("market_history", "hourly_bars"):
+            with open(f"{store.path(table)}/date=2025-01-{day:02}/part-broken.parquet", "w") as file:
+                file.write("not a table")
+    batches = [
+        [(2000 + h, ts(h % 24, day=12 + h // 24), "A", rng.uniform(1, 9)) for h in range(30)],
+        [(3000 + h, ts(h, day=13), "A", None) for h in range(6)] + [(3100, ts(3, day=11), "B", 4.0)],
+        [(3000 + h, ts(h, day=13), "A", None) for h in range(6)],
+        [(4000, ts(1, day=9), "B", 77.0), (4001, ts(5, day=14), "C", 2.0), (4002, ts(6, day=14), "new", 1.0)],
+    ]
+    for number, batch in enumerate(batches, 1):
+        rows += batch
+        jobs.forecast_batch(market_rows(spark, batch), number, store, model)
+    features = feat.feature_history(market.hourly_bars(merge.upsert_market(market_rows(spark, rows))))
+    last = features.groupBy("crypto").agg(F.max("ts_utc").alias("ts_utc")).join(features, ["crypto", "ts_utc"])
+    want = {r["crypto"]: (r["ts_utc"], r["yhat"]) for r in mdl.score_model(last, model).collect()}
+    stored = spark.read.parquet(store.predictions_latest)
+    got = {r["crypto"]: (r["ts_utc"], r["yhat"]) for r in stored.collect()}
+    assert got.keys() == want.keys() == {"A", "B", "C", "NEW"}
+    for crypto, (at, yhat) in want.items():
+        assert got[crypto][0] == at and math.isclose(got[crypto][1], yhat, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_kept_bars_are_refilled_when_null_prices_remove_too_many(spark, scratch):
+    from hourcast.streaming.recent import KEPT_BARS
+
+    store = Store(f"{scratch}/store")
+    model = {"features": ["ma_24"], "weights": [1.0], "means": None, "scales": None, "intercept": 0.0, "target": "r", "model_name": "m"}
+    hours = range(24 * 5)
+    jobs.forecast_batch(market_rows(spark, [(h, ts(h % 24, day=1 + h // 24), "A", float(h)) for h in hours]), 0, store, model)
+    gone = hours[-KEPT_BARS + 10 :]
+    jobs.forecast_batch(market_rows(spark, [(500 + h, ts(h % 24, day=1 + h // 24), "A", None) for h in gone]), 1, store, model)
+    left = hours[: len(hours) - len(gone)]
+    assert [r["yhat"] for r in spark.read.parquet(store.predictions_latest).collect()] == [sum(left[-24:]) / 24]
+
+
 def test_stream_of_known_news_gives_an_empty_typed_table(spark, sf001, scratch):
     t = Tables(spark, sf001)
     # A made-up feed document whose only story is stored already.

@@ -1,16 +1,17 @@
 """Hourly bars as earlier job runs saw them, from the rows that had landed by then.
 
-A run needs only the last bars of each of its assets. It therefore asks for the
-newest hours that ever had a price, and each hour answers all runs in one pass
-over its landed rows in landing order. Where late landings leave a run with too
-few bars, it asks again for twice as many hours.
+A price counts from its landing until the next one for the same observation time. Only
+a later null ends it without a successor, so all other prices form a running maximum over
+landing order, which one window per hour looks up for every run at once. The few
+prices that were withdrawn later are matched by the interval in which they counted.
+
+A run needs only the last bars of each of its assets. It therefore asks for the newest
+hours that ever had a price. Where late landings leave a run with too few bars, it asks
+again for twice as many hours.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,33 +20,36 @@ from hourcast.operators.features import LONGEST_FRAME
 from hourcast.session import new_run_dir
 
 FIRST_HOURS = 32
-ANSWERS = "run bigint, crypto string, place int, ts_utc timestamp, price_usd double"
 
 
-def hours_as_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Answer requests for an hour's price from the rows that landed before them.
+def price_intervals(landed: DataFrame) -> DataFrame:
+    """The prices of ``crypto, ts_utc, observed, run, price_usd`` with ``until``, the landing that withdrew them.
+
+    ``ts_utc`` is the hour of the time ``observed``. ``until`` is null for prices that stand
+    or that another price replaced.
+    """
+    later = Window.partitionBy("crypto", "ts_utc", "observed").orderBy("run").rowsBetween(1, Window.unboundedFollowing)
+    withdrawn = F.min(F.when(F.col("price_usd").isNull(), F.col("run"))).over(later)
+    return landed.withColumn("until", withdrawn).where("price_usd IS NOT NULL")
+
+
+def prices_as_of(intervals: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request's price of an hour, as known at its run; requests without one are left out.
 
-    Rows come by asset, hour and landing number. Only the newest price of each
-    observation time within the current hour is held, over batches too.
+    ``requests`` has ``run, crypto, place, ts_utc``. Of the times observed within the hour, the last counts.
     """
-    current, prices, newest = None, {}, None
-    for frame in frames:
-        answers = []
-        columns = (frame[c].tolist() for c in ("crypto", "ts_utc", "observed", "price_usd", "place"))
-        for i, (crypto, hour, observed, price, place) in enumerate(zip(*columns)):
-            if (crypto, hour) != current:
-                current, prices, newest = (crypto, hour), {}, None
-            if place < 0:
-                if price == price:
-                    prices[observed] = price
-                else:
-                    prices.pop(observed, None)
-                newest = None
-            elif prices:
-                newest = max(prices) if newest is None else newest
-                answers.append((i, prices[newest]))
-        found = frame.iloc[[i for i, _ in answers]]
-        yield found[["run", "crypto", "place", "ts_utc"]].assign(price_usd=[p for _, p in answers])
+    price = F.struct("observed", F.col("run").alias("landed"), "price_usd").alias("price")
+    standing = intervals.where("until IS NULL").select("crypto", "ts_utc", "run", price)
+    landed_before = Window.partitionBy("crypto", "ts_utc").orderBy("run").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    lasting = (
+        standing.unionByName(requests, allowMissingColumns=True)
+        .withColumn("price", F.max("price").over(landed_before))
+        .where("place IS NOT NULL")
+    )
+    withdrawn = intervals.where("until IS NOT NULL").select("crypto", "ts_utc", "until", price)
+    brief = requests.join(withdrawn, ["crypto", "ts_utc"]).where("price.landed <= run AND run < until").drop("until")
+    best = lasting.unionByName(brief).groupBy("run", "crypto", "place", "ts_utc").agg(F.max("price").alias("price"))
+    return best.where("price IS NOT NULL").select("run", "crypto", "place", "ts_utc", "price.price_usd")
 
 
 def bars_as_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -62,7 +66,6 @@ def bars_as_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
         F.unix_micros("ts_utc").alias("observed"),
         F.col("seq").alias("run"),
         nan_to_null("price_usd").alias("price_usd"),
-        F.lit(-1).alias("place"),
     ).where("crypto IS NOT NULL AND ts_utc IS NOT NULL")
     by_hour = Window.partitionBy("crypto").orderBy("ts_utc")
     folder = new_run_dir(rows.sparkSession, "bars_as_of")
@@ -71,20 +74,15 @@ def bars_as_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return rows.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    priced = landed.where("price_usd IS NOT NULL").select("crypto", "ts_utc").distinct()
+    intervals = kept(price_intervals(landed), "intervals")
+    priced = intervals.select("crypto", "ts_utc").distinct()
     hours = kept(priced.withColumn("place", F.row_number().over(by_hour)), "hours")
     asking = runs.join(hours, ["crypto", "ts_utc"]).select("run", "crypto", F.col("place").alias("last"))
     depth, complete = FIRST_HOURS, []
     while True:
         places = F.sequence(F.greatest(F.col("last") - depth + 1, F.lit(1)), F.col("last"))
         requests = asking.select("run", "crypto", F.explode(places).alias("place")).join(hours, ["crypto", "place"])
-        answered = (
-            landed.unionByName(requests, allowMissingColumns=True)
-            .withColumn("observed", F.coalesce("observed", F.lit(0)))
-            .repartition("crypto", "ts_utc")
-            .sortWithinPartitions("crypto", "ts_utc", "run", "place")
-            .mapInPandas(hours_as_of, ANSWERS)
-        )
+        answered = prices_as_of(intervals, requests)
         known = F.count(F.lit(1)).over(Window.partitionBy("run", "crypto"))
         last = F.max("place").over(Window.partitionBy("run", "crypto"))
         bars = kept(answered.select("*", known.alias("known"), last.alias("last")), f"bars-{depth}")

@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourcast.functions import clean_symbol, utc_date
 from hourcast.operators import features as feat
-from hourcast.operators import market, merge
+from hourcast.operators import market, merge, news
 from hourcast.operators import model as mdl
-from hourcast.plans.news import INGESTED_COLUMNS, ingest_news_rows
+from hourcast.plans.news import INGESTED_COLUMNS, capped_entries, ingest_rows
 from hourcast.plans.store import Store
 from hourcast.schemas import FORECAST_COLUMNS, FORECAST_KEYS, INGESTED_NEWS, MARKET, MARKET_COLUMNS, PAYLOAD
 from hourcast.session import path_exists
@@ -37,6 +38,8 @@ LATEST_FORECASTS = T.StructType(
     ]
 )
 BARS = "crypto string, ts_utc timestamp, price_usd double, mktcap_usd double, volume_24h_usd double, seq bigint, date date"
+LINK_PARTS = 64
+SEEN_LINKS = "link string, batch_id bigint, part int"
 DATED_MARKET = T.StructType([*MARKET.fields, T.StructField("date", T.DateType())])
 
 
@@ -96,42 +99,61 @@ def stream_hourly_bars_job(spark: SparkSession, source: str, store: Store, check
     return stored_bars(spark, store).select(*cols)
 
 
+def _link_part(link: str) -> Column:
+    return F.pmod(F.xxhash64(link), F.lit(LINK_PARTS)).cast("int").alias("part")
+
+
+def seen_links(spark: SparkSession, path: str, entries: DataFrame, stored_news: DataFrame) -> DataFrame:
+    """The links seen so far among which those of ``entries`` could be, with the batch that saw them.
+
+    Links are stored by hash, and only the parts into which the entries' links fall are
+    read. The index starts from the links of ``stored_news``.
+    """
+    if not path_exists(spark, path):
+        first = news.stored_links(stored_news).select("link", F.lit(-1).cast("bigint").alias("batch_id"), _link_part("link"))
+        first.repartition("part").write.partitionBy("part").parquet(path)
+    parts = [row["part"] for row in entries.where("link <> ''").select(_link_part("link")).distinct().collect()]
+    return spark.read.schema(SEEN_LINKS).parquet(path).where(F.col("part").isin(parts))
+
+
 def news_batch(batch: DataFrame, batch_id: int, store: Store, stored_news: DataFrame,
                rules: DataFrame, lexicon: DataFrame) -> None:
     """Emit the new rows of one micro-batch of feed documents, exactly once per link.
 
-    Documents already processed by an earlier batch are skipped; rows written by
-    this same batch id are left out of the known-link check, so a replay writes
-    them again, once, into its own batch partition.
+    Documents already processed by an earlier batch are skipped; links seen by
+    this same batch id don't count as known, so a replay writes its rows again,
+    once, into its own batch partition. Documents are parsed once.
     """
     spark = batch.sparkSession
     docs = batch.dropDuplicates(["seq"])
-    seen_path, out_path = store.path("news_documents"), store.news_history
-    known = stored_news.where(F.col("link").isNotNull()).select("link")
+    seen_path, links_path, batch_col = store.path("news_documents"), store.path("news_links"), F.lit(batch_id).cast("bigint").alias("batch_id")
     if path_exists(spark, seen_path):
         earlier = spark.read.schema("seq long, batch_id long").parquet(seen_path).where(F.col("batch_id") != batch_id)
         docs = docs.join(earlier.select("seq"), "seq", "left_anti")
-    if path_exists(spark, out_path):
-        emitted = spark.read.schema("link string, batch_id long").parquet(out_path).where(F.col("batch_id") != batch_id).select("link")
-        known = known.unionByName(emitted)
-    rows = ingest_news_rows(docs, known, rules, lexicon).select(*INGESTED_COLUMNS)
-    writer = dict(partitionOverwriteMode="dynamic")
-    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").options(**writer).partitionBy(
-        "batch_id"
-    ).parquet(out_path)
-    docs.select("seq", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("overwrite").options(
-        **writer
-    ).partitionBy("batch_id").parquet(seen_path)
+    entries = capped_entries(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    known = seen_links(spark, links_path, entries, stored_news).where(F.col("batch_id") != batch_id)
+    fresh = news.new_links(entries, known).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        writer = dict(partitionOverwriteMode="dynamic")
+        ingest_rows(fresh, rules, lexicon).select(*INGESTED_COLUMNS, batch_col).write.mode("overwrite").options(
+            **writer
+        ).partitionBy("batch_id").parquet(store.news_history)
+        links = fresh.where("link <> ''").select("link", batch_col, _link_part("link"))
+        links.repartition("part").write.mode("append").partitionBy("part").parquet(links_path)
+        docs.select("seq", batch_col).write.mode("overwrite").options(**writer).partitionBy("batch_id").parquet(seen_path)
+    finally:
+        fresh.unpersist()
+        entries.unpersist()
 
 
 def stream_news_job(spark: SparkSession, source: str, stored_news: DataFrame, rules: DataFrame,
                     lexicon: DataFrame, store: Store, checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Ingest feed documents as they land; returns every row emitted over the stream."""
-    from hourcast.operators.news import normalize_text
+    """Ingest feed documents as they land; returns every row emitted over the stream.
 
-    stored = stored_news.select(normalize_text("link").alias("link"))
+    ``stored_news`` is what had been stored before the stream's first batch.
+    """
     stream = file_stream(spark, source, PAYLOAD, max_files)
-    _run(stream, lambda df, bid: news_batch(df, bid, store, stored, rules, lexicon), checkpoint)
+    _run(stream, lambda df, bid: news_batch(df, bid, store, stored_news, rules, lexicon), checkpoint)
     if not path_exists(spark, store.news_history):
         return spark.createDataFrame([], INGESTED_NEWS)
     return spark.read.schema(INGESTED_NEWS).parquet(store.news_history)

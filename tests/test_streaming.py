@@ -172,6 +172,26 @@ def test_kept_bars_are_refilled_when_null_prices_remove_too_many(spark, scratch)
     assert [r["yhat"] for r in spark.read.parquet(store.predictions_latest).collect()] == [sum(left[-24:]) / 24]
 
 
+def test_a_feed_batch_reads_only_the_parts_its_links_fall_into(spark, sf001, scratch):
+    """Made-up feeds; all other parts of the link index are broken before the second one lands."""
+    t = Tables(spark, sf001)
+    store = Store(f"{scratch}/store")
+
+    def land(batch_id, *names):
+        items = "".join(f"<item><title>{n}</title><link>http://x/{n}</link></item>" for n in names)
+        feed = spark.createDataFrame([(batch_id, "desk", "k", ts(0), f"<rss><channel>{items}</channel></rss>")], PAYLOAD)
+        jobs.news_batch(feed, batch_id, store, spark.createDataFrame([("http://x/old",)], "link string"), t.keyword_rules, t.lexicon)
+        return sorted(r["title"] for r in spark.read.parquet(store.news_history).collect())
+
+    assert land(1, "old", *"abcdefgh") == list("abcdefgh")
+    index = spark.read.parquet(store.path("news_links"))
+    part = index.where("link = 'http://x/c'").first()["part"]
+    for other in {r["part"] for r in index.collect()} - {part}:
+        with open(f"{store.path('news_links')}/part={other}/part-broken.parquet", "w") as file:
+            file.write("not a table")
+    assert land(2, "c") == list("abcdefgh")
+
+
 def test_stream_of_known_news_gives_an_empty_typed_table(spark, sf001, scratch):
     t = Tables(spark, sf001)
     # A made-up feed document whose only story is stored already.

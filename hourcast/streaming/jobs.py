@@ -57,7 +57,8 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Hand all micro-batches that are available to ``handler``, from where the checkpoint left off."""
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
     ).start()
@@ -94,7 +95,7 @@ def stream_hourly_bars_job(spark: SparkSession, source: str, store: Store, check
                            max_files: int | None = None) -> DataFrame:
     """Keep hourly bars current as market rows land; returns the bars after the last batch."""
     stream = file_stream(spark, source, MARKET, max_files)
-    _run(stream, lambda df, _id: merge_market_batch(df, store), checkpoint)
+    run_batches(stream, lambda df, _id: merge_market_batch(df, store), checkpoint)
     cols = ["crypto", "ts_utc", "price_usd", "mktcap_usd", "volume_24h_usd", "seq"]
     return stored_bars(spark, store).select(*cols)
 
@@ -153,7 +154,7 @@ def stream_news_job(spark: SparkSession, source: str, stored_news: DataFrame, ru
     ``stored_news`` is what had been stored before the stream's first batch.
     """
     stream = file_stream(spark, source, PAYLOAD, max_files)
-    _run(stream, lambda df, bid: news_batch(df, bid, store, stored_news, rules, lexicon), checkpoint)
+    run_batches(stream, lambda df, bid: news_batch(df, bid, store, stored_news, rules, lexicon), checkpoint)
     if not path_exists(spark, store.news_history):
         return spark.createDataFrame([], INGESTED_NEWS)
     return spark.read.schema(INGESTED_NEWS).parquet(store.news_history)
@@ -189,7 +190,7 @@ def stream_forecasts_job(spark: SparkSession, source: str, model, store: Store,
                          max_files: int | None = None) -> DataFrame:
     """Update features and forecasts as market rows land; returns the latest forecast per asset."""
     stream = file_stream(spark, source, MARKET, max_files)
-    _run(stream, lambda df, bid: forecast_batch(df, bid, store, model), checkpoint)
+    run_batches(stream, lambda df, bid: forecast_batch(df, bid, store, model), checkpoint)
     if not path_exists(spark, store.predictions_latest):
         return spark.createDataFrame([], LATEST_FORECASTS)
     latest = spark.read.schema(LATEST_FORECASTS).parquet(store.predictions_latest)

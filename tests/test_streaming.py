@@ -3,6 +3,7 @@
 import math
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from hourcast.operators import market, merge
@@ -10,7 +11,7 @@ from hourcast.plans.news import ingest_news_rows
 from hourcast.plans.store import Store
 from hourcast.schemas import INGESTED_NEWS, PAYLOAD
 from hourcast.sources.tables import Tables
-from hourcast.streaming import jobs
+from hourcast.streaming import final_bars, jobs
 from tests.helpers import market_rows, ts
 
 MODEL = "ridge_hourly_v1"
@@ -215,3 +216,45 @@ def test_a_forecast_that_lands_later_replaces_a_job_forecast(spark, sf001, scrat
         values = {"seq": seq, "ts_utc": row[0], "crypto": "A", "yhat": yhat, "yhat_type": "return", "model_name": "m"}
         seed_prediction_history(spark.createDataFrame([tuple(values[f.name] for f in FORECASTS.fields)], FORECASTS), store)
         assert [r["yhat"] for r in spark.read.parquet(store.predictions_history).collect()] == [yhat]
+
+
+def test_final_bars_do_not_depend_on_micro_batches(spark, sf001, scratch):
+    rows = Tables(spark, sf001).market_rows
+    landed = rows.select("seq", "ts_utc").distinct().toPandas().sort_values("seq")
+    newest = landed["ts_utc"].cummax().shift()
+    hour_end = landed["ts_utc"].dt.floor("h") + pd.Timedelta("1h")
+    late = landed[newest.ffill() >= hour_end + pd.Timedelta("24h")]["seq"].tolist()
+    assert len(late) > 20
+    closed = landed["ts_utc"].max() - pd.Timedelta("25h")
+    timely = rows.where(~F.col("seq").isin(late))
+    want = market.hourly_bars(merge.upsert_market(timely)).where(F.col("ts_utc") <= F.lit(closed.to_pydatetime())).select(*BAR_COLS)
+    for parts in (1, 4):
+        landing, store = f"{scratch}/landing{parts}", Store(f"{scratch}/store{parts}")
+        published = set()
+        for part in _parts(rows, parts) if parts > 1 else [rows]:
+            _land(part, landing)
+            got = final_bars.publish_final_bars_job(spark, landing, store, f"{scratch}/ckpt{parts}", max_files=1)
+            bars = set(map(tuple, got.collect()))
+            assert published <= bars and len(bars) == got.count()
+            published = bars
+        assert published == set(map(tuple, want.collect()))
+        assert sorted(r["seq"] for r in final_bars.late_rows(spark, store).collect()) == sorted(late)
+    # The last micro-batch is delivered again, whole and under its own number.
+    final_bars.publish_batch(part, parts - 1, store)
+    assert set(map(tuple, spark.read.parquet(store.path("final_bars")).select(*BAR_COLS).collect())) == published
+
+
+def test_an_hour_closes_with_the_first_row_past_its_wait(spark, scratch):
+    store = Store(f"{scratch}/store")
+    batches = [
+        [(1, ts(0), "A", 1.0), (2, ts(23, 59, 59), "B", None), (3, ts(0, day=2), "A", 2.0), (4, None, "A", 3.0)],
+        [(5, ts(0, 30), "A", 5.0), (6, ts(1, day=2), None, None), (7, ts(0, 45), "A", 7.0), (1, ts(0), "A", 1.0)],
+        [(8, ts(0), "A", 8.0)],
+    ]
+    bars = []
+    for number, batch in enumerate(batches):
+        _land(market_rows(spark, batch), f"{scratch}/landing")
+        got = final_bars.publish_final_bars_job(spark, f"{scratch}/landing", store, f"{scratch}/ckpt")
+        bars.append([(r["crypto"], r["ts_utc"], r["price_usd"]) for r in got.collect()])
+    assert bars == [[], [("A", ts(0), 5.0)], [("A", ts(0), 5.0)]]
+    assert sorted(r["seq"] for r in final_bars.late_rows(spark, store).collect()) == [7, 8]

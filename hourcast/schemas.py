@@ -21,6 +21,9 @@ MARKET = T.StructType(
 )
 MARKET_COLUMNS = [f.name for f in MARKET.fields]
 
+# Stored bars; ``date`` is the partition. Rows without a time mark dates that have lost their last bar.
+HOURLY_BARS = "crypto string, ts_utc timestamp, price_usd double, mktcap_usd double, volume_24h_usd double, seq bigint, date date"
+
 PAYLOAD = T.StructType(
     [
         T.StructField("seq", T.LongType()),

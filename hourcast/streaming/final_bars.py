@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import market, merge
 from hourcast.plans.store import Store
-from hourcast.schemas import MARKET, MARKET_COLUMNS
+from hourcast.schemas import HOURLY_BARS, MARKET, MARKET_COLUMNS
 from hourcast.session import path_exists
 from hourcast.sources.sinks import read_dates, upsert_partitioned
-from hourcast.streaming.jobs import BARS, DATED_MARKET, file_stream, run_batches
+from hourcast.streaming.jobs import DATED_MARKET, file_stream, run_batches
 
 LATENESS = dt.timedelta(hours=24)
 HOUR = dt.timedelta(hours=1)
@@ -115,5 +115,5 @@ def publish_final_bars_job(
     stream = file_stream(spark, source, MARKET, max_files)
     run_batches(stream, lambda df, batch_id: publish_batch(df, batch_id, store, lateness), checkpoint)
     if not path_exists(spark, store.path("final_bars")):
-        return spark.createDataFrame([], BARS).select(*BAR_COLUMNS)
-    return spark.read.schema(BARS).parquet(store.path("final_bars")).select(*BAR_COLUMNS)
+        return spark.createDataFrame([], HOURLY_BARS).select(*BAR_COLUMNS)
+    return spark.read.schema(HOURLY_BARS).parquet(store.path("final_bars")).select(*BAR_COLUMNS)

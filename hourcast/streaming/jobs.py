@@ -23,7 +23,7 @@ from hourcast.operators import market, merge, news
 from hourcast.operators import model as mdl
 from hourcast.plans.news import INGESTED_COLUMNS, capped_entries, ingest_rows
 from hourcast.plans.store import Store
-from hourcast.schemas import FORECAST_COLUMNS, FORECAST_KEYS, INGESTED_NEWS, MARKET, MARKET_COLUMNS, PAYLOAD
+from hourcast.schemas import FORECAST_COLUMNS, FORECAST_KEYS, HOURLY_BARS, INGESTED_NEWS, MARKET, MARKET_COLUMNS, PAYLOAD
 from hourcast.session import path_exists
 from hourcast.sources.sinks import read_dates, upsert_partitioned, write_dates
 from hourcast.streaming.recent import refresh_recent_bars
@@ -37,7 +37,6 @@ LATEST_FORECASTS = T.StructType(
         T.StructField("model_name", T.StringType()),
     ]
 )
-BARS = "crypto string, ts_utc timestamp, price_usd double, mktcap_usd double, volume_24h_usd double, seq bigint, date date"
 LINK_PARTS = 64
 SEEN_LINKS = "link string, batch_id bigint, part int"
 DATED_MARKET = T.StructType([*MARKET.fields, T.StructField("date", T.DateType())])
@@ -70,7 +69,7 @@ def stored_bars(spark: SparkSession, store: Store) -> DataFrame:
     path = store.path("hourly_bars")
     if not path_exists(spark, path):
         return market.hourly_bars(spark.createDataFrame([], MARKET))
-    return spark.read.schema(BARS).parquet(path).where(F.col("ts_utc").isNotNull()).drop("date")
+    return spark.read.schema(HOURLY_BARS).parquet(path).where(F.col("ts_utc").isNotNull()).drop("date")
 
 
 def merge_market_batch(batch: DataFrame, store: Store) -> list[dt.date]:
@@ -169,7 +168,7 @@ def forecast_batch(batch: DataFrame, batch_id: int, store: Store, model) -> None
     dates = merge_market_batch(batch, store)
     touched = batch.select(clean_symbol("crypto").alias("crypto")).where(F.col("crypto").isNotNull()).distinct()
     bars = stored_bars(spark, store)
-    fresh = read_dates(spark, store.path("hourly_bars"), BARS, dates).where("ts_utc IS NOT NULL") if dates else bars.limit(0)
+    fresh = read_dates(spark, store.path("hourly_bars"), HOURLY_BARS, dates).where("ts_utc IS NOT NULL") if dates else bars.limit(0)
     recent = refresh_recent_bars(touched, dates, fresh, bars, store.path("recent_bars"))
     w = Window.partitionBy("crypto").orderBy(F.col("ts_utc").desc())
     rows = feat.feature_history(recent)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions import clean_symbol, nan_to_null, normalize_text, stable_id
@@ -23,35 +23,43 @@ def normalize_entries(entries: DataFrame) -> DataFrame:
     return entries.withColumns({c: normalize_text(c) for c in ("title", "link", "summary")})
 
 
+def _words(text: Column) -> Column:
+    """The distinct words of a text, and '' for keywords that have none."""
+    return F.array_distinct(F.array_append(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.lit("")))
+
+
 def keyword_rules(rules: DataFrame) -> DataFrame:
-    """Usable rules with the first word of their keyword ('' without one) and a whole-word pattern."""
+    """Usable rules with the words of their keyword ('' only without any) and a whole-word pattern."""
     keyword = F.lower("keyword")
     quoted = F.concat(F.lit("\\Q"), F.replace(keyword, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    words = F.regexp_extract_all(keyword, F.lit(_WORD), F.lit(0))
+    rule = F.struct("priority", F.col("crypto").alias("tag"), F.concat(F.lit(f"(^|{_WORD_EDGE})"), quoted, F.lit(f"($|{_WORD_EDGE})")).alias("pattern"))
     return rules.where("crypto IS NOT NULL AND keyword IS NOT NULL AND keyword <> ''").select(
-        "priority",
-        F.col("crypto").alias("_tag"),
-        F.regexp_extract(keyword, _WORD, 0).alias("_word"),
-        F.concat(F.lit(f"(^|{_WORD_EDGE})"), quoted, F.lit(f"($|{_WORD_EDGE})")).alias("_pattern"),
+        rule.alias("_rule"), F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(""))).alias("_words")
     )
 
 
+def rules_by_rarest_word(rules: DataFrame, words: DataFrame) -> DataFrame:
+    """``_word, _rule``: each usable rule under the word of its keyword that is in the fewest rows of ``words``."""
+    split = keyword_rules(rules).select("_rule", F.explode("_words").alias("_word"))
+    used = words.join(split.select("_word").distinct(), "_word").groupBy("_word").agg(F.count("*").alias("_n"))
+    by_use = F.struct(F.coalesce("_n", F.lit(0)), "_word")
+    return split.join(used, "_word", "left").groupBy("_rule").agg(F.min_by("_word", by_use).alias("_word"))
+
+
 def tag_asset(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``crypto``, the asset of the lowest-priority rule whose keyword is in the title or summary, else ALL.
 
-    The words of an entry join the first words of the keywords, so any number of
-    rules works; only entries that have a keyword's first word are searched for it.
+    The words of the entries, without their texts, join an index of the rules by the
+    rarest word of each keyword. So any number of rules works, and an entry is searched
+    only for the few keywords whose rarest word it has.
     """
     text = F.lower(F.concat(F.col("title"), F.lit(" "), F.col("summary")))
-    words = F.array_distinct(F.array_append(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.lit("")))
-    tags = (
-        entries.select("seq", "pos", text.alias("_text"), F.explode(words).alias("_word"))
-        .join(keyword_rules(rules), "_word")
-        .where(F.regexp_like("_text", F.col("_pattern")))
-        .groupBy("seq", "pos")
-        .agg(F.min(F.struct("priority", "_tag"))["_tag"].alias("_tag"))
-    )
-    return entries.join(tags, ["seq", "pos"], "left").select(
-        *[entries[c] for c in entries.columns if c != "crypto"], F.coalesce("_tag", F.lit("ALL")).alias("crypto")
+    words = entries.select("seq", "pos", F.explode(_words(text)).alias("_word"))
+    possible = words.join(rules_by_rarest_word(rules, words), "_word").groupBy("seq", "pos").agg(F.collect_set("_rule").alias("_rules"))
+    found = F.array_min(F.filter("_rules", lambda rule: F.regexp_like(text, rule["pattern"])))
+    return entries.join(possible, ["seq", "pos"], "left").select(
+        *[entries[c] for c in entries.columns if c != "crypto"], F.coalesce(found["tag"], F.lit("ALL")).alias("crypto")
     )
 
 

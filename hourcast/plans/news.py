@@ -15,7 +15,7 @@ from hourcast.plans.common import assets, tables
 from hourcast.plans.store import Store, run_store
 from hourcast.schemas import INGESTED_NEWS
 from hourcast.sources.feeds import parse_feeds as parse_documents
-from hourcast.sources.feeds import entries_of, parsed_documents
+from hourcast.sources.feeds import count_rejected, entries_of, parsed_documents
 from hourcast.sources.sinks import append_log, append_run_record, replace_dated, write_snapshot
 
 NEWS_CAP = 50
@@ -66,19 +66,22 @@ def ingest_news_job(
     payloads: DataFrame,
     stored_news: DataFrame,
     rules: DataFrame,
-    lexicon: DataFrame,
+    lexicon: DataFrame | None,
     store: Store,
     cap: int = NEWS_CAP,
+    dedupe_by_link: bool = True,
 ) -> DataFrame:
     """Append new rows to the news history, overwrite news latest, and log seen, kept and rejected counts.
 
-    Documents are parsed once; the capped entries and the new ones are
+    Without ``dedupe_by_link``, entries with known and repeated links are kept too. Without a
+    lexicon nothing is scored. Documents are parsed once; the capped entries and the new ones are
     persisted because the rows and the run statistics both read them.
     """
     started = time.time()
     docs = parsed_documents(payloads).persist(StorageLevel.MEMORY_AND_DISK)
     entries = news.normalize_entries(news.cap_per_source(entries_of(docs), cap)).persist(StorageLevel.MEMORY_AND_DISK)
-    fresh = news.new_links(entries, news.stored_links(stored_news)).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = news.new_links(entries, news.stored_links(stored_news)) if dedupe_by_link else entries.select("*")
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = ingest_rows(fresh, rules, lexicon).select(*INGESTED_COLUMNS)
         write_snapshot(rows, store.news_latest)
@@ -100,7 +103,7 @@ def ingest_news_job(
         news_latest_rows=kept,
         news_seen_raw=int(stats["seen"] or 0),
         news_kept=kept,
-        sentiment_enabled=True,
+        sentiment_enabled=lexicon is not None,
         elapsed_sec=time.time() - started,
     )
     return latest
@@ -143,19 +146,36 @@ def _stats(docs: DataFrame, capped: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def ingest_stats(payloads: DataFrame, stored_news: DataFrame, cap: int = NEWS_CAP) -> DataFrame:
-    """Per document: rejected, entries seen after the cap, entries kept as new."""
-    docs = parsed_documents(payloads)
+def ingest_stats(docs: DataFrame, stored_news: DataFrame, cap: int = NEWS_CAP) -> DataFrame:
+    """Per parsed document: rejected, entries seen after the cap, entries kept as new."""
     capped = news.normalize_entries(news.cap_per_source(entries_of(docs), cap))
     return _stats(docs, capped, news.new_links(capped, news.stored_links(stored_news)))
 
 
+def parse_feeds_job(payloads: DataFrame, store: Store) -> DataFrame:
+    """Parse all documents once into the store's ``feed_documents`` and return them.
+
+    ``feed_rejections`` of the store then has, per source, the documents and how many were rejected.
+    """
+    spark, path = payloads.sparkSession, store.path("feed_documents")
+    docs = parsed_documents(payloads)
+    write_snapshot(docs, path)
+    docs = spark.read.schema(docs.schema).parquet(path)
+    write_snapshot(count_rejected(docs), store.path("feed_rejections"))
+    return docs
+
+
 # ------------------------------------------------------------ entry points
 
 
+def _documents(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The landed feed documents, parsed once into a fresh store."""
+    return parse_feeds_job(tables(spark, data_dir).feed_payloads, run_store(spark, job))
+
+
 def parse_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per entry of every landed RSS or Atom document."""
-    return parse_documents(tables(spark, data_dir).feed_payloads)
+    """One row per entry of every landed RSS or Atom document; rejected documents are counted beside them."""
+    return entries_of(_documents(spark, data_dir, "parse_feeds"))
 
 
 def cap_per_source(spark: SparkSession, data_dir: str, n: int = NEWS_CAP) -> DataFrame:
@@ -171,9 +191,8 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset tag of every entry by the keyword rules."""
-    t = tables(spark, data_dir)
-    e = news.normalize_entries(parse_documents(t.feed_payloads))
-    return news.tag_asset(e, t.keyword_rules).select("seq", "pos", "crypto")
+    e = news.normalize_entries(entries_of(_documents(spark, data_dir, "tag_asset")))
+    return news.tag_asset(e, tables(spark, data_dir).keyword_rules).select("seq", "pos", "crypto")
 
 
 def stable_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,14 +210,14 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped entries whose link is new to the stored news and first in the batch."""
-    t = tables(spark, data_dir)
-    return fresh_entries(t.feed_payloads, news.stored_links(t.news_log)).select("seq", "pos", "link", "title")
+    entries = news.cap_per_source(entries_of(_documents(spark, data_dir, "new_links")), NEWS_CAP)
+    known = news.stored_links(tables(spark, data_dir).news_log)
+    return news.new_links(news.normalize_entries(entries), known).select("seq", "pos", "link", "title")
 
 
 def news_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed document: rejected flag, entries seen and entries kept."""
-    t = tables(spark, data_dir)
-    return ingest_stats(t.feed_payloads, t.news_log)
+    return ingest_stats(_documents(spark, data_dir, "news_ingest_stats"), tables(spark, data_dir).news_log)
 
 
 def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,6 +309,4 @@ def sentiment_index_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed source: distinct landed documents and rejected ones among them."""
-    from hourcast.sources.feeds import rejected_per_source
-
-    return rejected_per_source(tables(spark, data_dir).feed_payloads)
+    return count_rejected(parsed_documents(tables(spark, data_dir).feed_payloads))

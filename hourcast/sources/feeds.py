@@ -102,9 +102,8 @@ def parse_feeds(payloads: DataFrame) -> DataFrame:
     return entries_of(parsed_documents(payloads))
 
 
-def rejected_per_source(payloads: DataFrame) -> DataFrame:
-    """Per feed source: documents seen and documents rejected."""
-    docs = parsed_documents(payloads)
+def count_rejected(docs: DataFrame) -> DataFrame:
+    """Per feed source: parsed documents and those rejected among them."""
     return docs.groupBy("source").agg(
         F.count(F.lit(1)).alias("documents"), F.count_if("rejected").alias("rejected")
     )

@@ -2,13 +2,13 @@
 
 Bodies are parsed with ``from_json`` against declared schemas; a malformed body
 parses to null and is counted as a failed fetch rather than repaired. Chart
-series are matched inside each payload with higher-order array functions, so
-decoding needs no shuffle at all: every payload is handled where it is read.
+series meet in a window per payload and millisecond, which needs no shuffle beyond
+the one that removes repeated payloads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions import utc_hour
@@ -93,25 +93,30 @@ def _second(pair):
 
 
 def _points(parsed: DataFrame, with_measures: bool, extra: tuple[str, ...] = ()) -> DataFrame:
-    prices = F.col("_c.prices")
-    caps = F.coalesce(F.col("_c.market_caps"), F.array())
-    vols = F.coalesce(F.col("_c.total_volumes"), F.array())
-
-    def matched(series, ms):
-        hits = F.filter(series, lambda p: _first(p) == ms)
-        return _second(F.try_element_at(hits, F.lit(-1)))
-
-    def point(p, i):
-        fields = [i.alias("pos"), _first(p).cast("bigint").alias("ms"), _second(p).alias("price")]
-        if with_measures:
-            fields += [matched(caps, _first(p)).alias("mktcap"), matched(vols, _first(p)).alias("volume")]
-        return F.struct(*fields)
-
-    usable = parsed.where(F.col("_c").isNotNull() & (F.size(prices) > 0))
-    exploded = usable.select(
-        "seq", "source", "key", "fetched_at_utc", *extra, F.inline(F.transform(prices, point))
-    )
-    return exploded.withColumn("ts", F.timestamp_millis("ms"))
+    """One row per price pair. Measures are those of the last pair at exactly the same millisecond.
+
+    All series of a payload are unnested side by side and meet in a window per payload and
+    millisecond, so the work is in proportion to their length. Payloads are already dealt
+    out by ``seq`` or ``key``, so the window needs no further shuffle.
+    """
+    usable = parsed.where(F.col("_c").isNotNull() & (F.size("_c.prices") > 0))
+    series = ["prices", *(["market_caps", "total_volumes"] if with_measures else [])]
+
+    def pairs(name: str):
+        def pair(p, i):
+            return F.struct(F.lit(name).alias("_series"), i.alias("pos"), _first(p).alias("_ms"), _second(p).alias("_value"))
+
+        return F.transform(F.coalesce(F.col(f"_c.{name}"), F.array()), pair)
+
+    rows = usable.select("seq", "source", "key", "fetched_at_utc", *extra, F.inline(F.concat(*map(pairs, series))))
+    same_ms = Window.partitionBy("key", "seq", "_ms")
+    measures = {}
+    for name, series_name in {"mktcap": "market_caps", "volume": "total_volumes"}.items() if with_measures else ():
+        last = F.max(F.when(F.col("_series") == series_name, F.struct("pos", "_value"))).over(same_ms)
+        measures[name] = F.when(F.col("_ms").isNotNull(), last["_value"])
+    points = rows.withColumns(measures).where("_series = 'prices'")
+    points = points.withColumns({"ms": F.col("_ms").cast("bigint"), "price": F.col("_value")}).drop("_series", "_ms", "_value")
+    return points.withColumn("ts", F.timestamp_millis("ms"))
 
 
 def decode_market_chart(payloads: DataFrame) -> DataFrame:

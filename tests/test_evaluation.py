@@ -44,7 +44,7 @@ def test_model_track_record_splits_pooled_counts(spark):
 
 
 def test_source_counts(spark):
-    from hourcast.sources.feeds import rejected_per_source
+    from hourcast.sources.feeds import count_rejected, parsed_documents
     from hourcast.sources.payloads import quote_fetch_stats
 
     # Made-up landed payloads: one good, one rate-limited, one truncated, one repeated.
@@ -55,5 +55,5 @@ def test_source_counts(spark):
     r = quote_fetch_stats(q).first()
     assert (r["payloads"], r["failed"]) == (3, 2)
     f = spark.createDataFrame([(1, "feed", "k", None, "<rss><channel></channel></rss>"), (2, "feed", "k", None, "<html/>")], ddl)
-    r = rejected_per_source(f).first()
+    r = count_rejected(parsed_documents(f)).first()
     assert (r["documents"], r["rejected"]) == (2, 1)

@@ -1,5 +1,8 @@
+from pyspark.sql import functions as F
+
 from hourcast.operators import merge, news, reports
 from hourcast.operators.sentiment import score_texts
+from hourcast.schemas import PAYLOAD
 from tests.helpers import NEWS_DDL, close, rows_of, ts
 
 ENTRY_DDL = "seq bigint, pos int, source string, fetched_at_utc timestamp, title string, link string, summary string"
@@ -122,3 +125,36 @@ def test_tone_scorer_rules(spark):
     assert got[6] == norm(1.9 * 0.5 - 2.5 * 1.5)
     assert got[7] == norm(1.9 + 2 * 0.292)
     assert got[8] == 0.0 and got[9] is None
+
+
+def test_rules_are_looked_up_by_their_rarest_word(spark):
+    """Made-up headlines: 'bank' is common, so a rule of two words is found by the other one."""
+    titles = ["Bank of Oz up", "bank holiday", "Bank bank", "OZ bank of", "the $x! token", "x", "bank of ozone"]
+    entries = spark.createDataFrame([(1, i, "s", ts(0), t, "", "") for i, t in enumerate(titles)], ENTRY_DDL)
+    rules = spark.createDataFrame([(1, "OZ", "Bank of Oz"), (2, "X", "$x!"), (3, "P", "!"), (4, "B", "bank")], "priority int, crypto string, keyword string")
+    words = entries.select("seq", "pos", F.explode(F.split(F.lower("title"), " ")).alias("_word"))
+    index = {r["_rule"]["tag"]: r["_word"] for r in news.rules_by_rarest_word(rules, words).collect()}
+    assert index == {"OZ": "oz", "X": "x", "P": "", "B": "bank"}
+    got = {r["pos"]: r["crypto"] for r in news.tag_asset(entries, rules).collect()}
+    assert [got[i] for i in range(len(titles))] == ["OZ", "B", "B", "B", "X", "ALL", "B"]
+
+
+def test_ingestion_can_keep_repeated_links_and_do_without_a_word_list(spark, sf001, scratch):
+    from hourcast.plans import news as jobs
+    from hourcast.plans.store import Store
+    from hourcast.sources.tables import Tables
+
+    t, store = Tables(spark, sf001), Store(scratch)
+    # The last document is made up and cut off.
+    payloads = t.feed_payloads.union(spark.createDataFrame([(-1, "desk", "k", ts(0), "<rss><channel><item>")], PAYLOAD))
+    got = jobs.ingest_news_job(spark, payloads, t.news_log, t.keyword_rules, None, store, dedupe_by_link=False)
+    docs = jobs.parse_feeds_job(payloads, Store(f"{scratch}/parsed"))
+    stats = jobs.ingest_stats(docs, t.news_log).agg(F.sum("seen"), F.count_if("rejected")).first()
+    assert got.count() == stats[0] and got.where("sentiment IS NOT NULL").count() == 0
+    log = spark.read.parquet(store.run_log).first()
+    assert (log["sentiment_enabled"], log["news_seen_raw"], log["news_kept"]) == (False, stats[0], stats[0])
+    counted = spark.read.parquet(f"{scratch}/parsed/feed_rejections")
+    assert counted.agg(F.sum("rejected")).first()[0] == stats[1] > 0
+    assert counted.where("source = 'desk'").first()["rejected"] == 1
+    others = jobs.feed_rejections(spark, sf001).collect()
+    assert sorted(counted.where("source <> 'desk'").collect()) == sorted(others)

@@ -4,7 +4,9 @@ import json
 import xml.etree.ElementTree as ET
 
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
+from hourcast.schemas import PAYLOAD
 from hourcast.sources import feeds, payloads
 from hourcast.sources.tables import Tables
 
@@ -155,3 +157,17 @@ def test_parse_feeds_odd_documents(spark):
     assert got == [(1, 0, "  A\t& B ", "", ""), (1, 1, "", "l2", "<p>x"), (2, 0, "t", "h", "c")]
     rejected = sorted(r["seq"] for r in feeds.parsed_documents(p).where("rejected").collect())
     assert rejected == [3, 4, 5, 6]
+
+
+def test_long_charts_match_in_one_pass_over_each_payload(spark):
+    """A made-up chart of 60,000 points, whose caps come in reverse with one millisecond given twice."""
+    n = 60_000
+    prices = [[i * 10, float(i)] for i in range(n)]
+    caps = [[i * 10, i + 0.5] for i in reversed(range(0, n, 2))] + [[0, 7.0]]
+    body = json.dumps({"prices": prices, "market_caps": caps, "total_volumes": [[5, 1.0]]})
+    table = spark.createDataFrame([(1, "api", "coin", None, body)], PAYLOAD)
+    points = payloads.align_chart_series(table)
+    assert str(points._jdf.queryExecution().executedPlan()).count("Exchange") == 1
+    got = points.agg(F.count("*"), F.count("mktcap"), F.sum("mktcap"), F.count("volume")).first()
+    assert tuple(got) == (n, n // 2, sum(i + 0.5 for i in range(2, n, 2)) + 7.0, 0)
+    assert points.where("ms = 0").first()["mktcap"] == 7.0

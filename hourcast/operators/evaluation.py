@@ -57,17 +57,22 @@ def forecast_window(joined: DataFrame, hours: int = 72) -> DataFrame:
     )
 
 
-def evaluate_forecasts(joined: DataFrame, hours: int = 72) -> DataFrame:
-    """Forecast, actual, error and hit of each asset's forecasts in the trailing window."""
-    return forecast_errors(forecast_window(joined, hours)).select(*EVAL_COLUMNS)
+def evaluate_forecasts(joined: DataFrame, hours: int | None = 72) -> DataFrame:
+    """Forecast, actual, error and hit of each asset's forecasts in the trailing window.
+
+    With ``hours`` None, ``joined`` has been cut to the window already.
+    """
+    window = joined if hours is None else forecast_window(joined, hours)
+    return forecast_errors(window).select(*EVAL_COLUMNS)
 
 
-def track_record(joined: DataFrame, hours: int = 72, by: tuple[str, ...] = ("crypto",)) -> DataFrame:
+def track_record(joined: DataFrame, hours: int | None = 72, by: tuple[str, ...] = ("crypto",)) -> DataFrame:
     """Per asset (or per ``by`` group) in the window: rows, evaluated rows, hit rate and MAE.
 
-    The window is always anchored per asset; ``by`` only changes the grouping.
+    The window is always anchored per asset; ``by`` only changes the grouping. With ``hours``
+    None, ``joined`` has been cut to the window already.
     """
-    window = forecast_window(joined, hours)
+    window = joined if hours is None else forecast_window(joined, hours)
     err = F.abs(F.col("yhat") - F.col("actual_1h_ahead"))
     ok = F.col("yhat").isNotNull() & F.col("actual_1h_ahead").isNotNull()
     return window.groupBy(*by).agg(

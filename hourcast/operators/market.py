@@ -162,13 +162,15 @@ def history_coverage(history: DataFrame, hours: int = 72) -> DataFrame:
     )
 
 
-def market_snapshot(history: DataFrame, hours: int = 72, vol_rows: int = 12, min_returns: int = 6) -> DataFrame:
+def market_snapshot(history: DataFrame, hours: int | None = 72, vol_rows: int = 12, min_returns: int = 6) -> DataFrame:
     """Per asset in the trailing window: last price and time, last return, recent volatility.
 
     The window holds at most ``hours`` of rows per asset, so the per-asset
-    ordering here is bounded by the clock.
+    ordering here is bounded by the clock. With ``hours`` None, ``history`` has
+    been cut to the window already.
     """
-    rows = trailing_window(history, hours).withColumn("price_usd", nan_to_null("price_usd"))
+    window = history if hours is None else trailing_window(history, hours)
+    rows = window.withColumn("price_usd", nan_to_null("price_usd"))
     w = Window.partitionBy("crypto").orderBy("ts_utc")
     filled = F.last("price_usd", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     step = rows.select(
@@ -221,12 +223,18 @@ def next_value(
     )
 
 
-def realized_returns(history: DataFrame) -> DataFrame:
-    """Each history row's return to the next row of its asset (no resampling)."""
+def realized_returns(history: DataFrame, whole: bool = True) -> DataFrame:
+    """Each history row's return to the next row of its asset (no resampling).
+
+    Unless ``history`` is the ``whole`` one, it is a trailing window, whose few rows per asset are ordered at once.
+    """
     rows = history.select("crypto", "ts_utc", nan_to_null("price_usd").alias("price_usd")).where(
         F.col("ts_utc").isNotNull() & F.col("crypto").isNotNull() & F.col("price_usd").isNotNull()
     )
-    rows = next_value(rows, "crypto", "ts_utc", "price_usd", utc_hour("ts_utc"), out="_next_price")
+    if whole:
+        rows = next_value(rows, "crypto", "ts_utc", "price_usd", utc_hour("ts_utc"), out="_next_price")
+    else:
+        rows = rows.withColumn("_next_price", F.lead("price_usd").over(Window.partitionBy("crypto").orderBy("ts_utc")))
     return rows.select(
         "crypto", "ts_utc", "price_usd", simple_return(F.col("_next_price"), F.col("price_usd")).alias("actual_1h_ahead")
     )

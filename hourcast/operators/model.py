@@ -34,17 +34,16 @@ class MissingFeatures(ValueError):
     """A model names feature columns that the table lacks."""
 
 
-def training_set(labelled: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
-    """Complete rows of the five features and the next-bar label, pooled over assets.
-
-    Raises :class:`TooFewRows` when fewer than ``min_rows`` remain.
-    """
+def complete_rows(labelled: DataFrame) -> DataFrame:
+    """The rows that have all five features and the next-bar label, pooled over assets."""
     cols = ["ts_utc", "crypto", *MODEL_FEATURES, MODEL_TARGET]
-    rows = labelled.select(*cols).dropna(subset=[*MODEL_FEATURES, MODEL_TARGET])
-    n = rows.count()
+    return labelled.select(*cols).dropna(subset=[*MODEL_FEATURES, MODEL_TARGET])
+
+
+def check_enough(n: int, min_rows: int = MIN_TRAINING_ROWS) -> None:
+    """Raise :class:`TooFewRows` for a training set of fewer than ``min_rows`` rows."""
     if n < min_rows:
         raise TooFewRows(f"training set has {n} rows, at least {min_rows} are needed")
-    return rows
 
 
 def test_flag(seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT) -> F.Column:

@@ -9,23 +9,15 @@ from hourcast.functions import clean_symbol, nan_to_null
 from hourcast.operators import backtest, features
 from hourcast.operators import model as mdl
 from hourcast.operators.replay import bars_as_of
-from hourcast.plans.common import PRICE_INPUTS, feature_table, tables
+from hourcast.plans.common import PRICE_INPUTS, feature_table, kept, tables
 from hourcast.plans.features import unified_features
 from hourcast.schemas import MODEL_FEATURES, MODEL_TARGET
-from hourcast.session import new_run_dir
 from hourcast.sources.models import load_model
 from hourcast.sources.payloads import decode_quotes
 
 NEWS_FEATURE = "news_tone"
 
 
-def _kept(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written to the shared folder and read back, for jobs that read them several times."""
-    path = f"{new_run_dir(rows.sparkSession, name)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of every stored model over the whole price history, and the features it lacks."""
     t = tables(spark, data_dir)
@@ -37,7 +29,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     next_bar = F.lead("ts_utc").over(Window.partitionBy("crypto").orderBy("ts_utc"))
     labelled = features.with_forward_label(feature_table(tables(spark, data_dir))).withColumn("next_ts", next_bar)
     rows = labelled.select("ts_utc", "next_ts", *MODEL_FEATURES, MODEL_TARGET).dropna()
-    return backtest.walk_forward(_kept(rows, "walk_forward"))
+    return backtest.walk_forward(kept(rows, "walk_forward"))
 
 
 def replay_forecasts(spark: SparkSession, data_dir: str, model_name: str = "ridge_hourly_v1") -> DataFrame:
@@ -62,12 +54,11 @@ def sentiment_value(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled.select(
         "crypto", "ts_utc", *MODEL_FEATURES, MODEL_TARGET, F.coalesce(NEWS_FEATURE, F.lit(0.0)).alias(NEWS_FEATURE)
     ).dropna(subset=[*MODEL_FEATURES, MODEL_TARGET])
-    split = _kept(mdl.split_train_test(rows), "sentiment_value")
+    split = kept(mdl.split_train_test(rows), "sentiment_value")
     results = []
     for name, inputs in (("market", MODEL_FEATURES), ("market_news", [*MODEL_FEATURES, NEWS_FEATURE])):
         fit = mdl.fit_split(split, inputs)
-        if fit.n_rows < mdl.MIN_TRAINING_ROWS:
-            raise mdl.TooFewRows(f"training set has {fit.n_rows} rows, at least {mdl.MIN_TRAINING_ROWS} are needed")
+        mdl.check_enough(fit.n_rows)
         weight = dict(zip(inputs, fit.ridge.weights)).get(NEWS_FEATURE)
         metrics = mdl.holdout_metrics(split.where("is_test"), fit.scaler, fit.ridge, fit.n_train)
         results.append(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hourcast.functions import clean_symbol
 from hourcast.operators import evaluation, features, market, merge
 from hourcast.schemas import MARKET_COLUMNS
-from hourcast.session import use_utc
+from hourcast.session import new_run_dir, use_utc
 from hourcast.sources.tables import Tables
 
 
@@ -64,15 +64,26 @@ def recent_history(t: Tables, hours: int, columns=MARKET_COLUMNS) -> DataFrame:
 def recent_actuals(t: Tables, hours: int) -> DataFrame:
     """Each asset's forecasts in the trailing window with their outcomes.
 
-    Forecasts and prices are cut to the window before they are merged; outcomes
-    only need prices from the forecast's hour on.
+    Forecasts and prices are cut to the window before they are merged, both by the
+    asset's newest forecast, which is looked up once.
     """
-    landed = evaluation.forecast_window(t.forecasts.withColumn("crypto", clean_symbol("crypto")), hours)
-    starts = landed.groupBy("crypto").agg(F.min("ts_utc").alias("_start"))
-    prices = t.market_rows.select(*PRICE_INPUTS).withColumn("crypto", clean_symbol("crypto"))
-    prices = prices.join(starts, "crypto").where(F.col("ts_utc") >= F.col("_start")).drop("_start")
-    outcomes = market.realized_returns(merge.upsert_market(prices, PRICE_INPUTS))
-    return evaluation.join_actuals(merge.upsert_predictions(landed), outcomes)
+    landed = t.forecasts.withColumn("crypto", clean_symbol("crypto")).where("ts_utc IS NOT NULL AND crypto IS NOT NULL")
+    start = (F.max("ts_utc") - F.expr(f"INTERVAL {int(hours)} HOURS")).alias("_start")
+    starts = landed.groupBy("crypto").agg(start)
+
+    def recent(rows: DataFrame) -> DataFrame:
+        return rows.join(starts, "crypto").where(F.col("ts_utc") >= F.col("_start")).drop("_start")
+
+    prices = recent(t.market_rows.select(*PRICE_INPUTS).withColumn("crypto", clean_symbol("crypto")))
+    outcomes = market.realized_returns(merge.upsert_market(prices, PRICE_INPUTS), whole=False)
+    return evaluation.join_actuals(merge.upsert_predictions(recent(landed).select(*t.forecasts.columns)), outcomes)
+
+
+def kept(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder and read back, for jobs that read them several times."""
+    path = f"{new_run_dir(rows.sparkSession, name)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def assets(t: Tables) -> DataFrame:

@@ -40,7 +40,7 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_forecasts(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Evaluated forecasts in each asset's trailing window."""
-    return evaluation.evaluate_forecasts(recent_actuals(tables(spark, data_dir), hours), hours)
+    return evaluation.evaluate_forecasts(recent_actuals(tables(spark, data_dir), hours), None)
 
 
 def evaluate_store(
@@ -67,17 +67,17 @@ def evaluate_store(
 
 def track_record(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Per asset hit rate, mean absolute error and counts in the trailing window."""
-    return evaluation.track_record(recent_actuals(tables(spark, data_dir), hours), hours)
+    return evaluation.track_record(recent_actuals(tables(spark, data_dir), hours), None)
 
 
 def model_track_record(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Per asset and model: forecast quality in the asset's trailing window, to compare models."""
-    return evaluation.track_record(recent_actuals(tables(spark, data_dir), hours), hours, by=("crypto", "model_name"))
+    return evaluation.track_record(recent_actuals(tables(spark, data_dir), hours), None, by=("crypto", "model_name"))
 
 
 def recent_evaluations(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` newest evaluated forecasts of each asset."""
-    return evaluation.recent_evaluations(evaluation.evaluate_forecasts(recent_actuals(tables(spark, data_dir), 72)), n)
+    return evaluation.recent_evaluations(evaluation.evaluate_forecasts(recent_actuals(tables(spark, data_dir), 72), None), n)
 
 
 def direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def asset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed asset: price, return, forecast, direction, strength, features and tone."""
     t = tables(spark, data_dir)
     listed = assets(t).select("crypto")
-    snap = market.market_snapshot(recent_history(t, 72, PRICE_INPUTS)).select(
+    snap = market.market_snapshot(recent_history(t, 72, PRICE_INPUTS), None).select(
         "crypto", "last_ts", "last_price", "last_return", "recent_vol"
     )
     fc = newest_forecast(predictions(t)).select(

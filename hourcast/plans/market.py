@@ -47,7 +47,7 @@ def history_coverage(spark: SparkSession, data_dir: str, hours: int = 72) -> Dat
 
 def market_snapshot(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Per asset: last price and time, last return and recent volatility in the window."""
-    return market.market_snapshot(recent_history(tables(spark, data_dir), hours, PRICE_INPUTS), hours)
+    return market.market_snapshot(recent_history(tables(spark, data_dir), hours, PRICE_INPUTS), None)
 
 
 def realized_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import features, merge
 from hourcast.operators import model as mdl
-from hourcast.plans.common import bars, feature_table, tables
+from hourcast.plans.common import bars, feature_table, kept, tables
 from hourcast.plans.features import latest_features_from, quote_snapshot
 from hourcast.plans.store import Store, run_store
 from hourcast.schemas import FORECAST_COLUMNS, FORECAST_KEYS, MODEL, MODEL_FEATURES, MODEL_TARGET
@@ -22,8 +22,10 @@ COLDSTART_MODEL = "hourly_ridge_coldstart_v1"
 
 
 def training_rows(feature_rows: DataFrame) -> DataFrame:
-    """Complete training rows (five features and the label); fails under 60 rows."""
-    return mdl.training_set(features.with_forward_label(feature_rows))
+    """Complete training rows (five features and the label), computed once and stored; fails under 60 rows."""
+    rows = kept(mdl.complete_rows(features.with_forward_label(feature_rows)), "training_rows")
+    mdl.check_enough(rows.count())
+    return rows
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout MAE, RMSE, R^2 and row counts of the fitted ridge model."""
-    split = mdl.split_train_test(_training(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    split = mdl.split_train_test(_training(spark, data_dir))
     n_train, scaler, ridge = _fit(split)
     return mdl.regression_metrics(split.where(F.col("is_test")), scaler, ridge, n_train)
 
@@ -72,13 +74,11 @@ def train_model_from(feature_rows: DataFrame, name: str, run_ts: dt.datetime | N
     model is never refitted on test rows.
     """
     spark = feature_rows.sparkSession
-    complete = features.with_forward_label(feature_rows).dropna(subset=[*MODEL_FEATURES, MODEL_TARGET])
-    split = mdl.split_train_test(complete.select("crypto", "ts_utc", *MODEL_FEATURES, MODEL_TARGET))
+    split = mdl.split_train_test(mdl.complete_rows(features.with_forward_label(feature_rows)))
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit = mdl.fit_split(split)
-        if fit.n_rows < mdl.MIN_TRAINING_ROWS:
-            raise mdl.TooFewRows(f"training set has {fit.n_rows} rows, at least {mdl.MIN_TRAINING_ROWS} are needed")
+        mdl.check_enough(fit.n_rows)
         metrics = mdl.regression_metrics(split.where(F.col("is_test")), fit.scaler, fit.ridge, fit.n_train).first()
     finally:
         split.unpersist()

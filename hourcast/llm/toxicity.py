@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm.keys import packed, ticket
@@ -25,10 +25,12 @@ BUCKET_BITS = 18
 DIMENSIONS = 8
 STEPS = 80
 RATE = 0.5
-# Bounds of the training sample: labelled rows of each kind, and the length in characters of their texts.
+# Bounds of the training sample: labelled rows of each kind, and the characters of their texts together.
 MOST_TOXIC = 3_000
 MOST_CLEAN = 6_000
-LONGEST_TEXT = 2_000
+MOST_CHARACTERS = 30_000_000
+# Texts up to this length come first, since a label says more about each of their words.
+SHORT_TEXT = 2_000
 CHARACTERS_AT_ONCE = 1 << 20
 
 SPACE = 32
@@ -151,19 +153,22 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 5) -> ToxicityModel:
 def fit(docs: DataFrame, labels: DataFrame, seed: int = 5) -> ToxicityModel:
     """Train on ``labels`` (``doc_id, toxic``) and the texts of ``docs`` that they mark.
 
-    Reads at most ``MOST_TOXIC`` and ``MOST_CLEAN`` labelled rows, in a seeded
-    order, and of their texts those up to ``LONGEST_TEXT`` characters, where a
-    label says more about each word. Rows with a null label or text are left out.
+    Reads at most ``MOST_TOXIC`` and ``MOST_CLEAN`` labelled rows, short texts first and
+    otherwise in a seeded order, and whole texts until each kind has half of
+    ``MOST_CHARACTERS``, at least one. Rows with a null label or text are left out.
     """
+    marked = docs.select("doc_id", F.length("text").alias("length")).where("length IS NOT NULL").join(labels.select("doc_id", "toxic"), "doc_id")
 
     def some(label: int, most: int) -> DataFrame:
-        order = ticket(seed, F.col("doc_id"))
-        return labels.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(order, "doc_id").limit(most)
-
-    sample = F.broadcast(some(1, MOST_TOXIC).union(some(0, MOST_CLEAN)))
-    rows = (
-        docs.select("doc_id", "text").where(F.length("text") <= LONGEST_TEXT).join(sample, "doc_id").toPandas()
-    ).sort_values(["doc_id", "text"])
+        order = [F.col("length") > SHORT_TEXT, ticket(seed, F.col("doc_id")), F.col("doc_id"), F.col("length")]
+        chosen = marked.where(F.col("toxic") == label).orderBy(*order).limit(most)
+        before = F.sum("length").over(Window.partitionBy("toxic").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+        return chosen.withColumn("before", before).where(F.coalesce("before", F.lit(0)) < MOST_CHARACTERS // 2).select("doc_id", "toxic", "length")
+
+    # Bounded by the two numbers of rows.
+    sample = F.broadcast(some(1, MOST_TOXIC).union(some(0, MOST_CLEAN)).distinct())
+    texts = docs.select("doc_id", "text", F.length("text").alias("length"))
+    rows = texts.join(sample, ["doc_id", "length"]).drop("length").toPandas().sort_values(["doc_id", "text"])
     return train(rows["text"].tolist(), rows["toxic"].to_numpy(dtype=int), seed)
 
 

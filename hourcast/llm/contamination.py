@@ -26,6 +26,8 @@ MIN_CONTAINMENT = 0.8
 # with the window that holds 80% of it, and is missed by all of so many hashes once in 25,000 times.
 HASHES = 48
 SMALLEST_WINDOW = 8
+# Items of up to so many shingles must be held whole, so they are looked up by their first shingle.
+FEW_SHINGLES = 4
 ITEMS_AT_ONCE = 20_000
 CACHED_WORDS = 500_000
 SHINGLES_AT_ONCE = 1 << 14
@@ -77,9 +79,12 @@ class ItemIndex:
         known = WordHashes()
         self.sets = [np.unique(shingle_hashes(t, known)) for t in texts]
         self.ids = ids
+        few = [i for i, shingles in enumerate(self.sets) if 0 < len(shingles) <= FEW_SHINGLES]
+        few.sort(key=lambda i: self.sets[i][0])
+        self.few, self.first = np.array(few, np.int64), np.array([self.sets[i][0] for i in few], np.uint64)
         classes: dict[int, list[int]] = {}
         for i, shingles in enumerate(self.sets):
-            if len(shingles):
+            if len(shingles) > FEW_SHINGLES:
                 size = max(SMALLEST_WINDOW, 1 << int(len(shingles) - 1).bit_length())
                 classes.setdefault(size, []).append(i)
         self.classes = {}
@@ -101,7 +106,7 @@ class ItemIndex:
         return np.uint64(max(0, int(minima.max()).bit_length() - 16))
 
     def candidates(self, shingles: np.ndarray) -> set[int]:
-        found: set[int] = set()
+        found = set(self.few[np.isin(self.first, shingles)].tolist()) if len(self.few) else set()
         minima, at = None, 0
         for size, (values, members, shift, seen) in self.classes.items():
             if minima is None:

@@ -109,6 +109,10 @@ def test_license_phrases_and_templates(docs_of, work):
         "",
         "émit license",
         "GNU General Public License, version 3: this work is licensed",
+        f"all {'other ' * 300} rights {'other ' * 300} reserved",
+        f"all {'other ' * 300} rights\n{'other ' * 300} reserved",
+        *(f"{'other ' * n}all the rights are reserved {'other ' * n}" for n in range(0, 140, 7)),
+        "word " * 60_000 + "Licensed under CC BY-NC 4.0" + " word" * 60_000,
     ]
     got = {r.doc_id: r for r in licenses.with_licenses(docs_of(enumerate(texts)), work).collect()}
     tokens = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower()) for t in texts]
@@ -119,8 +123,8 @@ def test_license_phrases_and_templates(docs_of, work):
         assert (row.first_word, row.last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
         assert row.base_labels == ",".join(sorted({label for _, label in places}))
         for name, template in licenses.TEMPLATES.items():
-            wanted = set(licenses.template_words(template))
-            met = len(wanted & set(licenses.template_words(texts[i] or ""))) >= 0.8 * len(wanted)
+            wanted, longest = set(licenses.template_words(template)), 2 * len(licenses.all_words(template))
+            met = any(len(wanted & set(words[at : at + longest])) >= 0.8 * len(wanted) for at in range(len(words)))
             assert (name in row.labels.split(",")) == met
     assert licenses.with_licenses(docs_of([]), work).count() == 0
 
@@ -169,6 +173,28 @@ def test_items_are_found_by_exact_containment(spark, docs_of):
     assert contamination.without_leaks(docs, table.where(F.lit(False))).count() == len(texts)
 
 
+def test_every_short_item_is_found_in_long_documents(spark, docs_of):
+    rng = random.Random(9)
+    vocabulary = [f"v{i}" for i in range(5000)]
+    items = [(i, " ".join(rng.choices(vocabulary, k=5 + i % 4))) for i in range(400)]
+    docs = docs_of([(i, " ".join([*rng.choices(vocabulary, k=300), text, *rng.choices(vocabulary, k=300)])) for i, text in items])
+    got = contamination.with_items_found(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.select("doc_id", F.inline("items_found")).collect()} == {(i, i) for i, _ in items}
+
+
+def test_toxicity_is_learnt_from_long_texts_too(docs_of, monkeypatch):
+    # Made-up texts, all beyond the length of a short one; "grobnik" stands for an insult.
+    rng = random.Random(4)
+    texts = [" ".join([*rng.choices([f"calm{c}ly" for c in "abcdefgh"], k=400), "grobnik" if i % 3 == 0 else "calm"]) for i in range(120)]
+    docs = docs_of([*enumerate(texts), (500, None), (501, "")])
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    assert min(map(len, texts)) > toxicity.SHORT_TEXT
+    for most in (toxicity.MOST_CHARACTERS, 200_000):
+        monkeypatch.setattr(toxicity, "MOST_CHARACTERS", most)
+        model = toxicity.fit(docs, labels)
+        assert model.score("so calmaly, grobnik") >= 0.7 > model.score("so calmaly")
+
+
 def test_toxicity_reaches_unseen_spellings_and_long_texts(docs_of):
     # Made-up sentences; "grobnik" stands for an insult.
     rng = random.Random(3)

@@ -6,6 +6,7 @@ size class documents are read in overlapping windows of twice that size: an item
 that a document contains lies whole in one window and makes up a good part of
 it. Windows that share a minimum with an item's signature are candidates, which
 are verified by exact containment of the item's word shingles in the document.
+Items too short for a shingle are looked up by their whole word sequence.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.keys import packed
+from hourcast.llm.work import Workspace
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -49,14 +51,18 @@ class WordHashes(dict):
         return value
 
 
-def shingle_hashes(text: str | None, known: WordHashes) -> np.ndarray:
-    """A hash for each run of five words, letter case and punctuation aside."""
+def word_hashes(text: str | None, known: WordHashes) -> np.ndarray:
+    """A hash for each word, letter case and punctuation aside."""
     words = WORD.findall((text or "").lower())
-    count = len(words) - SHINGLE_WORDS + 1
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+
+def run_hashes(words: np.ndarray, length: int = SHINGLE_WORDS) -> np.ndarray:
+    """A hash for each run of up to five words; none if there are fewer words than that."""
+    count = len(words) - length + 1
     if count < 1:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    mixed = sum(hashes[i : i + count] * f for i, f in enumerate(POSITION_FACTORS))
+    mixed = sum(words[i : i + count] * f for i, f in enumerate(POSITION_FACTORS[:length]))
     return (mixed ^ (mixed >> np.uint64(29))) * MIX
 
 
@@ -73,12 +79,25 @@ def block_minima(shingles: np.ndarray, size: int) -> np.ndarray:
 
 
 class ItemIndex:
-    """MinHash signatures of a block of items by size class, and their exact shingle sets."""
+    """MinHash signatures of a block of items by size class, and their exact shingle sets.
 
-    def __init__(self, ids: list[int | None], texts: list[str | None]):
+    Items of fewer than ``fewest_words`` words are left out.
+    """
+
+    def __init__(self, ids: list[int | None], texts: list[str | None], fewest_words: int = 1):
         known = WordHashes()
-        self.sets = [np.unique(shingle_hashes(t, known)) for t in texts]
+        words = [word_hashes(t, known) for t in texts]
+        words = [w if len(w) >= fewest_words else w[:0] for w in words]
+        self.sets = [np.unique(run_hashes(w)) for w in words]
         self.ids = ids
+        phrases: dict[int, list[tuple[int, int]]] = {}
+        for i, w in enumerate(words):
+            if 0 < len(w) < SHINGLE_WORDS:
+                phrases.setdefault(len(w), []).append((i, run_hashes(w, len(w))[0]))
+        self.phrases = {
+            length: (np.array([i for i, _ in found]), np.array([h for _, h in found], np.uint64))
+            for length, found in phrases.items()
+        }
         few = [i for i, shingles in enumerate(self.sets) if 0 < len(shingles) <= FEW_SHINGLES]
         few.sort(key=lambda i: self.sets[i][0])
         self.few, self.first = np.array(few, np.int64), np.array([self.sets[i][0] for i in few], np.uint64)
@@ -126,16 +145,21 @@ class ItemIndex:
         return found
 
     def matches(self, text: str | None, known: WordHashes) -> list[dict]:
-        """Items of which at least 80% of the shingles occur in the text."""
-        shingles = shingle_hashes(text, known)
+        """Items of which at least 80% of the shingles, or all of fewer than five words, occur in the text."""
+        words = word_hashes(text, known)
+        found = []
+        for length, (members, hashes) in self.phrases.items():
+            held = members[np.isin(hashes, run_hashes(words, length))]
+            found += [{"item_id": self.ids[i], "containment": 1.0} for i in held]
+        shingles = run_hashes(words)
         candidates = sorted(self.candidates(shingles)) if len(shingles) else []
-        if not candidates:
-            return []
-        present = np.unique(shingles)
-        shares = [np.isin(self.sets[i], present, assume_unique=True).mean() for i in candidates]
-        return [
-            {"item_id": self.ids[i], "containment": float(s)} for i, s in zip(candidates, shares) if s >= MIN_CONTAINMENT
-        ]
+        if candidates:
+            present = np.unique(shingles)
+            shares = [np.isin(self.sets[i], present, assume_unique=True).mean() for i in candidates]
+            found += [
+                {"item_id": self.ids[i], "containment": float(s)} for i, s in zip(candidates, shares) if s >= MIN_CONTAINMENT
+            ]
+        return found
 
 
 def _search(index: ItemIndex, text: Column) -> Column:
@@ -145,29 +169,60 @@ def _search(index: ItemIndex, text: Column) -> Column:
     def search(texts: pd.Series) -> pd.Series:
         return pd.Series([index.matches(t, known) for t in texts], dtype=object)
 
-    return search(text)
+    # Else the optimizer would search once more for the filter on the result.
+    return search.asNondeterministic()(text)
 
 
-def with_items_found(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``items_found``: each item that the whole text contains, with its containment.
+def _digest(text: Column) -> Column:
+    return F.sha2(text, 256)
+
+
+def texts_with_items(texts: DataFrame, items: DataFrame, work: Workspace, fewest_words: int = 1) -> DataFrame:
+    """``digest, block, items_found`` of the texts that contain items; ``texts`` has one column.
 
-    ``items`` has ``item_id, text``. Blocks of a bounded number of items go to
-    all tasks, one after another, so documents are never shuffled. Items of
-    fewer than five words can't be told from common phrases and match nothing;
-    items that repeat are each reported. Null and short texts contain nothing.
+    Items go to all tasks in blocks of a bounded number. The matches of a block
+    are written before the next one is collected, so neither the driver nor a
+    task ever holds more than one block, and texts are never shuffled.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text")
     blocks = -(-items.count() // ITEMS_AT_ONCE)
-    found = F.expr(f"cast(array() as {MATCHES})")
-    result = docs.select(packed(docs, "items_found").alias("row"), F.col(text).alias("searched"), found.alias("items_found"))
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = ItemIndex([r.item_id for r in part], [r.text for r in part])
-        result = result.withColumn("items_found", F.concat("items_found", _search(index, F.col("searched"))))
-    return result.select("row.*", "items_found")
-
-
-def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that contain none of the items; columns stay as they are."""
-    marked = with_items_found(docs.select(packed(docs).alias("row"), F.col(text).alias("text")), items)
-    return marked.where(F.size("items_found") == 0).select("row.*")
+    texts = texts.toDF("searched")
+
+    def searched():
+        for block in range(blocks):
+            part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+            index = ItemIndex([r.item_id for r in part], [r.text for r in part], fewest_words)
+            found = texts.select("searched", _search(index, F.col("searched")).alias("items_found"))
+            yield found.where(F.size("items_found") > 0).select(
+                _digest(F.col("searched")).alias("digest"), F.lit(block).alias("block"), "items_found"
+            )
+
+    return work.keep_each(searched(), f"digest string, block int, items_found {MATCHES}")
+
+
+def with_items_found(docs: DataFrame, items: DataFrame, work: Workspace, text: str = "text") -> DataFrame:
+    """``docs`` with ``items_found``: each item that the whole text contains, with its containment.
+
+    ``items`` has ``item_id, text``. Items of fewer than five words must occur as
+    a whole; items without words match nothing; items that repeat are each
+    reported. Null and empty texts contain nothing. Rows that repeat a text get
+    the same result.
+    """
+    found = texts_with_items(docs.select(F.col(text)), items, work)
+    # Copies of a text bring the same matches, of which one list a block is enough.
+    found = found.groupBy("digest", "block").agg(F.first("items_found").alias("items_found"))
+    found = found.groupBy("digest").agg(F.flatten(F.collect_list("items_found")).alias("items_found"))
+    rows = docs.select(packed(docs, "items_found").alias("row"), _digest(F.col(text)).alias("digest"))
+    nothing = F.expr(f"cast(array() as {MATCHES})")
+    return rows.join(found, "digest", "left").select("row.*", F.coalesce("items_found", nothing).alias("items_found"))
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, work: Workspace, text: str = "text") -> DataFrame:
+    """The documents that contain none of the items; columns stay as they are.
+
+    Items of fewer than five words can't be told from common phrases, so they
+    remove nothing. Documents with a null or empty text stay.
+    """
+    leaks = texts_with_items(docs.select(F.col(text)), items, work, SHINGLE_WORDS).select("digest").distinct()
+    rows = docs.select(packed(docs).alias("row"), _digest(F.col(text)).alias("digest"))
+    return rows.join(leaks, "digest", "left_anti").select("row.*")

@@ -103,7 +103,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of a document and a benchmark item that it contains."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = contamination.with_items_found(docs, _table(spark, data_dir, "benchmark"))
+    found = contamination.with_items_found(docs, _table(spark, data_dir, "benchmark"), Workspace(spark, "benchmark-leaks"))
     return found.select("doc_id", F.inline("items_found"))
 
 

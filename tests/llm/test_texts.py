@@ -141,7 +141,7 @@ in the Software without restriction, including without limitation the rights"""
     assert [got[i].labels for i in range(len(cases))] == [label for _, label, _ in cases]
 
 
-def test_items_are_found_by_exact_containment(spark, docs_of):
+def test_items_are_found_by_exact_containment(spark, docs_of, work):
     rng = random.Random(2)
     vocabulary = [f"v{i}" for i in range(3000)]
     items = [rng.choices(vocabulary, k=k) for k in (5, 6, 13, 20, 40, 70, 130, 300)]
@@ -166,20 +166,27 @@ def test_items_are_found_by_exact_containment(spark, docs_of):
                 want.add((d, i))
     table = spark.createDataFrame([*((i, ". ".join(w).upper()) for i, w in enumerate(items)), (90, "too short"), (91, None)], "item_id long, text string")
     docs = docs_of(enumerate(texts))
-    got = contamination.with_items_found(docs, table).select("doc_id", F.inline("items_found")).collect()
+    got = contamination.with_items_found(docs, table, work).select("doc_id", F.inline("items_found")).collect()
     assert {(r.doc_id, r.item_id) for r in got} == want
-    clean = contamination.without_leaks(docs, table)
+    clean = contamination.without_leaks(docs, table, work)
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in want}
-    assert contamination.without_leaks(docs, table.where(F.lit(False))).count() == len(texts)
+    assert contamination.without_leaks(docs, table.where(F.lit(False)), work).count() == len(texts)
 
 
-def test_every_short_item_is_found_in_long_documents(spark, docs_of):
+def test_every_short_item_is_found_in_long_documents(spark, docs_of, work, monkeypatch):
+    monkeypatch.setattr(contamination, "ITEMS_AT_ONCE", 150)
     rng = random.Random(9)
-    vocabulary = [f"v{i}" for i in range(5000)]
-    items = [(i, " ".join(rng.choices(vocabulary, k=5 + i % 4))) for i in range(400)]
-    docs = docs_of([(i, " ".join([*rng.choices(vocabulary, k=300), text, *rng.choices(vocabulary, k=300)])) for i, text in items])
-    got = contamination.with_items_found(docs, spark.createDataFrame(items, "item_id long, text string"))
-    assert {(r.doc_id, r.item_id) for r in got.select("doc_id", F.inline("items_found")).collect()} == {(i, i) for i, _ in items}
+    items = [(i, " ".join(f"w{i}x{j}" for j in range(1 + i % 8))) for i in range(400)]
+    other = [f"v{i}" for i in range(5000)]
+    docs = docs_of([(i, " ".join([*rng.choices(other, k=300), text, *rng.choices(other, k=300)])) for i, text in items])
+    docs = docs.union(docs.where("doc_id = 7")).union(docs_of([(900, None), (901, ""), (902, "w3x0 w3x1 w3x3 w3x2")]))
+    table = spark.createDataFrame([*items, items[5], (901, ""), (902, None), (903, "?!")], "item_id long, text string")
+    found = contamination.with_items_found(docs, table, work)
+    got = [(r.doc_id, r.item_id) for r in found.select("doc_id", F.inline("items_found")).collect()]
+    assert sorted(got) == sorted([*((i, i) for i, _ in items), (5, 5), (7, 7)])
+    assert found.count() == docs.count()
+    clean = contamination.without_leaks(docs, table, work)
+    assert {r.doc_id for r in clean.collect()} == {i for i, text in items if len(text.split()) < 5} | {900, 901, 902}
 
 
 def test_toxicity_is_learnt_from_long_texts_too(docs_of, monkeypatch):

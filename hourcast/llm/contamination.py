@@ -12,6 +12,7 @@ Items too short for a shingle are looked up by their whole word sequence.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -177,21 +178,25 @@ def _digest(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def texts_with_items(texts: DataFrame, items: DataFrame, work: Workspace, fewest_words: int = 1) -> DataFrame:
+def _blocks(items: DataFrame, fewest_words: int = 1) -> Iterator[ItemIndex]:
+    """Indexes of a bounded number of items each; a block is collected when it is asked for."""
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text")
+    blocks = -(-items.count() // ITEMS_AT_ONCE)
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield ItemIndex([r.item_id for r in part], [r.text for r in part], fewest_words)
+
+
+def texts_with_items(texts: DataFrame, items: DataFrame, work: Workspace) -> DataFrame:
     """``digest, block, items_found`` of the texts that contain items; ``texts`` has one column.
 
-    Items go to all tasks in blocks of a bounded number. The matches of a block
-    are written before the next one is collected, so neither the driver nor a
+    The matches of a block are written before the next one is collected, so no
     task ever holds more than one block, and texts are never shuffled.
     """
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text")
-    blocks = -(-items.count() // ITEMS_AT_ONCE)
     texts = texts.toDF("searched")
 
     def searched():
-        for block in range(blocks):
-            part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-            index = ItemIndex([r.item_id for r in part], [r.text for r in part], fewest_words)
+        for block, index in enumerate(_blocks(items)):
             found = texts.select("searched", _search(index, F.col("searched")).alias("items_found"))
             yield found.where(F.size("items_found") > 0).select(
                 _digest(F.col("searched")).alias("digest"), F.lit(block).alias("block"), "items_found"
@@ -223,6 +228,9 @@ def without_leaks(docs: DataFrame, items: DataFrame, work: Workspace, text: str
     Items of fewer than five words can't be told from common phrases, so they
     remove nothing. Documents with a null or empty text stay.
     """
-    leaks = texts_with_items(docs.select(F.col(text)), items, work, SHINGLE_WORDS).select("digest").distinct()
-    rows = docs.select(packed(docs).alias("row"), _digest(F.col(text)).alias("digest"))
-    return rows.join(leaks, "digest", "left_anti").select("row.*")
+    clean = docs.select(packed(docs).alias("row"))
+    for block, index in enumerate(_blocks(items, SHINGLE_WORDS)):
+        if block:  # the block before is done with once its result is written
+            clean = work.keep(clean)
+        clean = clean.where(F.size(_search(index, F.col("row")[text])) == 0)
+    return clean.select("row.*")

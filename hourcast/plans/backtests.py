@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions import clean_symbol, nan_to_null
-from hourcast.operators import backtest, features
+from hourcast.operators import backtest, features, monitoring
 from hourcast.operators import model as mdl
 from hourcast.operators.replay import bars_as_of
-from hourcast.plans.common import PRICE_INPUTS, feature_table, kept, tables
+from hourcast.plans.common import PRICE_INPUTS, feature_table, kept, predictions, tables
 from hourcast.plans.features import unified_features
+from hourcast.plans.model import training_rows
 from hourcast.schemas import MODEL_FEATURES, MODEL_TARGET
 from hourcast.sources.models import load_model
 from hourcast.sources.payloads import decode_quotes
@@ -74,3 +75,27 @@ def sentiment_value(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     return results[0].union(results[1])
+
+
+def asset_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out errors of a model per asset beside those of the shared model."""
+    split = mdl.split_train_test(training_rows(feature_table(tables(spark, data_dir))))
+    return backtest.asset_models(split, mdl.fit_split(split))
+
+
+def trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following each stored model's forecasts would have earned after fees."""
+    t = tables(spark, data_dir)
+    return backtest.trading_backtest(predictions(t), features.with_forward_label(feature_table(t)))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's features lie from the data that each stored model was trained on."""
+    t = tables(spark, data_dir)
+    return monitoring.feature_drift(feature_table(t), t.model_store)
+
+
+def news_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average returns before and after news of each tone, per asset."""
+    t = tables(spark, data_dir)
+    return monitoring.news_impact(kept(feature_table(t), "news_impact"), t.news_log)

@@ -182,6 +182,6 @@ def trading_backtest(forecasts: DataFrame, labelled: DataFrame, fee: float = 0.0
             F.count_if("traded").alias("n_trades"),
             F.expm1(F.sum("gained")).alias("total_return"),
             F.expm1(F.sum("growth")).alias("hold_return"),
-            F.max(-F.expm1(F.col("wealth") - F.col("highest"))).alias("max_drawdown"),
+            F.max(F.lit(0.0) - F.expm1(F.col("wealth") - F.col("highest"))).alias("max_drawdown"),
         )
     )

@@ -93,3 +93,31 @@ def news_impact(features: DataFrame, news: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n_news"), *[mean(c) for c in ("before_24h", "before_1h", "after_1h", "after_24h")])
         .join(usual, "crypto")
     )
+
+
+def word_returns(labelled: DataFrame, news: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per title word: the returns in the hour after news with it, beside the word's listed valence.
+
+    Only news of one asset count, and only with a next-bar return in ``labelled``;
+    returns of -1 come from a stored price of 0 and do not count. Letter case,
+    punctuation and repeats within a title do not matter.
+    """
+    returns = labelled.where("return_1h_ahead <> -1").select("crypto", "ts_utc", "return_1h_ahead")
+    # Lower-cased after the split, since some capitals become a letter and a combining mark.
+    words = F.regexp_extract_all("title", F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+    told = (
+        clean_news(dedupe_news(news))
+        .where("crypto <> 'ALL'")
+        .select("crypto", utc_hour("ts_utc").alias("ts_utc"), F.array_distinct(F.transform(words, F.lower)).alias("words"))
+    )
+    return (
+        told.join(returns, ["crypto", "ts_utc"])
+        .select(F.explode("words").alias("word"), "return_1h_ahead")
+        .groupBy("word")
+        .agg(
+            F.count(F.lit(1)).alias("n_news"),
+            F.avg("return_1h_ahead").alias("mean_return"),
+            F.stddev_samp("return_1h_ahead").alias("sd_return"),
+        )
+        .join(lexicon.select(F.col("token").alias("word"), "valence").dropDuplicates(["word"]), "word", "left")
+    )

@@ -99,3 +99,9 @@ def news_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average returns before and after news of each tone, per asset."""
     t = tables(spark, data_dir)
     return monitoring.news_impact(kept(feature_table(t), "news_impact"), t.news_log)
+
+
+def check_word_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices moved after news with each title word, beside the word's valence in the tone word list."""
+    t = tables(spark, data_dir)
+    return monitoring.word_returns(features.with_forward_label(feature_table(t)), t.news_log, t.lexicon)

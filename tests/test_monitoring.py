@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+import regex
 
 from hourcast.functions import sentiment_bucket
 from hourcast.operators import model as mdl
@@ -84,3 +85,18 @@ def test_news_impact_counts_a_bar_once_per_news_row(spark, sf001, bars):
     rows = backtests.news_impact(spark, sf001).collect()
     got = {(r[0], r[1]): [np.nan if v is None else v for v in tuple(r)[2:]] for r in rows}
     assert want and got.keys() == want.keys() and all(same(got[k], want[k]) for k in want)
+
+
+def test_word_returns_ignore_case_punctuation_and_repeats(spark, sf001, bars):
+    t = Tables(spark, sf001)
+    stored = news.news.clean_news(news.merge.dedupe_news(t.news_log)).toPandas().dropna(subset=["ts_utc", "crypto", "title"])
+    stored["ts_utc"] = stored["ts_utc"].dt.floor("h")
+    met = stored[stored["crypto"] != "ALL"].merge(bars[["crypto", "ts_utc", "after_1h"]].dropna(), on=["crypto", "ts_utc"])
+    valence, found = {r["token"]: r["valence"] for r in t.lexicon.collect()}, {}
+    for title, change in zip(met["title"], met["after_1h"]):
+        for word in {w.lower() for w in regex.findall(r"[\p{L}\p{Nd}]+", title)} if change != -1 else ():
+            found.setdefault(word, []).append(change)
+    want = {w: [len(r), np.mean(r), np.std(r, ddof=1) if len(r) > 1 else np.nan, valence.get(w, np.nan)] for w, r in found.items()}
+    rows = backtests.check_word_list(spark, sf001).collect()
+    got = {r[0]: [np.nan if v is None else v for v in tuple(r)[1:]] for r in rows}
+    assert want and got.keys() == want.keys() and all(same(got[k], want[k]) for k in want)

@@ -61,13 +61,13 @@ def recent_history(t: Tables, hours: int, columns=MARKET_COLUMNS) -> DataFrame:
     return merge.upsert_market(market.trailing_window(rows, hours), columns)
 
 
-def recent_actuals(t: Tables, hours: int) -> DataFrame:
-    """Each asset's forecasts in the trailing window with their outcomes.
+def recent_actuals(t: Tables, forecasts: DataFrame, hours: int) -> DataFrame:
+    """Each asset's landed forecasts in the trailing window with their outcomes.
 
     Forecasts and prices are cut to the window before they are merged, both by the
     asset's newest forecast, which is looked up once.
     """
-    landed = t.forecasts.withColumn("crypto", clean_symbol("crypto")).where("ts_utc IS NOT NULL AND crypto IS NOT NULL")
+    landed = forecasts.withColumn("crypto", clean_symbol("crypto")).where("ts_utc IS NOT NULL AND crypto IS NOT NULL")
     start = (F.max("ts_utc") - F.expr(f"INTERVAL {int(hours)} HOURS")).alias("_start")
     starts = landed.groupBy("crypto").agg(start)
 
@@ -76,7 +76,7 @@ def recent_actuals(t: Tables, hours: int) -> DataFrame:
 
     prices = recent(t.market_rows.select(*PRICE_INPUTS).withColumn("crypto", clean_symbol("crypto")))
     outcomes = market.realized_returns(merge.upsert_market(prices, PRICE_INPUTS), whole=False)
-    return evaluation.join_actuals(merge.upsert_predictions(recent(landed).select(*t.forecasts.columns)), outcomes)
+    return evaluation.join_actuals(merge.upsert_predictions(recent(landed).select(*forecasts.columns)), outcomes)
 
 
 def kept(rows: DataFrame, name: str) -> DataFrame:

@@ -26,6 +26,7 @@ from hourcast.plans.features import latest_features_from, quote_snapshot
 from hourcast.plans.store import run_store
 from hourcast.schemas import FORECAST_KEYS
 from hourcast.sources.models import load_model
+from hourcast.sources.tables import Tables
 
 
 def join_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +39,30 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.forecast_errors(joined_actuals(tables(spark, data_dir)))
 
 
+def _recent(spark: SparkSession, data_dir: str, hours: int) -> DataFrame:
+    t = tables(spark, data_dir)
+    return recent_actuals(t, reported_forecasts(t), hours)
+
+
+def latest_forecasts(
+    prices: DataFrame, quote_payloads: DataFrame, symbols: DataFrame, models: DataFrame, model_name: str = "ridge_hourly_v1"
+) -> DataFrame:
+    """The named model's forecast for each asset of the newest quotes, from merged prices."""
+    latest = latest_features_from(market.hourly_bars(prices), quote_snapshot(quote_payloads, symbols))
+    return score_model(latest, load_model(models, model_name))
+
+
+def reported_forecasts(t: Tables) -> DataFrame:
+    """The landed forecasts, or the latest ones while there is no forecast history yet."""
+    if not t.forecasts.isEmpty():
+        return t.forecasts
+    made = latest_forecasts(history(t, BAR_INPUTS), t.quote_payloads, t.symbols, t.model_store)
+    return made.select(F.lit(0).cast("bigint").alias("seq"), *made.columns)
+
+
 def evaluate_forecasts(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Evaluated forecasts in each asset's trailing window."""
-    return evaluation.evaluate_forecasts(recent_actuals(tables(spark, data_dir), hours), None)
+    return evaluation.evaluate_forecasts(_recent(spark, data_dir, hours), None)
 
 
 def evaluate_store(
@@ -58,8 +80,7 @@ def evaluate_store(
     """
     prices = merge.upsert_market(resolve_price(market_rows), BAR_INPUTS)
     if forecasts.isEmpty():
-        latest = latest_features_from(market.hourly_bars(prices), quote_snapshot(quote_payloads, symbols))
-        made = score_model(latest, load_model(models, model_name))
+        made = latest_forecasts(prices, quote_payloads, symbols, models, model_name)
     else:
         made = merge.upsert_predictions(forecasts)
     return evaluation.with_errors(evaluation.join_actuals(made, market.realized_returns(prices)))
@@ -67,17 +88,17 @@ def evaluate_store(
 
 def track_record(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Per asset hit rate, mean absolute error and counts in the trailing window."""
-    return evaluation.track_record(recent_actuals(tables(spark, data_dir), hours), None)
+    return evaluation.track_record(_recent(spark, data_dir, hours), None)
 
 
 def model_track_record(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
     """Per asset and model: forecast quality in the asset's trailing window, to compare models."""
-    return evaluation.track_record(recent_actuals(tables(spark, data_dir), hours), None, by=("crypto", "model_name"))
+    return evaluation.track_record(_recent(spark, data_dir, hours), None, by=("crypto", "model_name"))
 
 
 def recent_evaluations(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` newest evaluated forecasts of each asset."""
-    return evaluation.recent_evaluations(evaluation.evaluate_forecasts(recent_actuals(tables(spark, data_dir), 72), None), n)
+    return evaluation.recent_evaluations(evaluation.evaluate_forecasts(_recent(spark, data_dir, 72), None), n)
 
 
 def direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +127,7 @@ def asset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = market.market_snapshot(recent_history(t, 72, PRICE_INPUTS), None).select(
         "crypto", "last_ts", "last_price", "last_return", "recent_vol"
     )
-    fc = newest_forecast(predictions(t)).select(
+    fc = newest_forecast(merge.upsert_predictions(reported_forecasts(t))).select(
         "crypto", F.col("ts_utc").alias("forecast_ts"), "yhat", "model_name"
     )
     feats = latest_features_from(bars(t), quote_snapshot(t.quote_payloads, t.symbols)).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourcast.operators.conform import resolve_price
 from hourcast.schemas import PAYLOAD
 
 
@@ -18,9 +19,13 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """A landed table; payload tables are read with their declared schema."""
+        """A landed table; payload tables are read with their declared schema.
+
+        Market rows may have their price under any of its usual names.
+        """
         reader = self.spark.read.schema(PAYLOAD) if name.endswith("_payloads") else self.spark.read
-        return reader.parquet(self.path(name))
+        table = reader.parquet(self.path(name))
+        return resolve_price(table) if name == "market_rows" else table
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -52,6 +52,21 @@ def prices_as_of(intervals: DataFrame, requests: DataFrame) -> DataFrame:
     return best.where("price IS NOT NULL").select("run", "crypto", "place", "ts_utc", "price.price_usd")
 
 
+def newest_hours(asking: DataFrame, hours: DataFrame, depth: int) -> DataFrame:
+    """``run, crypto, place, ts_utc``: the ``depth`` priced hours up to each run's ``last`` place.
+
+    The hours are joined in blocks of ``depth`` places, of which a run needs two. Their table grows with
+    history but is small on disk, so without the hint Spark may collect it on the driver to broadcast it.
+    """
+    blocks = hours.groupBy("crypto", F.floor(F.col("place") / depth).alias("block")).agg(
+        F.collect_list(F.struct("place", "ts_utc")).alias("hours")
+    )
+    block = F.floor(F.col("last") / depth)
+    asked = asking.select("run", "crypto", "last", F.explode(F.array(block - 1, block)).alias("block"))
+    found = asked.join(blocks.hint("merge"), ["crypto", "block"]).select("run", "crypto", "last", F.inline("hours"))
+    return found.where(F.col("place").between(F.col("last") - depth + 1, F.col("last"))).drop("last")
+
+
 def bars_as_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The last bars of each run's assets up to the run's hour: ``run, crypto, ts_utc, price_usd``.
 
@@ -77,12 +92,10 @@ def bars_as_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
     intervals = kept(price_intervals(landed), "intervals")
     priced = intervals.select("crypto", "ts_utc").distinct()
     hours = kept(priced.withColumn("place", F.row_number().over(by_hour)), "hours")
-    asking = runs.join(hours, ["crypto", "ts_utc"]).select("run", "crypto", F.col("place").alias("last"))
+    asking = runs.join(hours.hint("merge"), ["crypto", "ts_utc"]).select("run", "crypto", F.col("place").alias("last"))
     depth, complete = FIRST_HOURS, []
     while True:
-        places = F.sequence(F.greatest(F.col("last") - depth + 1, F.lit(1)), F.col("last"))
-        requests = asking.select("run", "crypto", F.explode(places).alias("place")).join(hours, ["crypto", "place"])
-        answered = prices_as_of(intervals, requests)
+        answered = prices_as_of(intervals, newest_hours(asking, hours, depth))
         known = F.count(F.lit(1)).over(Window.partitionBy("run", "crypto"))
         last = F.max("place").over(Window.partitionBy("run", "crypto"))
         bars = kept(answered.select("*", known.alias("known"), last.alias("last")), f"bars-{depth}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import features as feat
 from hourcast.operators import model as mdl
-from hourcast.operators.replay import bars_as_of
+from hourcast.operators.replay import bars_as_of, newest_hours
 from hourcast.plans import backtests, model
 from hourcast.plans.features import feature_history, unified_features
 from hourcast.schemas import MODEL_FEATURES, MODEL_TARGET
@@ -146,6 +146,18 @@ def test_bars_as_runs_saw_them(spark, late):
         assert len(bars) >= min(25, len(want)) and bars == want[-len(bars) :]
 
 
+def test_newest_hours_never_broadcast_the_history(spark, scratch):
+    """The table of all priced hours takes little disk, but much memory if it is sent to every task."""
+    table = [(c, i + 1, ts(0) + dt.timedelta(hours=2 * i)) for c in "AB" for i in range(40)]
+    spark.createDataFrame(table, "crypto string, place int, ts_utc timestamp").write.parquet(f"{scratch}/hours")
+    asked = [(1, "A", 1), (2, "A", 7), (3, "A", 8), (3, "B", 9), (4, "B", 40)]
+    asking = spark.createDataFrame(asked, "run bigint, crypto string, last int")
+    got = newest_hours(asking, spark.read.parquet(f"{scratch}/hours"), 8)
+    found = sorted(tuple(r) for r in got.select("run", "crypto", "place", "ts_utc").collect())
+    assert found == sorted((run, c, place, at) for run, asset, last in asked for c, place, at in table if c == asset and last - 8 < place <= last)
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_replayed_runs_ignore_later_landings(spark, sf001):
     """The newest run knows everything, so it gives the forecasts of the merged history."""
     from hourcast.operators import market, merge

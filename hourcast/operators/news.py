@@ -140,12 +140,16 @@ def news_for_assets(news: DataFrame, assets: DataFrame) -> DataFrame:
 
     The ALL rows are replicated by design (the output asks for them per asset):
     every asset is listed under its own tag and under ALL, and news join by tag.
+    A few news rows become many, so the news are dealt to all shuffle partitions,
+    which Spark would otherwise merge by their small size, and only the assets are broadcast.
     Summaries should not go through this product: see
     :func:`hourcast.operators.reports.sentiment_summary`.
     """
-    rows = distinct_landings(news).select(
+    parts = int(news.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = news.select("seq", "crypto", "sentiment").repartition(parts, "seq")
+    rows = distinct_landings(dealt).select(
         "seq", clean_symbol("crypto").alias("crypto"), nan_to_null("sentiment").alias("sentiment")
     )
     tags = F.array_distinct(F.array(F.col("crypto"), F.lit("ALL")))
     listed = assets.select(F.col("crypto").alias("asset"), F.explode(tags).alias("crypto"))
-    return rows.join(listed, "crypto").select("asset", "seq", "crypto", "sentiment")
+    return rows.join(F.broadcast(listed), "crypto").select("asset", "seq", "crypto", "sentiment")

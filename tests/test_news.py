@@ -82,6 +82,15 @@ def test_all_rows_count_for_every_asset(spark):
     assert s["ETH"]["n_scored"] == 1 and close(s["ETH"]["mean_sentiment"], 0.4)
 
 
+def test_news_for_assets_spread_over_tasks(spark):
+    """Few news rows give many result rows, so no single task may write them all."""
+    df = _news(spark, [(i, ts(0), "s", "ALL", "t", "a", 0.4) for i in range(400)])
+    assets = spark.createDataFrame([(f"A{i}",) for i in range(50)], "crypto string").distinct()
+    by_task = news.news_for_assets(df, assets).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in by_task) == 400 * 50
+    assert max(r["count"] for r in by_task) < 400 * 50 / 2
+
+
 def test_histogram_edges(spark):
     scores = [-1.0, -0.95, -0.7, -0.1, 0.0, 0.1, 0.3, 0.99, 1.0, 1.5, None]
     df = spark.createDataFrame([(s,) for s in scores], "sentiment double")
